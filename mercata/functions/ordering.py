@@ -49,11 +49,7 @@ def running_totals(
     and no order column is null.  Returns the table and the grand totals.
     """
     key = order_cols[0]
-    stats = g.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.sum(c).alias(c) for c in sum_cols],
-        F.percentile_approx(F.col(key).cast("double"), _QUANTILE_GRID, 10_000).alias("_grid"),
-    ).first()
+    stats = g.agg(F.count(F.lit(1)).alias("_rows"), *[F.sum(c).alias(c) for c in sum_cols]).first()
     totals = {c: (stats[c] or 0) for c in sum_cols}
     rows = stats["_rows"]
     if rows <= single_task_rows:
@@ -67,7 +63,7 @@ def running_totals(
         return out, totals
 
     n_buckets = min(MAX_BUCKETS, math.ceil(rows / rows_per_bucket))
-    grid = stats["_grid"] or []
+    grid = g.agg(F.percentile_approx(F.col(key).cast("double"), _QUANTILE_GRID, 10_000)).first()[0] or []
     step = len(grid) / n_buckets
     bounds = sorted({float(grid[min(len(grid) - 1, int(round(step * i)))]) for i in range(1, n_buckets)})
     splits = [-math.inf, *bounds, math.inf]
@@ -156,20 +152,51 @@ def positions_within_groups(
     )
 
 
-def _distinct_counts(df: DataFrame, value: Column) -> DataFrame:
-    v = value.cast("double")
-    return (
-        df.select(v.alias("_v"))
+def exact_quantiles_by_column(
+    df: DataFrame,
+    columns: dict[str, Column] | Sequence[str],
+    probs: Sequence[float],
+    single_task_values: int = SINGLE_TASK_ROWS,
+) -> dict[str, list[float | None]]:
+    """Linear-interpolated quantiles of several columns at once.
+
+    Values are counted per (column, distinct value) in one aggregate.  A
+    column whose distinct values number at most ``single_task_values`` (the
+    count is checked first) gets its quantiles from Spark's exact,
+    frequency-weighted ``percentile`` in one grouped job; larger columns go
+    through the distributed prefix-count path.
+    """
+    if not isinstance(columns, dict):
+        columns = {c: F.col(c) for c in columns}
+    if not columns:
+        return {}
+    entries = [F.struct(F.lit(name).alias("_c"), expr.cast("double").alias("_v")) for name, expr in columns.items()]
+    g = (
+        df.select(F.explode(F.array(*entries)).alias("_e"))
+        .select("_e._c", "_e._v")
         .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-        .groupBy("_v")
+        .groupBy("_c", "_v")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
+    sizes = {r["_c"]: r["k"] for r in g.groupBy("_c").agg(F.count(F.lit(1)).alias("k")).collect()}
+    out: dict[str, list[float | None]] = {name: [None for _ in probs] for name in columns}
+    small = [c for c, k in sizes.items() if k <= single_task_values]
+    if small:
+        rows = (
+            g.where(F.col("_c").isin(small))
+            .groupBy("_c")
+            .agg(F.percentile("_v", list(probs), F.col("_n")).alias("_q"))
+            .collect()
+        )
+        for r in rows:
+            out[r["_c"]] = [float(x) if x is not None else None for x in r["_q"]]
+    for c in (c for c, k in sizes.items() if k > single_task_values):
+        out[c] = _distributed_quantiles(g.where(F.col("_c") == c).select("_v", "_n"), probs)
+    return out
 
 
-def exact_quantiles(df: DataFrame, value: Column | str, probs: Sequence[float]) -> list[float | None]:
-    """Linear-interpolated quantiles of the non-null values of one column."""
-    value = F.col(value) if isinstance(value, str) else value
-    g, totals = running_totals(_distinct_counts(df, value), ["_v"], ["_n"])
+def _distributed_quantiles(g: DataFrame, probs: Sequence[float]) -> list[float | None]:
+    g, totals = running_totals(g, ["_v"], ["_n"], single_task_rows=0)
     n = int(totals["_n"])
     if n == 0:
         return [None for _ in probs]
@@ -197,6 +224,12 @@ def exact_quantiles(df: DataFrame, value: Column | str, probs: Sequence[float])
     return out
 
 
+def exact_quantiles(df: DataFrame, value: Column | str, probs: Sequence[float]) -> list[float | None]:
+    """Linear-interpolated quantiles of the non-null values of one column."""
+    expr = F.col(value) if isinstance(value, str) else value
+    return exact_quantiles_by_column(df, {"_value": expr}, probs)["_value"]
+
+
 def rank_pct_lookup(df: DataFrame, value: str, name: str) -> DataFrame:
     """(value, average rank among ties / non-null count) for each distinct value.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from mercata.functions.ordering import exact_quantiles
+from mercata.functions.ordering import exact_quantiles_by_column
 
 
 def data_dictionary(df: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
 def numeric_summary(df: DataFrame, table: str, exclude: Sequence[str] = ()) -> DataFrame:
     """count, mean, sample std, min, quartiles (linear interpolation) and max of
     each numeric column.  Moments come from one aggregate; quartiles from the
-    distributed exact quantile helper, so no column is held in one task."""
+    batched exact quantile helper (one pass for all columns)."""
     spark = df.sparkSession
     cols = numeric_columns(df, exclude)
     if not cols:
@@ -69,9 +69,10 @@ def numeric_summary(df: DataFrame, table: str, exclude: Sequence[str] = ()) -> D
             )
         ]
     ).first()
+    quartiles = exact_quantiles_by_column(df, cols, [0.25, 0.5, 0.75])
     rows = []
     for c in cols:
-        q25, q50, q75 = exact_quantiles(df, c, [0.25, 0.5, 0.75])
+        q25, q50, q75 = quartiles[c]
         rows.append(
             (
                 table,
