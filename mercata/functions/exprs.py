@@ -78,10 +78,8 @@ def stable_hash(seed: int, *cols: Column | str) -> Column:
     return F.xxhash64(F.lit(seed), *[col(c) for c in cols])
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970 of a timestamp without time zone, independent of
     the session time zone."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, ts.cast("timestamp_ntz"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, ts.cast("timestamp_ntz"))
