@@ -157,3 +157,112 @@ def date_folds(dates: DataFrame, date: str = "Date", min_train: int = 180, horiz
         F.col("_d").alias("train_end"),
         "valid_end",
     )
+
+
+def first_fold_index(date_col: str, train_ends: Sequence) -> "F.Column":
+    """Index of the first fold whose training range holds the date: the
+    number of fold train-ends strictly before it (train-ends ascending)."""
+    expr = F.lit(0)
+    for end in train_ends:
+        expr = expr + F.when(F.col(date_col) > F.lit(end), 1).otherwise(0)
+    return expr
+
+
+def fold_training_state(
+    rows: DataFrame,
+    keys: Sequence[str],
+    date_col: str,
+    value: str,
+    train_ends: Sequence,
+) -> DataFrame:
+    """Per key and fold: sum and count of non-null ``value`` and the latest
+    non-null value over the fold's training rows (date <= train_end).
+
+    Each row is aggregated once, under the first fold that trains on it; the
+    state of fold f is the running total over first-fold indexes <= f.
+    """
+    n_folds = len(train_ends)
+    v = F.col(value)
+    f0 = first_fold_index(date_col, train_ends)
+    per = (
+        rows.where(v.isNotNull())
+        .withColumn("_f0", f0)
+        .where(F.col("_f0") < n_folds)
+        .groupBy(*keys, "_f0")
+        .agg(
+            F.sum(v).alias("_s"),
+            F.count(v).alias("_c"),
+            F.max_by(v, F.col(date_col)).alias("_last"),
+        )
+    )
+    if n_folds == 0:
+        return per.select(*keys, F.lit(0).alias("fold"), "_s", "_c", "_last").where(F.lit(False))
+    starts = per.groupBy(*keys).agg(F.min("_f0").alias("_start"))
+    grid = starts.select(*keys, F.explode(F.sequence(F.col("_start"), F.lit(n_folds - 1))).alias("_f0"))
+    w = Window.partitionBy(*keys).orderBy("_f0").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        grid.join(per, [*keys, "_f0"], "left")
+        .select(
+            *keys,
+            F.col("_f0").cast("int").alias("fold"),
+            F.sum("_s").over(w).alias("train_sum"),
+            F.sum("_c").over(w).alias("train_count"),
+            F.last("_last", ignorenulls=True).over(w).alias("train_last"),
+        )
+    )
+
+
+def panel_baselines(
+    sales: DataFrame,
+    folds: DataFrame,
+    store: str = "Store",
+    date: str = "Date",
+    value: str = "Sales",
+    weekday: str = "DayOfWeek",
+) -> DataFrame:
+    """last_value and weekday_mean forecasts of every fold's validation rows.
+
+    ``folds`` (fold, train_end, valid_end) is one row per fold, collected to
+    set the fold boundaries.  Unseen stores and weekdays fall back to the
+    fold's global training mean; predictions below 0 become 0.
+    """
+    bounds = sorted((r["fold"], r["train_end"], r["valid_end"]) for r in folds.collect())
+    ends = [b[1] for b in bounds]
+    if not bounds:
+        return sales.sparkSession.createDataFrame(
+            [], f"model_name string, fold int, {store} bigint, {date} date, y_true double, y_pred double"
+        )
+    per_store = fold_training_state(sales, [store], date, value, ends)
+    per_weekday = fold_training_state(sales, [store, weekday], date, value, ends)
+    glob = fold_training_state(sales.withColumn("_all", F.lit(1)), ["_all"], date, value, ends).select(
+        "fold", (F.col("train_sum") / F.col("train_count")).alias("_gmean")
+    )
+    # Validation rows: each fold's (train_end, valid_end] window; the fold
+    # table holds one row per fold (a bounded broadcast).
+    fold_df = sales.sparkSession.createDataFrame(bounds, f"fold int, train_end date, valid_end date")
+    valid = sales.where(F.col(value).isNotNull()).join(
+        F.broadcast(fold_df), (F.col(date) > F.col("train_end")) & (F.col(date) <= F.col("valid_end"))
+    )
+    joined = (
+        valid.join(per_store.select(store, "fold", F.col("train_last").alias("_last")), [store, "fold"], "left")
+        .join(
+            per_weekday.select(store, weekday, "fold", (F.col("train_sum") / F.col("train_count")).alias("_wmean")),
+            [store, weekday, "fold"],
+            "left",
+        )
+        .join(F.broadcast(glob), "fold", "left")
+    )
+
+    def floor0(c):
+        return F.when(c < 0, F.lit(0.0)).otherwise(c)
+
+    preds = joined.select(
+        "fold", store, date, F.col(value).alias("y_true"),
+        F.array(
+            F.struct(F.lit("last_value").alias("m"), floor0(F.coalesce("_last", "_gmean")).alias("p")),
+            F.struct(F.lit("weekday_mean").alias("m"), floor0(F.coalesce("_wmean", "_gmean")).alias("p")),
+        ).alias("_preds"),
+    )
+    return preds.select("fold", store, date, "y_true", F.explode("_preds").alias("_e")).select(
+        F.col("_e.m").alias("model_name"), "fold", store, date, "y_true", F.col("_e.p").alias("y_pred")
+    )

@@ -244,10 +244,15 @@ def panel_lag_features(
 
 
 def daily_calendar(df: DataFrame, date: str) -> DataFrame:
-    """year, month, ISO week, day, dayofweek (Monday 0), weekend and month edges."""
+    """year, month, ISO week, day, dayofweek (Monday 0), weekend and month edges.
+
+    Input columns whose names clash with these (case-insensitively) are
+    replaced."""
     d = F.col(date)
+    new = {"year", "month", "weekofyear", "day", "dayofweek", "is_weekend", "is_month_start", "is_month_end"}
+    keep = [c for c in df.columns if c.lower() not in new]
     return df.select(
-        "*",
+        *keep,
         F.year(d).alias("year"),
         F.month(d).alias("month"),
         F.weekofyear(d).alias("weekofyear"),

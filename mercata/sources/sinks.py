@@ -104,11 +104,11 @@ class KeyedTable:
     def merge(self, updates: DataFrame, order: Column | None = None) -> DataFrame:
         """Upsert ``updates``; within them the row with the greatest ``order`` wins."""
         cols = [f.name for f in self.schema.fields]
-        updates = updates.select(*cols)
         if order is None:
-            newest = updates.dropDuplicates(self.keys)
+            newest = updates.select(*cols).dropDuplicates(self.keys)
         else:
-            newest = latest_per_key(updates.withColumn("_order", order), self.keys, F.col("_order")).select(*cols)
+            staged = updates.withColumn("_order", order).select(*cols, "_order")
+            newest = latest_per_key(staged, self.keys, F.col("_order")).select(*cols)
         kept = self.current().join(newest.select(*self.keys), self.keys, "left_anti")
         merged = kept.unionByName(newest)
         self.version += 1
