@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercata.operators.cleaning import TRANSACTION_COLUMNS, clean_transactions
 from mercata.operators.customers import (
@@ -20,8 +22,16 @@ from mercata.operators.customers import (
     leakage_audit,
     lifetime_value,
 )
+from mercata.operators.decisions import utility_threshold
+from mercata.operators.encoding import fit_tabular, with_class_weights
+from mercata.operators.leaderboard import normalized_weighted_rank
+from mercata.operators.metrics import binary_metrics
+from mercata.operators.models import make_classifier, positive_score
 from mercata.operators.profiling import data_dictionary
-from mercata.sources.sinks import KeyedTable, write_table
+from mercata.operators.sampling import three_way_split
+from mercata.operators.segments import SEGMENT_FEATURES, gmm_labels, kmeans_labels, segmentation_quality, standardized
+from mercata.session import new_table_path
+from mercata.sources.sinks import KeyedTable, write_json_record, write_table
 from mercata.sources.tables import read_table
 
 
@@ -88,3 +98,94 @@ def customer_features_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     second = customer_features(cleaned, s2)
     table.merge(second)
     return table.merge(second)
+
+
+SEGMENT_KEY = "CustomerID"
+
+
+def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return write_table(snapshot_features(spark, data_dir), "customer_features")
+
+
+def kmeans_customer_segments(spark: SparkSession, data_dir: str, k: int = 4, restarts: int = 10) -> DataFrame:
+    """k-means segments on the ten standardized behaviour features (best of
+    seeded restarts by within-segment sum of squares)."""
+    points = standardized(stored_features(spark, data_dir))
+    labelled, _ = kmeans_labels(points, k, restarts)
+    return labelled.select(SEGMENT_KEY, "segment_id")
+
+
+def gmm_customer_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Hard labels from a full-covariance Gaussian mixture."""
+    points = standardized(stored_features(spark, data_dir))
+    return gmm_labels(points, k).select(SEGMENT_KEY, "segment_id")
+
+
+def segmentation_sweep(spark: SparkSession, data_dir: str, k_min: int = 2, k_max: int = 7, restarts: int = 3) -> DataFrame:
+    """k-means and Gaussian mixtures for every k, scored by silhouette,
+    Calinski-Harabasz and Davies-Bouldin and ranked by .60 N(silhouette) +
+    .25 N(CH) + .15 N(DB, lower is better)."""
+    points = standardized(stored_features(spark, data_dir)).persist()
+    rows = []
+    for k in range(k_min, k_max + 1):
+        runs = {"kmeans": kmeans_labels(points, k, restarts)[0], "gaussian_mixture": gmm_labels(points, k)}
+        for family, labelled in runs.items():
+            q = segmentation_quality(labelled, SEGMENT_KEY, "segment_id")
+            rows.append((family, k, q["n_segments"], q["silhouette"], q["calinski_harabasz"], q["davies_bouldin"], q["db_score"]))
+    board = spark.createDataFrame(
+        rows,
+        "model_name string, k int, n_segments int, silhouette double, calinski_harabasz double, "
+        "davies_bouldin double, db_score double",
+    )
+    return normalized_weighted_rank(
+        board, {"silhouette": (0.60, True), "calinski_harabasz": (0.25, True), "davies_bouldin": (0.15, False)}
+    )
+
+
+def customer_three_way_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """60/20/20 train/valid/test split keeping each churn class's share."""
+    features = stored_features(spark, data_dir)
+    return three_way_split(features, "churn", 0.2, 0.25, seed, [SEGMENT_KEY]).select(SEGMENT_KEY, "churn", "split")
+
+
+CHURN_NUMERIC = [*SEGMENT_FEATURES, "std_days_between_orders", "country_txn_share"]
+CHURN_CATEGORICAL = ["primary_country"]
+
+
+def churn_model_training(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Class-balanced logistic churn model: threshold chosen on validation by
+    .7 precision + .3 recall, scores for every customer, model and scoring
+    metadata stored."""
+    features = stored_features(spark, data_dir)
+    split = write_table(three_way_split(features, "churn", 0.2, 0.25, seed, [SEGMENT_KEY]), "churn_split")
+    train = split.where(F.col("split") == "train")
+    prep, _ = fit_tabular(train, CHURN_NUMERIC, CHURN_CATEGORICAL)
+    weighted = with_class_weights(prep.transform(train), "churn", "class_weight")
+    clf = make_classifier("logistic_regression", seed=seed, weight_col="class_weight").setLabelCol("churn")
+    model = PipelineModel(stages=[prep, clf.fit(weighted)])
+    root = new_table_path(spark, "churn_model")
+    model.write().save(f"{root}/model")
+    scored = write_table(
+        positive_score(model.transform(split), "churn_score").select(SEGMENT_KEY, "split", "churn", "churn_score"),
+        "churn_scores",
+    )
+    valid = scored.where(F.col("split") == "valid").select(F.col("churn").alias("label"), F.col("churn_score").alias("score"))
+    best = utility_threshold(valid)
+    t = best["threshold"]
+    test = scored.where(F.col("split") == "test").select(F.col("churn").alias("label"), F.col("churn_score").alias("score"))
+    write_json_record(
+        spark,
+        {
+            "model": f"{root}/model",
+            "features": CHURN_NUMERIC + CHURN_CATEGORICAL,
+            "threshold": t,
+            "validation": best,
+            "test": binary_metrics(test, t),
+        },
+        "churn_scoring_contract",
+        path=f"{root}/scoring_contract",
+    )
+    return scored.select(
+        SEGMENT_KEY, "split", "churn_score", F.lit(t).alias("threshold"),
+        (F.col("churn_score") >= F.lit(t)).cast("int").alias("predicted"),
+    )
