@@ -31,6 +31,9 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package from the repository root.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (root, os.environ.get("PYTHONPATH", "")) if p)
     session = build_session(
         app_name="mercata-tests",
         master="local[4]",
