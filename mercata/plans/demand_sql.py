@@ -51,7 +51,7 @@ filled AS (
          ELSE coalesce(pv, nv) END AS y0
   FROM f
 ),
-series AS (
+series AS MATERIALIZED (
   SELECT meter_id, ts, CASE WHEN y0 < 0 THEN 0.0 ELSE y0 END AS y, was_missing
   FROM (SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY ts DESC) AS rn FROM filled)
   WHERE rn <= 2880
@@ -137,7 +137,7 @@ FROM t GROUP BY meter_id
 """
 
 FOLDS_CTE = f"""{SERIES_CTE},
-pos AS (
+pos AS MATERIALIZED (
   SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY ts) - 1 AS position,
          count(*) OVER (PARTITION BY meter_id) AS n_total
   FROM series
@@ -168,14 +168,25 @@ steps AS (
          CASE WHEN origin >= 24 THEN origin - 24 + (h - 1) % 24 ELSE origin - 1 END AS p_s
   FROM (SELECT *, unnest(generate_series(1, 24)) AS h FROM folds)
 ),
-points AS (
-  SELECT m.model_name, s.meter_id, s.fold, a.ts, CAST(s.h AS INTEGER) AS horizon_step, a.y AS y_true,
-         CASE WHEN m.model_name = 'naive' THEN n.y ELSE ss.y END AS y_pred
-  FROM steps s
-  JOIN pos a ON a.meter_id = s.meter_id AND a.position = s.p_t
-  JOIN pos n ON n.meter_id = s.meter_id AND n.position = s.p_n
-  JOIN pos ss ON ss.meter_id = s.meter_id AND ss.position = s.p_s
-  CROSS JOIN (VALUES ('naive'), ('seasonal_naive')) m(model_name)
+need AS (
+  SELECT meter_id, fold, h, 't' AS kind, p_t AS position FROM steps
+  UNION ALL SELECT meter_id, fold, h, 'n', p_n FROM steps
+  UNION ALL SELECT meter_id, fold, h, 's', p_s FROM steps
+),
+looked AS (
+  SELECT n.meter_id, n.fold, n.h,
+         max(p.y) FILTER (WHERE n.kind = 't') AS y_true,
+         max(p.ts) FILTER (WHERE n.kind = 't') AS ts,
+         max(p.y) FILTER (WHERE n.kind = 'n') AS y_naive,
+         max(p.y) FILTER (WHERE n.kind = 's') AS y_season
+  FROM need n JOIN pos p ON p.meter_id = n.meter_id AND p.position = n.position
+  GROUP BY n.meter_id, n.fold, n.h
+),
+points AS MATERIALIZED (
+  SELECT 'naive' AS model_name, meter_id, fold, ts, CAST(h AS INTEGER) AS horizon_step, y_true, y_naive AS y_pred
+  FROM looked WHERE ts IS NOT NULL
+  UNION ALL
+  SELECT 'seasonal_naive', meter_id, fold, ts, CAST(h AS INTEGER), y_true, y_season FROM looked WHERE ts IS NOT NULL
 )"""
 
 DEMAND_BASELINE_BACKTEST = f"WITH {POINTS_CTE} SELECT * FROM points"
