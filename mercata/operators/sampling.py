@@ -140,11 +140,14 @@ def time_split(df: DataFrame, date_col: str, holdout_days: int = 42) -> DataFram
 
 
 def time_quantile_cutoff(df: DataFrame, time_col: str, fraction: float = 0.8) -> dt.datetime | None:
-    """Linear-interpolated quantile of a timestamp column, via epoch microseconds."""
+    """Linear-interpolated quantile of a timestamp column, via epoch microseconds.
+
+    Times are whole microseconds, so ``t < q`` holds exactly when
+    ``t < ceil(q)``: the cutoff is rounded up, never to the nearest."""
     (q,) = exact_quantiles(df, epoch_micros(F.col(time_col)), [fraction])
     if q is None:
         return None
-    return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=q)
+    return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=math.ceil(q))
 
 
 def time_quantile_split(df: DataFrame, time_col: str, holdout_fraction: float = 0.2) -> DataFrame:
