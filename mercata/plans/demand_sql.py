@@ -287,3 +287,11 @@ b AS (
 )
 SELECT *, coalesce(abs(day_mean - baseline_mean) > 2 * baseline_std, false) AS shift_alert FROM b
 """
+
+# Per meter and clock hour with a parsed reading: mean non-null power and rows.
+STREAM_HOURLY_METER_MEANS = f"""
+WITH {PARSED_CTE}
+SELECT meter_id, date_trunc('hour', ts) AS hour_start, avg(gap) AS mean_power, count(*) AS readings
+FROM parsed WHERE ts IS NOT NULL
+GROUP BY meter_id, date_trunc('hour', ts)
+"""

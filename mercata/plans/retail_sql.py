@@ -136,3 +136,121 @@ SELECT model_name, smape, mae, rmse, rank_score,
        CAST(row_number() OVER (ORDER BY rank_score DESC, model_name) AS INTEGER) AS final_rank
 FROM scored
 """
+
+# Weekday-mean forecasts of the future days, staffing, stock actions and
+# spike alerts.
+SIGNALS_CTE = f"""{CLEAN_CTE},
+wday AS (SELECT Store, DayOfWeek, avg(Sales) AS wm FROM clean WHERE Sales IS NOT NULL GROUP BY Store, DayOfWeek),
+overall AS (SELECT avg(Sales) AS gm FROM clean),
+preds AS (
+  SELECT f.Id, f.Store, f.Date,
+         CASE WHEN f.Open = 0 THEN 0.0 ELSE greatest(coalesce(wday.wm, overall.gm), 0.0) END AS prediction
+  FROM store_future f LEFT JOIN wday USING (Store, DayOfWeek) CROSS JOIN overall
+),
+qs AS (SELECT greatest(quantile_cont(prediction, 0.5), 1.0) AS m, quantile_cont(prediction, 0.9) AS p90 FROM preds),
+signals AS (
+  SELECT Id, Store, Date, prediction,
+         CAST(ceil(prediction / (0.18 * m)) AS INTEGER) AS staffing_proxy,
+         CASE WHEN prediction > 1.10 * avg(prediction) OVER (
+                PARTITION BY Store ORDER BY Date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+              THEN 'increase_stock' ELSE 'normal' END AS stock_action,
+         coalesce(prediction >= p90, false) AS demand_spike_alert
+  FROM preds CROSS JOIN qs
+)"""
+
+STORE_OPS_SIGNALS = f"WITH {SIGNALS_CTE} SELECT * FROM signals"
+
+OPS_KPIS = f"""
+WITH {SIGNALS_CTE}
+SELECT count(*) AS rows,
+       count(*) FILTER (WHERE demand_spike_alert) AS spike_alerts,
+       round(avg(staffing_proxy), 2) AS avg_staffing,
+       count(*) FILTER (WHERE stock_action = 'increase_stock') AS increase_stock_rows
+FROM signals
+"""
+
+_DECILES = ", ".join(f"{i / 10:.1f}" for i in range(11))
+
+# PSI over training deciles (equal edges merged, right-closed bins, open outer
+# bins, shares floored at 1e-6) and the KS distance, train vs holdout days.
+FEATURE_DISTRIBUTION_DRIFT = f"""
+WITH {CLEAN_CTE},
+cut AS (SELECT max(Date) - 42 AS cutoff FROM clean),
+s AS (SELECT clean.*, Date <= cutoff AS is_train FROM clean, cut),
+long AS (
+  SELECT 'Sales' AS feature, CAST(Sales AS DOUBLE) AS v, is_train FROM s
+  UNION ALL SELECT 'Customers', CAST(Customers AS DOUBLE), is_train FROM s
+  UNION ALL SELECT 'Promo', CAST(Promo AS DOUBLE), is_train FROM s
+  UNION ALL SELECT 'CompetitionDistance', CAST(CompetitionDistance AS DOUBLE), is_train FROM s
+),
+vals AS (SELECT * FROM long WHERE v IS NOT NULL AND NOT isnan(v)),
+edges AS (
+  SELECT DISTINCT feature, unnest(quantile_cont(v, [{_DECILES}])) AS e FROM vals WHERE is_train GROUP BY feature
+),
+ends AS (SELECT feature, min(e) AS lo, max(e) AS hi, count(*) AS n_edges FROM edges GROUP BY feature),
+inner_edges AS (SELECT edges.feature, e FROM edges JOIN ends USING (feature) WHERE e > lo AND e < hi),
+binned AS (
+  SELECT v.feature, v.is_train,
+         (SELECT count(*) FROM inner_edges i WHERE i.feature = v.feature AND i.e < v.v) AS b
+  FROM vals v WHERE v.feature IN (SELECT feature FROM ends)
+),
+totals AS (
+  SELECT feature, count(*) FILTER (WHERE is_train) AS tt, count(*) FILTER (WHERE NOT is_train) AS th
+  FROM vals GROUP BY feature
+),
+bins AS (SELECT feature, unnest(range(greatest(n_edges - 1, 1))) AS b FROM ends),
+counts AS (
+  SELECT feature, b, count(*) FILTER (WHERE is_train) AS nt, count(*) FILTER (WHERE NOT is_train) AS nh
+  FROM binned GROUP BY feature, b
+),
+shares AS (
+  SELECT bins.feature,
+         greatest(CASE WHEN tt > 0 THEN coalesce(nt, 0) / tt ELSE 0 END, 1e-6) AS t,
+         greatest(CASE WHEN th > 0 THEN coalesce(nh, 0) / th ELSE 0 END, 1e-6) AS h
+  FROM bins LEFT JOIN counts USING (feature, b) JOIN totals USING (feature)
+),
+psi AS (SELECT feature, sum((h - t) * ln(h / t)) AS psi FROM shares GROUP BY feature),
+per_value AS (
+  SELECT feature, v, count(*) FILTER (WHERE is_train) AS a, count(*) FILTER (WHERE NOT is_train) AS b
+  FROM vals GROUP BY feature, v
+),
+cdf AS (
+  SELECT feature, tt, th,
+         sum(a) OVER w / tt AS fa, sum(b) OVER w / th AS fb
+  FROM per_value JOIN totals USING (feature)
+  WINDOW w AS (PARTITION BY feature ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+ks AS (
+  SELECT feature, CASE WHEN min(tt) > 0 AND min(th) > 0 THEN max(abs(fa - fb)) END AS ks FROM cdf GROUP BY feature
+),
+features AS (SELECT * FROM (VALUES ('Sales'), ('Customers'), ('Promo'), ('CompetitionDistance')) AS f(feature))
+SELECT feature, psi, ks, coalesce(psi > 0.2, false) AS alert
+FROM features LEFT JOIN psi USING (feature) LEFT JOIN ks USING (feature)
+"""
+
+# Trailing 7-day pooled sMAPE of the weekday-mean forecast on holdout dates,
+# repeated rows kept once.
+STREAM_FORECAST_QUALITY = f"""
+WITH {CLEAN_CTE},
+once AS (SELECT DISTINCT * FROM clean),
+cut AS (SELECT max(Date) - 42 AS cutoff FROM once),
+train AS (SELECT once.* FROM once, cut WHERE Date <= cutoff),
+wday AS (SELECT Store, DayOfWeek, avg(Sales) AS wm FROM train WHERE Sales IS NOT NULL GROUP BY Store, DayOfWeek),
+overall AS (SELECT avg(Sales) AS gm FROM train),
+scored AS (
+  SELECT o.Date, o.Sales AS y, greatest(coalesce(wday.wm, overall.gm), 0.0) AS p
+  FROM once o LEFT JOIN wday USING (Store, DayOfWeek) CROSS JOIN overall
+  WHERE o.Sales IS NOT NULL
+),
+terms AS (
+  SELECT Date, CASE WHEN abs(y) + abs(p) = 0 THEN 0.0 ELSE 2 * abs(y - p) / (abs(y) + abs(p)) END AS t FROM scored
+),
+days AS (SELECT DISTINCT Date AS d FROM once, cut WHERE Date > cutoff),
+per_day AS (
+  SELECT d, avg(t) AS smape_7d, count(*) AS rows
+  FROM days JOIN terms ON terms.Date >= d - 6 AND terms.Date <= d GROUP BY d
+),
+first_week AS (SELECT avg(t) AS s1 FROM terms, cut WHERE Date > cutoff AND Date <= cutoff + 7)
+SELECT d AS Date, smape_7d, rows, coalesce(smape_7d > 1.15 * coalesce(s1, 0.0), false) AS alert
+FROM per_day CROSS JOIN first_week
+"""

@@ -29,6 +29,9 @@ flagged AS (
 
 INVOICE_LINES_INGEST = f"WITH {CLEANED_LINES_CTE} SELECT * FROM flagged"
 
+# The cleaned lines with redelivered (exactly repeated) rows kept once.
+INVOICE_LINES_STREAM_INGEST = f"WITH {CLEANED_LINES_CTE} SELECT DISTINCT * FROM flagged"
+
 SNAPSHOT_CTE = """
 snap AS (
   SELECT max(InvoiceDate) - INTERVAL 90 DAY AS s
