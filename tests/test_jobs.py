@@ -1,13 +1,16 @@
-"""Jobs without a single fixed answer, checked against brute-force pandas
+"""Jobs without reference SQL, checked against brute-force pandas and Python
 computations on the raw tables: split quotas and strata, sampling rules,
-per-category errors and bands, and the column profile."""
+per-category errors and bands, the column profile, TF-IDF weights, tabular
+preprocessing and collinear feature pairs."""
 
 import math
 import os
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
+import regex
 
 from conftest import data_dir
 from mercata.plans import pricing, ranking, retail, retention, targeting
@@ -178,3 +181,100 @@ def test_invoice_column_profile(spark, folder):
         if values.dtype == object:
             first = values.dropna()
             assert got.loc[col, "example"] == (first.iloc[0] if len(first) else None)
+
+
+def _terms(text: str) -> list[str]:
+    tokens = regex.findall(r"\b\w\w+\b", text.lower())
+    return tokens + [f"{a} {b}" for a, b in zip(tokens, tokens[1:])]
+
+
+def _brute_tfidf(docs: pd.Series, train_ids: set, min_df: int, max_features: int) -> dict:
+    term_lists = {tid: Counter(_terms(text)) for tid, text in docs.items()}
+    train = [c for tid, c in term_lists.items() if tid in train_ids]
+    df, cf = Counter(), Counter()
+    for c in train:
+        df.update(c.keys())
+        cf.update(c)
+    kept = sorted((t for t in df if df[t] >= min_df), key=lambda t: (-cf[t], t))[:max_features]
+    idf = {t: math.log((1 + len(train)) / (1 + df[t])) + 1 for t in kept}
+    out = {}
+    for tid, c in term_lists.items():
+        raw_w = {t: n * idf[t] for t, n in c.items() if t in idf}
+        norm = math.sqrt(sum(w * w for w in raw_w.values()))
+        for t, w in raw_w.items():
+            out[(tid, t)] = w / norm
+    return out
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_tfidf_matches_brute_force(spark, folder):
+    split = pricing.listing_price_split(spark, data_dir(folder)).toPandas()
+    train_ids = set(split.loc[split["split"] == "train", "train_id"])
+    listings = _clean_listings(folder).set_index("train_id")
+    got = pricing.listing_tfidf_vectors(spark, data_dir(folder)).toPandas()
+    for field, fill, settings in [
+        ("name", "", pricing.TITLE),
+        ("item_description", "missing_description", pricing.DESCRIPTION),
+    ]:
+        expected = _brute_tfidf(listings[field].fillna(fill), train_ids, **settings)
+        part = got[got["field"] == field]
+        weights = dict(zip(zip(part["train_id"], part["term"]), part["weight"]))
+        assert set(weights) == set(expected), field
+        worst = max((abs(weights[k] - v) for k, v in expected.items()), default=0.0)
+        assert worst < 1e-9, (field, worst)
+
+
+def _brute_preprocess(split: pd.DataFrame, prospects: pd.DataFrame) -> dict:
+    rows = prospects.drop_duplicates().merge(split[["id", "split"]], on="id")
+    train = rows[rows["split"] == "train"]
+    numeric = [c for c in prospects.columns if c not in ("id", "Response") and pd.api.types.is_numeric_dtype(prospects[c])]
+    strings = [c for c in prospects.columns if prospects[c].dtype == object]
+    out = {}
+    for c in numeric:
+        median = train[c].median()
+        filled_train = train[c].fillna(median).astype(float)
+        mean, std = filled_train.mean(), filled_train.std(ddof=0)
+        std = std if std > 0 else 1.0
+        for rid, v in zip(rows["id"], rows[c].fillna(median).astype(float)):
+            out[(rid, c)] = (v - mean) / std
+    for c in strings:
+        counts = train[c].value_counts()
+        mode = min(counts.index[counts == counts.max()]) if len(counts) else None
+        filled = rows[c].fillna(mode)
+        for cat in sorted(set(train[c].fillna(mode))):
+            for rid, v in zip(rows["id"], filled):
+                out[(rid, f"{c}={cat}")] = float(v == cat)
+    return out
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_tabular_preprocess_matches_brute_force(spark, folder):
+    split = targeting.prospect_stratified_split(spark, data_dir(folder)).toPandas()
+    expected = _brute_preprocess(split, raw(folder, "prospects"))
+    got = targeting.tabular_preprocess(spark, data_dir(folder)).toPandas()
+    values = dict(zip(zip(got["id"], got["feature"]), got["value"]))
+    assert len(values) == len(got)
+    assert set(values) == set(expected)
+    worst = max(abs(values[k] - v) for k, v in expected.items())
+    assert worst < 1e-9, worst
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_collinear_pairs_match_brute_force(spark, folder):
+    prep = targeting.tabular_preprocess(spark, data_dir(folder)).toPandas()
+    wide = prep[prep["split"] == "train"].pivot_table(index="id", columns="feature", values="value")
+    wide = wide.loc[:, wide.std(ddof=0) > 0]
+    corr = np.corrcoef(wide.to_numpy().T)
+    names = list(wide.columns)
+    expected = {
+        frozenset((names[i], names[j])): corr[i, j]
+        for i in range(len(names))
+        for j in range(i + 1, len(names))
+        if abs(corr[i, j]) > 0.95
+    }
+    got = targeting.collinear_feature_pairs(spark, data_dir(folder)).toPandas()
+    pairs = {frozenset((a, b)): c for a, b, c in zip(got["feature_a"], got["feature_b"], got["correlation"])}
+    assert set(pairs) == set(expected)
+    for k, c in expected.items():
+        assert math.isclose(pairs[k], c, rel_tol=1e-9, abs_tol=1e-9)
+    assert (got["dropped"] == got["feature_b"]).all()
