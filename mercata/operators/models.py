@@ -79,6 +79,15 @@ def make_classifier(family: str, seed: int = 42, weight_col: str | None = None,
     return est.setParams(**params) if params else est
 
 
+def l2_per_total_weight(est: Estimator, total_weight: float, c: float = 1.0) -> Estimator:
+    """L2 strength for a penalty of 1/2 ||w||^2 + C x (sum of weighted losses).
+
+    Spark minimises the weighted mean loss plus regParam/2 ||w||^2, so the same
+    optimum needs regParam = 1 / (C x total weight); the features are scaled
+    before fitting, so Spark's internal standardization is turned off."""
+    return est.setRegParam(1.0 / (c * max(total_weight, 1e-12))).setStandardization(False)
+
+
 def make_regressor(family: str, seed: int = 42, weight_col: str | None = None, **params) -> Estimator:
     est = REGRESSOR_FAMILIES[family](seed, weight_col)
     if weight_col is None and est.hasParam("weightCol"):

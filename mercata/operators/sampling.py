@@ -153,7 +153,12 @@ def time_quantile_cutoff(df: DataFrame, time_col: str, fraction: float = 0.8) ->
 def time_quantile_split(df: DataFrame, time_col: str, holdout_fraction: float = 0.2) -> DataFrame:
     """Train before the interpolated (1 - f) quantile of time, holdout at or
     after it; rows without a time are left out."""
-    cutoff = time_quantile_cutoff(df, time_col, 1 - holdout_fraction)
+    return split_at_time(df, time_col, time_quantile_cutoff(df, time_col, 1 - holdout_fraction))
+
+
+def split_at_time(df: DataFrame, time_col: str, cutoff: dt.datetime | None) -> DataFrame:
+    """Rows before ``cutoff`` train, at or after it holdout; rows without a
+    time (or every row, without a cutoff) are left out."""
     t = F.col(time_col)
     if cutoff is None:
         return df.where(F.lit(False)).withColumn("split", F.lit("train"))
