@@ -251,11 +251,8 @@ def score_rank_requests(
 def rank_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the ranker on the search logs, then score the request stream."""
     from mercata.plans import ranking
-    from mercata.operators.sampling import negative_sampling, time_quantile_split
-    from mercata.sources.sinks import write_table
 
-    candidates = negative_sampling(ranking.keyed_logs(spark, data_dir), "search_key", "label", 5, 3, 42, key="log_id")
-    split = write_table(time_quantile_split(candidates, "date_time", 0.2), "ranker_candidates")
+    split = ranking.ranker_split(spark, data_dir)
     model, popularity = ranking.train_ranker(split.where(F.col("split") == "train"))
     root = new_table_path(spark, "rank_service")
     model.write().save(f"{root}/model")
