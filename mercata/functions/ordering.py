@@ -261,3 +261,32 @@ def grouped_quantiles(value: Column | str, probs: Sequence[float]) -> list[Colum
     """
     value = F.col(value) if isinstance(value, str) else value
     return [F.percentile(value, p) for p in probs]
+
+
+def top_k_per_group(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    k: Column,
+    slice_by: Sequence[Column],
+    rank: str = "_rank",
+    slices: int = 1024,
+) -> DataFrame:
+    """Rows ranked 1..k within each group by ``order``, with their rank.
+
+    Exact for a total ``order``.  Rows are first cut into hash slices of their
+    group (by ``slice_by``); every slice keeps its own first k rows, and only
+    those candidates are ranked per group.  A row in a group's top k is in its
+    slice's top k, so nothing is lost, and a group holding a third of all
+    rows is ranked by many tasks instead of one.  ``k`` may be a per-row
+    column that is constant within a group.
+    """
+    salted = df.withColumn("_slice", F.pmod(F.xxhash64(*slice_by), F.lit(slices)))
+    first = Window.partitionBy(*group, "_slice").orderBy(*order)
+    candidates = salted.withColumn("_slice_rank", F.row_number().over(first)).where(F.col("_slice_rank") <= k)
+    final = Window.partitionBy(*group).orderBy(*order)
+    return (
+        candidates.withColumn(rank, F.row_number().over(final))
+        .where(F.col(rank) <= k)
+        .drop("_slice", "_slice_rank")
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercata.functions.exprs import forecast_metric_aggs, safe_div
-from mercata.functions.ordering import exact_quantiles, ordered_positions, running_totals
+from mercata.functions.ordering import exact_quantiles, ordered_positions, running_totals, top_k_per_group
 from mercata.operators.sampling import quantile_bins
 
 
@@ -227,13 +227,15 @@ def ranking_metrics(
     rows = scored.select(group, item, score)
     if distinct_items:
         rows = rows.groupBy(group, item).agg(F.max(score).alias(score))
-    w = Window.partitionBy(group).orderBy(F.col(score).desc(), F.col(item).asc())
-    ranked = (
-        rows.join(positives, [group, item])
-        .withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") <= k)
-        .withColumn("_hit", (F.col("_item_pos") == 1).cast("int"))
-        .withColumn("_hits_so_far", F.sum("_hit").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    joined = rows.join(positives, [group, item])
+    top = top_k_per_group(
+        joined, [group], [F.col(score).desc(), F.col(item).asc()], F.lit(k),
+        slice_by=[F.col(c) for c in joined.columns],
+    )
+    # At most k rows per group remain, so the running hit count is small.
+    so_far = Window.partitionBy(group).orderBy("_rank").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = top.withColumn("_hit", (F.col("_item_pos") == 1).cast("int")).withColumn(
+        "_hits_so_far", F.sum("_hit").over(so_far)
     )
     per_group = ranked.groupBy(group).agg(
         F.sum(F.when(F.col("_hit") == 1, F.col("_hits_so_far") / F.col("_rank")).otherwise(0.0)).alias("_ap_sum"),

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercata.functions.exprs import epoch_micros, stable_hash
-from mercata.functions.ordering import exact_quantiles, positions_within_groups
+from mercata.functions.ordering import exact_quantiles, positions_within_groups, top_k_per_group
 
 
 def distinct_rows(df: DataFrame, label: str | None = None) -> DataFrame:
@@ -217,18 +217,24 @@ def negative_sampling(
 ) -> DataFrame:
     """Per group keep all positives and ``min(neg, max(1, ratio * pos))``
     negatives, or ``min(neg, no_positive_keep)`` negatives when there is no
-    positive.  Negatives are chosen by seeded hash."""
-    w_group = Window.partitionBy(group)
+    positive.  Negatives are the ones with the smallest seeded hashes.
+
+    Positives are counted per group by an aggregate joined back (a hot group
+    is a skewed join that adaptive execution splits), and negatives are
+    chosen by the sliced top-k, so no group is ranked by a single task."""
     h = stable_hash(seed, key or group, F.col(group))
-    w_rank = Window.partitionBy(group, label).orderBy(h, F.col(key) if key else F.lit(0))
-    pos = F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).over(w_group)
-    keep = F.when(pos > 0, F.greatest(F.lit(1), F.lit(ratio) * pos)).otherwise(F.lit(no_positive_keep))
-    return (
-        df.withColumn("_keep", keep)
-        .withColumn("_rank", F.row_number().over(w_rank))
-        .where((F.col(label) == 1) | (F.col("_rank") <= F.col("_keep")))
-        .drop("_keep", "_rank")
+    tiebreak = F.col(key) if key else F.lit(0)
+    positives = df.groupBy(group).agg(F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("_pos"))
+    keep = F.when(F.col("_pos") > 0, F.greatest(F.lit(1), F.lit(ratio) * F.col("_pos"))).otherwise(
+        F.lit(no_positive_keep)
     )
+    rows = df.join(positives.select(group, keep.alias("_keep")), group)
+    is_pos = F.coalesce(F.col(label) == 1, F.lit(False))
+    negatives = top_k_per_group(
+        rows.where(~is_pos).withColumn("_h", h), [group, label], [F.col("_h"), tiebreak], F.col("_keep"),
+        slice_by=[F.col("_h"), tiebreak],
+    ).drop("_h", "_rank")
+    return rows.where(is_pos).unionByName(negatives).drop("_keep")
 
 
 def cv_folds(df: DataFrame, label: str, k: int = 3, seed: int = 42, key: Sequence[str] | None = None) -> DataFrame:

@@ -196,3 +196,22 @@ def test_ops_signals_example(spark):
 def test_lift_handles_tiny_inputs(spark, n):
     df = spark.createDataFrame([(i, float(i), 1) for i in range(n)], "id int, score double, label int")
     assert sum(r.rows for r in lift_gain_table(df, key="id").collect()) == n
+
+
+def test_sliced_top_k_matches_brute_force_with_a_hot_group(spark):
+    import pandas as pd
+
+    from mercata.functions.ordering import top_k_per_group
+
+    # One group holds most rows; k differs per group; scores tie often.
+    rows = [(0 if i < 20_000 else 1 + i % 40, i, float(i % 97)) for i in range(24_000)]
+    df = spark.createDataFrame(rows, "g int, id int, s double").withColumn("k", F.when(F.col("g") == 0, 250).otherwise(3))
+    got = top_k_per_group(
+        df, ["g"], [F.col("s").desc(), F.col("id").asc()], F.col("k"), slice_by=[F.col("id")], slices=16
+    ).toPandas()
+    pdf = pd.DataFrame(rows, columns=["g", "id", "s"])
+    pdf["k"] = pdf["g"].map(lambda g: 250 if g == 0 else 3)
+    pdf = pdf.sort_values(["g", "s", "id"], ascending=[True, False, True])
+    pdf["_rank"] = pdf.groupby("g").cumcount() + 1
+    expected = pdf[pdf["_rank"] <= pdf["k"]]
+    assert sorted(zip(got["g"], got["id"], got["_rank"])) == sorted(zip(expected["g"], expected["id"], expected["_rank"]))
