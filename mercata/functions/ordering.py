@@ -290,3 +290,24 @@ def top_k_per_group(
         .where(F.col(rank) <= k)
         .drop("_slice", "_slice_rank")
     )
+
+
+def previous_in_order(df: DataFrame, key: str, order: str, name: str = "previous", slices: int | None = None) -> DataFrame:
+    """Each row with the ``order`` value of the row before it within its key
+    (null for a key's first row); rows must be distinct in (key, order).
+
+    Rows are range-partitioned on (key, order), so a key holding a third of
+    all rows spans many contiguous partitions.  The lag runs within each
+    (key, partition) slice, and a slice's first row takes the previous
+    slice's last value from a small per-slice boundary table.
+    """
+    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, key, order).withColumn("_slice", F.spark_partition_id())
+    local = ranged.withColumn("_lag", F.lag(order).over(Window.partitionBy(key, "_slice").orderBy(order)))
+    bounds = ranged.groupBy(key, "_slice").agg(F.max(order).alias("_last"))
+    carry = bounds.withColumn("_carry", F.lag("_last").over(Window.partitionBy(key).orderBy("_slice"))).drop("_last")
+    return (
+        local.join(carry, [key, "_slice"])
+        .withColumn(name, F.coalesce(F.col("_lag"), F.col("_carry")))
+        .drop("_slice", "_lag", "_carry")
+    )

@@ -12,11 +12,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercata.functions.exprs import safe_div, whole_days
-from mercata.functions.ordering import average_rank_pct, rank_pct_lookup
+from mercata.functions.ordering import average_rank_pct, previous_in_order, rank_pct_lookup
 
 
 @dataclass(frozen=True)
@@ -115,11 +115,12 @@ def customer_features(
         )
     )
 
-    # Gaps between distinct order times; one window per customer over its orders.
+    # Gaps between distinct order times; a customer's orders may span many
+    # range partitions, so no customer is ordered by a single task.
     order_times = orders.select("CustomerID", "order_time").distinct()
-    w = Window.partitionBy("CustomerID").orderBy("order_time")
     gaps = (
-        order_times.withColumn("gap", whole_days(F.lag("order_time").over(w), F.col("order_time")))
+        previous_in_order(order_times, "CustomerID", "order_time", "_prev_order")
+        .withColumn("gap", whole_days(F.col("_prev_order"), F.col("order_time")))
         .groupBy("CustomerID")
         .agg(
             F.avg("gap").alias("avg_days_between_orders"),

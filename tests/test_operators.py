@@ -215,3 +215,21 @@ def test_sliced_top_k_matches_brute_force_with_a_hot_group(spark):
     pdf["_rank"] = pdf.groupby("g").cumcount() + 1
     expected = pdf[pdf["_rank"] <= pdf["k"]]
     assert sorted(zip(got["g"], got["id"], got["_rank"])) == sorted(zip(expected["g"], expected["id"], expected["_rank"]))
+
+
+def test_previous_in_order_across_range_slices(spark):
+    import pandas as pd
+
+    from mercata.functions.ordering import previous_in_order
+
+    # Key 0 holds most rows, so it spans many range slices.
+    rows = [(0 if i % 10 else 1 + i % 7, i * 3) for i in range(6_000)]
+    df = spark.createDataFrame(rows, "k int, t long")
+    got = previous_in_order(df, "k", "t", "prev", slices=12).toPandas()
+    pdf = pd.DataFrame(rows, columns=["k", "t"]).sort_values(["k", "t"])
+    pdf["prev"] = pdf.groupby("k")["t"].shift(1)
+    merged = got.merge(pdf, on=["k", "t"], suffixes=("", "_expected"))
+    assert len(merged) == len(pdf) == len(got)
+    assert merged["prev"].isna().equals(merged["prev_expected"].isna())
+    both = merged.dropna(subset=["prev"])
+    assert (both["prev"] == both["prev_expected"]).all()
