@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 import regex
 
-from conftest import data_dir
+from table_helpers import data_dir
 from mercata.plans import pricing, ranking, retail, retention, targeting
 
 FOLDERS = ["sf0.01", "odd"]

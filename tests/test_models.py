@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from table_helpers import data_dir
 from mercata.plans import demand, forecasting, pricing, ranking, retention, targeting
 
 FOLDER = "sf0.01"
