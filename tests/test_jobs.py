@@ -13,7 +13,7 @@ import pytest
 import regex
 
 from table_helpers import data_dir
-from mercata.plans import pricing, ranking, retail, retention, targeting
+from mercata.plans import pricing, ranking, reports, retail, retention, targeting
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -278,3 +278,26 @@ def test_collinear_pairs_match_brute_force(spark, folder):
     for k, c in expected.items():
         assert math.isclose(pairs[k], c, rel_tol=1e-9, abs_tol=1e-9)
     assert (got["dropped"] == got["feature_b"]).all()
+
+
+def test_split_report_matches_the_splits(spark):
+    folder = "sf0.01"
+    got = reports.split_report(spark, data_dir(folder)).toPandas().set_index(["dataset", "split"])
+    expected = {}
+    prospects = targeting.prospect_stratified_split(spark, data_dir(folder)).toPandas()
+    for split, part in prospects.groupby("split"):
+        expected[("prospects", split)] = (len(part), part["Response"].mean())
+    listings = pricing.listing_price_split(spark, data_dir(folder)).toPandas()
+    prices = _clean_listings(folder).set_index("train_id")["price"]
+    listings["log_price"] = np.log1p(listings["train_id"].map(prices))
+    for split, part in listings.groupby("split"):
+        expected[("listings", split)] = (len(part), part["log_price"].mean())
+    candidates = ranking.search_candidate_table(spark, data_dir(folder)).toPandas()
+    times = ranking.search_time_split(spark, data_dir(folder)).toPandas().drop_duplicates("log_id")
+    rows = candidates.merge(times[["log_id", "split"]], on="log_id")
+    for split, part in rows.groupby("split"):
+        expected[("search_candidates", split)] = (len(part), part["label"].mean())
+    assert sorted(got.index) == sorted(expected)
+    for key, (n, mean) in expected.items():
+        assert got.loc[key, "rows"] == n
+        assert math.isclose(got.loc[key, "mean_label"], mean, rel_tol=1e-9), key
