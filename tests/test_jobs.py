@@ -301,3 +301,11 @@ def test_split_report_matches_the_splits(spark):
     for key, (n, mean) in expected.items():
         assert got.loc[key, "rows"] == n
         assert math.isclose(got.loc[key, "mean_label"], mean, rel_tol=1e-9), key
+
+
+@pytest.mark.parametrize("fraction", [0.0, 1.0, 1.5])
+def test_store_sample_outside_unit_interval_keeps_every_store(spark, fraction):
+    folder = "odd"
+    got = retail.store_entity_sample(spark, data_dir(folder), fraction=fraction).toPandas()
+    for source in ["store_sales", "stores", "store_future"]:
+        assert (got["source"] == source).sum() == len(raw(folder, source)), source
