@@ -309,3 +309,18 @@ def test_store_sample_outside_unit_interval_keeps_every_store(spark, fraction):
     got = retail.store_entity_sample(spark, data_dir(folder), fraction=fraction).toPandas()
     for source in ["store_sales", "stores", "store_future"]:
         assert (got["source"] == source).sum() == len(raw(folder, source)), source
+
+
+@pytest.mark.parametrize(
+    "job,key",
+    [(targeting.prospect_stratified_split, "id"), (retention.customer_three_way_split, "CustomerID")],
+)
+def test_splits_do_not_depend_on_partitioning(spark, job, key):
+    before = job(spark, data_dir("sf0.01")).toPandas()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        after = job(spark, data_dir("sf0.01")).toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert dict(zip(before[key], before["split"])) == dict(zip(after[key], after["split"]))
