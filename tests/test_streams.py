@@ -4,10 +4,11 @@ the restart equals the batch result, with no row lost or repeated."""
 import os
 import tempfile
 
+import numpy as np
 import pyarrow.parquet as pq
 
 from mercata.plans import retention
-from mercata.streaming.jobs import ingest_invoice_lines
+from mercata.streaming.jobs import hourly_meter_means, ingest_invoice_lines, stream_hourly_meter_means
 from table_helpers import data_dir
 
 
@@ -39,3 +40,27 @@ def test_invoice_ingest_survives_a_restart(spark):
     batch = retention.invoice_lines_ingest(spark, data_dir("odd")).distinct()
     assert 0 < first_rows <= final.count()
     assert _rows(final.select(*batch.columns)) == _rows(batch)
+
+
+def test_hourly_meter_means_survive_a_restart(spark):
+    source = pq.read_table(os.path.join(data_dir("odd"), "meter_readings.parquet"))
+    folder = tempfile.mkdtemp(prefix="meter-stream-src-")
+    out = tempfile.mkdtemp(prefix="meter-stream-out-")
+    checkpoint = tempfile.mkdtemp(prefix="meter-stream-ckpt-")
+    n = source.num_rows
+    cuts = [0, n // 3, 2 * n // 3, n]
+    parts = [source.slice(cuts[i], cuts[i + 1] - cuts[i]) for i in range(3)]
+
+    pq.write_table(parts[0], os.path.join(folder, "meter_readings_part0.parquet"))
+    hourly_meter_means(spark, folder, f"{out}/partials", checkpoint, files_per_batch=1)
+    for i in (1, 2):
+        pq.write_table(parts[i], os.path.join(folder, f"meter_readings_part{i}.parquet"))
+    hourly_meter_means(spark, folder, f"{out}/partials", checkpoint, files_per_batch=1)
+    final = hourly_meter_means(spark, folder, f"{out}/partials", checkpoint, files_per_batch=1)
+
+    # Partial sums add up in batch order, so means agree to rounding.
+    keys = ["meter_id", "hour_start"]
+    whole = stream_hourly_meter_means(spark, data_dir("odd")).toPandas().sort_values(keys).reset_index(drop=True)
+    got = final.toPandas()[list(whole.columns)].sort_values(keys).reset_index(drop=True)
+    assert got[keys + ["readings"]].equals(whole[keys + ["readings"]])
+    assert np.allclose(got["mean_power"], whole["mean_power"], rtol=1e-12, atol=1e-12, equal_nan=True)
