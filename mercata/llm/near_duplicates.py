@@ -134,8 +134,12 @@ def _blocks(members: DataFrame, group: str, n_blocks: DataFrame) -> DataFrame:
 
 
 def _clusters(ids: np.ndarray, estimate: np.ndarray) -> list[tuple[int, int]]:
-    """Links from every row to the first row that it reaches over likely pairs."""
-    near = (estimate > 0) | np.eye(len(ids), dtype=bool)
+    """Links from every id to the smallest that it reaches over likely pairs.
+
+    Bands of one group then mostly agree on their links.
+    """
+    order = np.argsort(ids)
+    ids, near = ids[order], (estimate > 0)[np.ix_(order, order)] | np.eye(len(ids), dtype=bool)
     label = np.arange(len(ids))
     while True:
         low = np.where(near, label[None, :], len(ids)).min(axis=1)
