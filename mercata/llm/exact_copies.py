@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from mercata.session import new_table_path
 from mercata.sources.sinks import write_table
 
-STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lives on disk, and a store is closed once its batch is done: an open one holds 4 MB even if it is empty.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def folded(text: str = "text") -> Column:
@@ -53,13 +56,15 @@ def watch_digests(
     def keep(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/batch={number}")
 
-    before = spark.conf.get(STORE, None)
-    spark.conf.set(STORE, ON_DISK)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         query.foreachBatch(keep).trigger(availableNow=True).start().awaitTermination()
     finally:
-        spark.conf.set(STORE, before) if before else spark.conf.unset(STORE)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     newest = spark.read.schema("digest string, n long, at struct<doc_id:long,file:string>, batch int").parquet(output)
     newest = newest.groupBy("digest").agg(F.max_by(F.struct("n", "at"), "batch").alias("last"))
     return newest.select("digest", "last.n", F.col("last.at.doc_id").alias("keep_id"), F.col("last.at.file").alias("locator"))
