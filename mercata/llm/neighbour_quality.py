@@ -1,8 +1,8 @@
 """Quality scores by the vote of similar labelled texts.
 
 A text is described by how often each pair of neighbouring bytes occurs in it,
-hashed to a fixed width and projected to a few latent dimensions by a truncated
-singular value decomposition of labelled texts.  A bounded set of labelled
+hashed to a fixed width, and by how much of it repeats.  A truncated singular
+value decomposition of labelled texts projects this to a few latent dimensions.  A bounded set of labelled
 vectors goes to every task, which compares all of its documents with all of
 them, one block product at a time.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from mercata.llm.hashing import WHITE_SPACE, runs, word_hashes
 from mercata.llm.labels import held_out, labelled_sample
 
 #: Documents from this score on are called good.
@@ -26,9 +27,10 @@ WIDTH, BLOCK = 2048, 512
 
 
 def pair_profiles(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Square roots of the shares of hashed byte pairs, for blocks of rows.
+    """Square roots of the shares of hashed byte pairs and of repeated runs, for blocks of rows.
 
-    Each row has length one; a text of fewer than two bytes has only zeros.
+    The last column is the share of three-word runs that occurred before in the
+    text.  A text of fewer than two bytes has only zeros.
     """
     slots = (np.arange(1 << 16, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(53)).astype(np.int64)
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -42,7 +44,18 @@ def pair_profiles(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
             if len(raw) > 1:
                 counts[row - first] = np.bincount(slots[raw[:-1].astype(np.int64) << 8 | raw[1:]], minlength=WIDTH)
         total = counts.sum(axis=1, keepdims=True)
-        yield first, end, np.sqrt(counts / np.maximum(total, 1))
+        again = _repeated_share(texts[first:end])
+        yield first, end, np.sqrt(np.column_stack([counts / np.maximum(total, 1), again]))
+
+
+def _repeated_share(texts: pa.Array) -> np.ndarray:
+    out = np.zeros(len(texts), np.float32)
+    for first, _, hashes, bounds in word_hashes(texts, WHITE_SPACE):
+        found, limits = runs(hashes, bounds, (0, 1, 2))
+        for row, (a, b) in enumerate(zip(limits, limits[1:]), first):
+            if b > a:
+                out[row] = 1 - len(np.unique(found[a:b])) / (b - a)
+    return out
 
 
 class NeighbourVote:
@@ -50,7 +63,7 @@ class NeighbourVote:
 
     def __init__(self, dimensions: int = 64, neighbours: int = 15):
         self.dimensions, self.neighbours = dimensions, neighbours
-        self.basis = np.zeros((WIDTH, 0), np.float32)
+        self.basis = np.zeros((WIDTH + 1, 0), np.float32)
         self.vectors = np.zeros((0, 0), np.float32)
         self.labels = np.zeros(0, np.float32)
 
@@ -70,7 +83,7 @@ class NeighbourVote:
         got = rows.select("id", "text", "label").mapInArrow(profile, "id string, label int, profile binary").collect()
         if got:
             got.sort(key=lambda r: (r.id, bytes(r.profile)))
-            profiles = np.frombuffer(b"".join(bytes(r.profile) for r in got), np.float16).reshape(len(got), WIDTH).astype(np.float32)
+            profiles = np.frombuffer(b"".join(bytes(r.profile) for r in got), np.float16).reshape(len(got), WIDTH + 1).astype(np.float32)
             _, axes = np.linalg.eigh(profiles.T @ profiles)
             self.basis = axes[:, ::-1][:, : self.dimensions].copy()
             self.vectors = _unit(profiles @ self.basis)

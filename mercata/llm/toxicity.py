@@ -54,14 +54,18 @@ def _weights(z: np.ndarray, n: np.ndarray, alpha: float, beta: float, l1: float,
 
 
 class ToxicityModel:
-    """FTRL-proximal logistic regression over hashed grams; ``bits`` sets the number of slots."""
+    """FTRL-proximal logistic regression over hashed grams; ``bits`` sets the number of slots.
+
+    Toxic rows are rare, so each counts ``toxic_weight`` times.
+    """
 
     def __init__(
         self, bits: int = 20, shards: int = 4, passes: int = 6,
-        alpha: float = 1.0, beta: float = 1.0, l1: float = 3.0, l2: float = 1.0,
+        alpha: float = 1.0, beta: float = 1.0, l1: float = 6.0, l2: float = 1.0, toxic_weight: float = 3.0,
     ):
         self.bits, self.shards, self.passes = bits, shards, passes
         self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
+        self.toxic_weight = toxic_weight
         self.index = np.zeros(0, np.int64)
         self.weight = np.zeros(0)
         self.bias = 0.0
@@ -121,6 +125,7 @@ class ToxicityModel:
                 at = np.append(np.frombuffer(grams, np.int32), size)
                 w = model._weigh(at, z[at], n[at])
                 slope = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
+                slope *= model.toxic_weight if label else 1.0
                 rate = (np.sqrt(n[at] + slope * slope) - np.sqrt(n[at])) / model.alpha
                 z[at] += slope - rate * w
                 n[at] += slope * slope
