@@ -41,7 +41,7 @@ def watch_digests(
 
     One row per digest: ``n``, ``keep_id`` (largest doc_id) and ``locator`` (the
     file that holds its text).  Each batch writes the digests that it changed to
-    its own folder; a repeated batch writes the same folder again.  Running it
+    its own folder; a repeated batch adds the same rows again, which changes nothing.  Running it
     again with the same checkpoint reads only files that came since.
     """
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
@@ -54,7 +54,7 @@ def watch_digests(
     state = arrived.groupBy("digest").agg(F.count("*").alias("n"), F.max("at").alias("at"))
 
     def keep(batch: DataFrame, number: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch={number}")
+        batch.write.mode("append").parquet(f"{output}/batch={number}")
 
     before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
     for name, value in STATE_SETTINGS.items():

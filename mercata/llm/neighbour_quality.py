@@ -90,28 +90,30 @@ class NeighbourVote:
             self.labels = np.array([r.label for r in got], np.float32)
         return self
 
-    def vote(self, profiles: np.ndarray) -> np.ndarray:
-        """Share of the nearest voters' similarity that comes from label 1."""
-        if not len(self.labels):
-            return np.full(len(profiles), 0.5)
-        cosine = _unit(profiles @ self.basis) @ self.vectors.T
-        k = min(self.neighbours, len(self.labels))
-        nearest = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-        weight = np.maximum(np.take_along_axis(cosine, nearest, 1), 1e-6).astype(np.float64) ** 8
-        return np.clip((weight * self.labels[nearest]).sum(axis=1) / weight.sum(axis=1), 0, 1)
-
     def score(self, df: DataFrame, text: str = "text", name: str = "score") -> DataFrame:
         """Append the vote on each whole text; null texts count as empty."""
-        sent = df.sparkSession.sparkContext.broadcast(self)
+        sent = df.sparkSession.sparkContext.broadcast((self.basis, self.vectors, self.labels))
+        neighbours = self.neighbours
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                scores = [sent.value.vote(profiles) for _, _, profiles in pair_profiles(batch.column(text))]
+                scores = [_vote(profiles, *sent.value, neighbours) for _, _, profiles in pair_profiles(batch.column(text))]
                 yield batch.append_column(name, pa.array(np.concatenate([*scores, np.zeros(0)])))
 
         return df.mapInArrow(run, StructType([*df.schema.fields]).add(name, DoubleType()))
 
 
+def _vote(profiles: np.ndarray, basis: np.ndarray, vectors: np.ndarray, labels: np.ndarray, neighbours: int) -> np.ndarray:
+    """Share of the nearest voters' similarity that comes from label 1."""
+    if not len(labels):
+        return np.full(len(profiles), 0.5)
+    cosine = _unit(profiles @ basis) @ vectors.T
+    k = min(neighbours, len(labels))
+    nearest = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
+    weight = np.maximum(np.take_along_axis(cosine, nearest, 1), 1e-6).astype(np.float64) ** 8
+    return np.clip((weight * labels[nearest]).sum(axis=1) / weight.sum(axis=1), 0, 1)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
