@@ -37,15 +37,6 @@ def whole_days(start: Column, end: Column) -> Column:
     return F.timestamp_diff("DAY", start, end)
 
 
-def nan_to_null(c: Column) -> Column:
-    return F.when(F.isnan(c), F.lit(None)).otherwise(c)
-
-
-def finite_or_null(c: Column) -> Column:
-    """NaN and infinities become null."""
-    return F.when(F.isnan(c) | (F.abs(c) == float("inf")), F.lit(None)).otherwise(c)
-
-
 def sigmoid(c: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-c))
 

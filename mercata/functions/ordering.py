@@ -253,16 +253,6 @@ def average_rank_pct(df: DataFrame, value: str, name: str) -> DataFrame:
     return df.join(rank_pct_lookup(df, value, name), value, "left")
 
 
-def grouped_quantiles(value: Column | str, probs: Sequence[float]) -> list[Column]:
-    """Exact linear-interpolated quantiles as aggregate expressions.
-
-    For groups whose distinct values fit in one task (per meter, per model);
-    use ``exact_quantiles`` for a whole large column.
-    """
-    value = F.col(value) if isinstance(value, str) else value
-    return [F.percentile(value, p) for p in probs]
-
-
 def top_k_per_group(
     df: DataFrame,
     group: Sequence[str],
@@ -292,17 +282,16 @@ def top_k_per_group(
     )
 
 
-def previous_in_order(df: DataFrame, key: str, order: str, name: str = "previous", slices: int | None = None) -> DataFrame:
+def previous_in_order(df: DataFrame, key: str, order: str, slice_of: Column, name: str = "previous") -> DataFrame:
     """Each row with the ``order`` value of the row before it within its key
     (null for a key's first row); rows must be distinct in (key, order).
 
-    Rows are range-partitioned on (key, order), so a key holding a third of
-    all rows spans many contiguous partitions.  The lag runs within each
-    (key, partition) slice, and a slice's first row takes the previous
-    slice's last value from a small per-slice boundary table.
+    ``slice_of`` cuts a key's rows into slices and must not fall as ``order``
+    grows, such as the month of a time, so a key holding a third of all rows
+    spans many tasks.  The lag runs within each slice, and a slice's first row
+    takes the last value of the slice before it from a small boundary table.
     """
-    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, key, order).withColumn("_slice", F.spark_partition_id())
+    ranged = df.withColumn("_slice", slice_of)
     local = ranged.withColumn("_lag", F.lag(order).over(Window.partitionBy(key, "_slice").orderBy(order)))
     bounds = ranged.groupBy(key, "_slice").agg(F.max(order).alias("_last"))
     carry = bounds.withColumn("_carry", F.lag("_last").over(Window.partitionBy(key).orderBy("_slice"))).drop("_last")

@@ -115,11 +115,11 @@ def customer_features(
         )
     )
 
-    # Gaps between distinct order times; a customer's orders may span many
-    # range partitions, so no customer is ordered by a single task.
+    # Gaps between distinct order times, ordered month by month, so that no
+    # customer is ordered by a single task.
     order_times = orders.select("CustomerID", "order_time").distinct()
     gaps = (
-        previous_in_order(order_times, "CustomerID", "order_time", "_prev_order")
+        previous_in_order(order_times, "CustomerID", "order_time", F.date_trunc("month", "order_time"), "_prev_order")
         .withColumn("gap", whole_days(F.col("_prev_order"), F.col("order_time")))
         .groupBy("CustomerID")
         .agg(

@@ -8,11 +8,8 @@ models; the ``light`` presets keep test and benchmark runs short.
 
 from __future__ import annotations
 
-import time
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -29,7 +26,6 @@ from pyspark.ml.regression import (
     LinearRegression,
     RandomForestRegressor,
 )
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,12 +105,6 @@ class FitResult:
     fit_seconds: float
 
 
-def timed_fit(est: Estimator, train: DataFrame, family: str) -> FitResult:
-    start = time.perf_counter()
-    model = est.fit(train)
-    return FitResult(family, model, time.perf_counter() - start)
-
-
 def platt_calibration(scored: DataFrame, label: str, score: str = "score", out: str = "calibrated") -> Model:
     """A one-feature logistic regression on (out-of-fold) scores."""
     lr = LogisticRegression(featuresCol="_s_vec", labelCol=label, predictionCol="_cal_pred",
@@ -130,53 +120,3 @@ def apply_calibration(model: Model, scored: DataFrame, score: str = "score", out
         .withColumn(out, vector_to_array("_cal_prob")[1])
         .drop("_s_vec", "_cal_pred", "_cal_prob", "_cal_raw")
     )
-
-
-def lda_scores(train: DataFrame, data: DataFrame, features: str = "features", label: str = "label", out: str = "score") -> DataFrame:
-    """Two-class linear discriminant analysis.
-
-    Class means and the pooled covariance come from distributed aggregates
-    (``Summarizer`` and a grouped sum of outer products); the small d x d
-    system is solved on the driver and scoring is a dot product.
-    """
-    stats = (
-        train.groupBy(label)
-        .agg(
-            Summarizer.metrics("mean", "count").summary(F.col(features)).alias("s"),
-        )
-        .collect()
-    )
-    by_class = {r[label]: (np.array(r["s"]["mean"].toArray()), int(r["s"]["count"])) for r in stats}
-    mu0, n0 = by_class[0]
-    mu1, n1 = by_class[1]
-    d = len(mu0)
-    mu0_b = F.array(*[F.lit(float(x)) for x in mu0])
-    mu1_b = F.array(*[F.lit(float(x)) for x in mu1])
-    arr = vector_to_array(F.col(features))
-    mu = F.when(F.col(label) == 1, mu1_b).otherwise(mu0_b)
-    diff = F.zip_with(arr, mu, lambda a, b: a - b)
-    outer = train.select(diff.alias("_d")).select(
-        F.explode(F.arrays_zip(F.sequence(F.lit(0), F.lit(d - 1)).alias("i"), F.col("_d").alias("x"))).alias("e"),
-        F.col("_d"),
-    ).select(F.col("e.i").alias("i"), F.transform("_d", lambda v: v * F.col("e.x")).alias("row"))
-    summed = outer.groupBy("i").agg(*[F.sum(F.col("row")[j]).alias(f"c{j}") for j in range(d)]).collect()
-    cov = np.zeros((d, d))
-    for r in summed:
-        cov[r["i"]] = [r[f"c{j}"] for j in range(d)]
-    cov /= max(n0 + n1 - 2, 1)
-    w = np.linalg.pinv(cov + 1e-9 * np.eye(d)) @ (mu1 - mu0)
-    b = -0.5 * float((mu1 + mu0) @ w) + float(np.log(max(n1, 1) / max(n0, 1)))
-    wl = F.array(*[F.lit(float(x)) for x in w])
-    margin = F.aggregate(F.zip_with(vector_to_array(F.col(features)), wl, lambda a, c: a * c), F.lit(0.0), lambda acc, x: acc + x)
-    return data.withColumn(out, sigmoid(margin + F.lit(b)))
-
-
-def feature_importances(model: Model, names: Sequence[str]) -> list[tuple[str, float]]:
-    if hasattr(model, "featureImportances"):
-        imp = model.featureImportances.toArray()
-        return sorted(zip(names, imp), key=lambda t: -t[1])
-    if hasattr(model, "coefficients"):
-        coef = model.coefficients.toArray()
-        return sorted(zip(names, np.abs(coef)), key=lambda t: -t[1])
-    return []
-

@@ -103,34 +103,6 @@ def mean_shift(
     )
 
 
-def mix_drift(
-    events: DataFrame,
-    period: str,
-    category: str,
-    threshold: float = 0.10,
-) -> DataFrame:
-    """Share of each category per period, its share in the previous period (0
-    if absent there, null in the first period) and an alert when the move
-    exceeds the threshold.  Only categories present in a period appear."""
-    counts = events.groupBy(period, category).agg(F.count(F.lit(1)).alias("bookings"))
-    totals = counts.groupBy(period).agg(F.sum("bookings").alias("_total"))
-    shares = counts.join(totals, period).withColumn("share", F.col("bookings") / F.col("_total")).drop("_total")
-    periods = shares.select(period).distinct()
-    prev_period = periods.withColumn("_prev", F.lag(period).over(Window.orderBy(period)))
-    # One row per period: a small table whose window runs in one task.
-    prev = shares.select(F.col(period).alias("_prev"), F.col(category), F.col("share").alias("_prev_share"))
-    out = (
-        shares.join(prev_period, period, "left")
-        .join(prev, ["_prev", category], "left")
-        .withColumn(
-            "prev_share",
-            F.when(F.col("_prev").isNull(), F.lit(None).cast("double")).otherwise(F.coalesce("_prev_share", F.lit(0.0))),
-        )
-        .withColumn("alert", F.coalesce(F.abs(F.col("share") - F.col("prev_share")) > F.lit(threshold), F.lit(False)))
-    )
-    return out.select(period, category, "bookings", "share", "prev_share", "alert")
-
-
 def miss_streaks(
     points: DataFrame,
     group_cols: Sequence[str],

@@ -10,10 +10,11 @@ by the largest-remainder rule and number rows within each class with
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercata.functions.exprs import epoch_micros, stable_hash
@@ -50,6 +51,31 @@ def largest_remainder(counts: dict, fraction: float, total: int | None = None) -
     return base
 
 
+def rounded_shares(counts: dict, totals: Sequence[int]) -> list[dict]:
+    """Whole numbers per split and class that add up to ``totals`` and ``counts``.
+
+    Each is its expected value, class count times share of the split, rounded
+    up or down.  Classes are settled one by one; what earlier ones have taken
+    of each split is all that matters for the later ones.
+    """
+    n = max(sum(counts.values()), 1)
+    reached: dict[tuple[int, ...], list[tuple[int, ...]]] = {(0,) * len(totals): []}
+    for c in sorted(counts, key=str):
+        exact = [counts[c] * t / n for t in totals]
+        choices = [
+            cells
+            for cells in itertools.product(*[sorted({math.floor(e + 1e-9), math.ceil(e - 1e-9)}) for e in exact])
+            if sum(cells) == counts[c]
+        ]
+        reached = {
+            tuple(a + b for a, b in zip(taken, cells)): [*path, cells]
+            for taken, path in reached.items()
+            for cells in choices
+        }
+    path = reached[tuple(totals)]
+    return [dict(zip(sorted(counts, key=str), column)) for column in zip(*path)] or [{} for _ in totals]
+
+
 def _class_counts(df: DataFrame, label: str) -> dict:
     # One row per class: bounded by the label's domain.
     return {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -92,9 +118,10 @@ def three_way_split(
     """``test`` holds ceil(.2 n), ``valid`` ceil(.25 of the rest), ``train`` the
     rest; every class keeps its share within one row in each split."""
     counts = _class_counts(df, label)
-    test = largest_remainder(counts, test_fraction)
-    rest = {c: counts[c] - test[c] for c in counts}
-    valid = largest_remainder(rest, valid_fraction)
+    n = sum(counts.values())
+    n_test = math.ceil(test_fraction * n - 1e-9)
+    n_valid = math.ceil(valid_fraction * (n - n_test) - 1e-9)
+    test, valid, _ = rounded_shares(counts, [n_test, n_valid, n - n_test - n_valid])
     ranked = positions_within_groups(df, [label], row_hash(df, seed, key), name="_pos")
     t_q = _quota_column(label, test)
     v_q = _quota_column(label, {c: test[c] + valid[c] for c in counts})
@@ -241,9 +268,3 @@ def cv_folds(df: DataFrame, label: str, k: int = 3, seed: int = 42, key: Sequenc
     """Stratified ``fold`` column 0..k-1 (shuffled by seeded hash)."""
     ranked = positions_within_groups(df, [label], row_hash(df, seed, key), name="_p")
     return ranked.withColumn("fold", F.pmod(F.col("_p") - 1, F.lit(k)).cast("int")).drop("_p", "_p_of")
-
-
-def sample_cap(df: DataFrame, n: int, seed: int = 42, key: Sequence[str] | None = None) -> DataFrame:
-    """At most ``n`` rows chosen by seeded hash (a sampling operator: the cap is
-    the feature)."""
-    return df.withColumn("_h", row_hash(df, seed, key)).orderBy("_h").limit(n).drop("_h")

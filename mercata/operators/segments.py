@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml.clustering import GaussianMixture, KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -167,12 +168,19 @@ def centroid_scores(labelled: DataFrame, segment: str) -> tuple[float | None, fl
     return ch, db, k, n
 
 
-def segmentation_quality(labelled: DataFrame, key: str, segment: str) -> dict:
-    """silhouette, Calinski-Harabasz, Davies-Bouldin and 1 / (1 + DB)."""
+def segmentation_quality(labelled: DataFrame, key: str, segment: str, squared: bool = False) -> dict:
+    """silhouette, Calinski-Harabasz, Davies-Bouldin and 1 / (1 + DB).
+
+    With ``squared`` distances the silhouette comes from per-segment sums in
+    one pass instead of from all pairs of points; ``segment`` must be a number.
+    """
     ch, db, k, n = centroid_scores(labelled, segment)
-    sil = silhouette(labelled, key, segment) if ch is not None or (k >= 2 and k < n) else None
     if k < 2 or k >= n:
         return {"n_segments": k, "silhouette": None, "calinski_harabasz": None, "davies_bouldin": None, "db_score": None}
+    if squared:
+        sil = ClusteringEvaluator(predictionCol=segment).evaluate(labelled)
+    else:
+        sil = silhouette(labelled, key, segment)
     return {
         "n_segments": k,
         "silhouette": sil,

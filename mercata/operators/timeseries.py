@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercata.functions.exprs import clip_below, epoch_micros
@@ -42,13 +42,14 @@ def interpolate_gaps(df: DataFrame, series: str, order: str, raw: str, out: str
     pos = F.row_number().over(Window.partitionBy(series).orderBy(order))
     d = df.withColumn("_pos", pos)
     back = Window.partitionBy(series).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
-    ahead = Window.partitionBy(series).orderBy("_pos").rowsBetween(0, Window.unboundedFollowing)
+    # Running frames from both ends: each row is added once, so time is linear in the series.
+    ahead = Window.partitionBy(series).orderBy(F.desc("_pos")).rowsBetween(Window.unboundedPreceding, 0)
     known_pos = F.when(F.col(raw).isNotNull(), F.col("_pos"))
     d = (
         d.withColumn("_pv", F.last(raw, ignorenulls=True).over(back))
         .withColumn("_pp", F.last(known_pos, ignorenulls=True).over(back))
-        .withColumn("_nv", F.first(raw, ignorenulls=True).over(ahead))
-        .withColumn("_np", F.first(known_pos, ignorenulls=True).over(ahead))
+        .withColumn("_nv", F.last(raw, ignorenulls=True).over(ahead))
+        .withColumn("_np", F.last(known_pos, ignorenulls=True).over(ahead))
     )
     both = F.col("_pv") + (F.col("_nv") - F.col("_pv")) * (F.col("_pos") - F.col("_pp")) / (F.col("_np") - F.col("_pp"))
     filled = (
@@ -262,8 +263,3 @@ def daily_calendar(df: DataFrame, date: str) -> DataFrame:
         (F.dayofmonth(d) == 1).cast("int").alias("is_month_start"),
         (d == F.last_day(d)).cast("int").alias("is_month_end"),
     )
-
-
-def position_column(series: str, order: str, name: str = "position") -> Column:
-    """0-based position within each series."""
-    return (F.row_number().over(Window.partitionBy(series).orderBy(order)) - 1).alias(name)

@@ -11,7 +11,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercata.functions.exprs import smape_term
 from mercata.operators import forecasters as fc
 from mercata.operators.encoding import fit_tabular
 from mercata.operators.models import make_regressor
@@ -120,8 +119,3 @@ def store_demand_model(spark: SparkSession, data_dir: str, holdout_days: int = 4
     holdout = model.transform(split.where(F.col("split") == "holdout"))
     out = holdout.select("Store", "Date", "Sales", F.when(F.col("prediction") < 0, F.lit(0.0)).otherwise(F.col("prediction")).alias("prediction"))
     return write_table(out, "store_demand_predictions")
-
-
-def pooled_smape(df: DataFrame, y: str = "Sales", p: str = "prediction") -> float | None:
-    return df.agg(F.avg(smape_term(F.col(y), F.col(p), 2.0))).first()[0]
-

@@ -7,11 +7,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.functions.exprs import clip_below, forecast_metric_aggs
-from mercata.functions.ordering import exact_quantiles
 from mercata.operators.backtest import date_folds, panel_baselines
 from mercata.operators.cleaning import clean_sales, enrich_sales
 from mercata.operators.decisions import ops_signals
@@ -208,9 +207,9 @@ def feature_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, psi double, ks double, alert boolean")
 
 
-def top_down_allocation(spark: SparkSession, data_dir: str, holdout_days: int = 42, weeks: int = 8) -> DataFrame:
+def top_down_allocation(spark: SparkSession, data_dir: str, holdout_days: int = 42) -> DataFrame:
     """Forecast total daily sales for the holdout days with a weekday
-    seasonal average of the last ``weeks`` training weeks, and split it over
+    seasonal average of all training days, and split it over
     stores by their historical mean share (unseen stores get an equal share).
     Daily totals treat missing store-days as 0."""
     sales = store_sales_clean(spark, data_dir)
@@ -219,8 +218,7 @@ def top_down_allocation(spark: SparkSession, data_dir: str, holdout_days: int =
     train = sales.where(F.col("Date") <= F.lit(cutoff))
     hold = sales.where(F.col("Date") > F.lit(cutoff))
     totals = train.groupBy("Date").agg(F.sum(F.coalesce("Sales", F.lit(0.0))).alias("total"))
-    recent = totals.where(F.col("Date") > F.lit(cutoff - dt.timedelta(days=7 * weeks)))
-    season = recent.groupBy(F.weekday("Date").alias("_wd")).agg(F.avg("total").alias("_season"))
+    season = totals.groupBy(F.weekday("Date").alias("_wd")).agg(F.avg("total").alias("_season"))
     global_total = totals.agg(F.avg("total")).first()[0] or 0.0
     shares = train.groupBy("Store").agg(F.avg("Sales").alias("_m"))
     share_sum = shares.agg(F.sum("_m")).first()[0] or 0.0
@@ -238,7 +236,3 @@ def top_down_allocation(spark: SparkSession, data_dir: str, holdout_days: int =
             (F.coalesce("_season", F.lit(global_total)) * share).alias("prediction"),
         )
     )
-
-
-def ops_quantiles(signals: DataFrame) -> list[float | None]:
-    return exact_quantiles(signals, "prediction", [0.5, 0.9])

@@ -108,7 +108,7 @@ def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(snapshot_features(spark, data_dir), "customer_features")
 
 
-def kmeans_customer_segments(spark: SparkSession, data_dir: str, k: int = 4, restarts: int = 10) -> DataFrame:
+def kmeans_customer_segments(spark: SparkSession, data_dir: str, k: int = 4, restarts: int = 25) -> DataFrame:
     """k-means segments on the ten standardized behaviour features (best of
     seeded restarts by within-segment sum of squares)."""
     points = standardized(stored_features(spark, data_dir))
@@ -122,7 +122,7 @@ def gmm_customer_segments(spark: SparkSession, data_dir: str, k: int = 4) -> Dat
     return gmm_labels(points, k).select(SEGMENT_KEY, "segment_id")
 
 
-def segmentation_sweep(spark: SparkSession, data_dir: str, k_min: int = 2, k_max: int = 7, restarts: int = 3) -> DataFrame:
+def segmentation_sweep(spark: SparkSession, data_dir: str, k_min: int = 2, k_max: int = 7, restarts: int = 25) -> DataFrame:
     """k-means and Gaussian mixtures for every k, scored by silhouette,
     Calinski-Harabasz and Davies-Bouldin and ranked by .60 N(silhouette) +
     .25 N(CH) + .15 N(DB, lower is better)."""
@@ -131,7 +131,7 @@ def segmentation_sweep(spark: SparkSession, data_dir: str, k_min: int = 2, k_max
     for k in range(k_min, k_max + 1):
         runs = {"kmeans": kmeans_labels(points, k, restarts)[0], "gaussian_mixture": gmm_labels(points, k)}
         for family, labelled in runs.items():
-            q = segmentation_quality(labelled, SEGMENT_KEY, "segment_id")
+            q = segmentation_quality(labelled, SEGMENT_KEY, "segment_id", squared=True)
             rows.append((family, k, q["n_segments"], q["silhouette"], q["calinski_harabasz"], q["davies_bouldin"], q["db_score"]))
     board = spark.createDataFrame(
         rows,

@@ -55,21 +55,6 @@ def read_table(
     return df
 
 
-def read_tables(
-    spark: SparkSession,
-    folder: str,
-    required: Iterable[str],
-    optional: Iterable[str] = (),
-) -> dict[str, DataFrame]:
-    """A bundle of lazy scans; optional tables that are absent are left out."""
-    out = {name: read_table(spark, folder, name) for name in required}
-    for name in optional:
-        df = read_table(spark, folder, name, optional=True)
-        if df is not None:
-            out[name] = df
-    return out
-
-
 def read_delimited(
     spark: SparkSession,
     path: str,
@@ -102,15 +87,3 @@ def read_delimited(
     if required is not None:
         require_columns(df, required, path)
     return df
-
-
-def read_first_existing(spark: SparkSession, candidates: list[tuple[str, str]], **kwargs) -> DataFrame:
-    """Read the first ``(path, separator)`` whose path exists, e.g. a TSV before a CSV."""
-    for path, sep in candidates:
-        try:
-            return read_delimited(spark, path, sep=sep, **kwargs)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                continue
-            raise
-    raise MissingInputError(f"none of {[p for p, _ in candidates]} exists")

@@ -21,7 +21,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -62,12 +61,16 @@ def append_to_files(stream: DataFrame, output: str, checkpoint: str) -> None:
     _await(query)
 
 
-def _committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    try:
-        spark.read.parquet(f"{root}/batch_id={batch_id}").limit(1).count()
-        return True
-    except AnalysisException:
-        return False
+def _complete_attempts(spark: SparkSession, root: str, batch: str = "*") -> dict[str, str]:
+    """Folder of the first complete attempt of each batch.
+
+    Spark adds the success marker once all files of a write are in place, so
+    an attempt that a crash cut off has none.
+    """
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/batch_id={batch}/attempt=*/_SUCCESS")
+    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    attempts = sorted((f.getPath().getParent() for f in files), key=lambda p: p.toString(), reverse=True)
+    return {p.getParent().getName(): p.toString() for p in attempts}
 
 
 def per_batch_folders(root: str, build: Callable[[DataFrame, int], DataFrame]):
@@ -76,7 +79,7 @@ def per_batch_folders(root: str, build: Callable[[DataFrame, int], DataFrame]):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _committed(spark, root, batch_id):
+        if _complete_attempts(spark, root, str(batch_id)):
             return
         out = build(batch, batch_id)
         out.write.mode("errorifexists").parquet(f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
@@ -85,10 +88,8 @@ def per_batch_folders(root: str, build: Callable[[DataFrame, int], DataFrame]):
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Committed batch outputs, one attempt per batch id."""
-    df = spark.read.parquet(root)
-    first = df.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return df.join(first, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+    """Complete batch outputs, one attempt per batch id."""
+    return spark.read.parquet(*_complete_attempts(spark, root).values())
 
 
 def foreach_batch(stream: DataFrame, fn, checkpoint: str) -> None:

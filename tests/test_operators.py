@@ -217,15 +217,15 @@ def test_sliced_top_k_matches_brute_force_with_a_hot_group(spark):
     assert sorted(zip(got["g"], got["id"], got["_rank"])) == sorted(zip(expected["g"], expected["id"], expected["_rank"]))
 
 
-def test_previous_in_order_across_range_slices(spark):
+def test_previous_in_order_across_slices(spark):
     import pandas as pd
 
     from mercata.functions.ordering import previous_in_order
 
-    # Key 0 holds most rows, so it spans many range slices.
+    # Key 0 holds most rows, so it spans many slices.
     rows = [(0 if i % 10 else 1 + i % 7, i * 3) for i in range(6_000)]
     df = spark.createDataFrame(rows, "k int, t long")
-    got = previous_in_order(df, "k", "t", "prev", slices=12).toPandas()
+    got = previous_in_order(df, "k", "t", F.floor(F.col("t") / 1000), "prev").toPandas()
     pdf = pd.DataFrame(rows, columns=["k", "t"]).sort_values(["k", "t"])
     pdf["prev"] = pdf.groupby("k")["t"].shift(1)
     merged = got.merge(pdf, on=["k", "t"], suffixes=("", "_expected"))
@@ -233,3 +233,33 @@ def test_previous_in_order_across_range_slices(spark):
     assert merged["prev"].isna().equals(merged["prev_expected"].isna())
     both = merged.dropna(subset=["prev"])
     assert (both["prev"] == both["prev_expected"]).all()
+
+
+def test_long_gappy_series_is_filled(spark):
+    from mercata.operators.timeseries import interpolate_gaps
+
+    # A value every 1,000th hour of 100,000, rising by one an hour.
+    hours = spark.range(100_000).select(F.lit(1).alias("s"), "id", F.when(F.col("id") % 1000 == 500, F.col("id").cast("double")).alias("raw"))
+    got = interpolate_gaps(hours, "s", "id", "raw").agg(
+        F.max(F.abs(F.col("y") - F.greatest(F.least("id", F.lit(99_500)), F.lit(500)))).alias("off"), F.count_if("was_missing").alias("n")
+    )
+    assert tuple(got.first()) == (0.0, 99_900)
+
+
+def test_rounded_shares_stay_next_to_their_expected_values():
+    import random
+
+    from mercata.operators.sampling import rounded_shares
+
+    rng = random.Random(1)
+    for _ in range(300):
+        counts = {c: rng.randint(0, 20) for c in range(rng.randint(1, 4))}
+        n = sum(counts.values())
+        test = -(-n // 5)
+        valid = -(-(n - test) // 4)
+        totals = [test, valid, n - test - valid]
+        splits = rounded_shares(counts, totals)
+        assert [sum(s.values()) for s in splits] == totals
+        for c, k in counts.items():
+            assert sum(s[c] for s in splits) == k
+            assert all(abs(s[c] - k * t / max(n, 1)) < 1 for s, t in zip(splits, totals))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from mercata.plans import retention
-from mercata.streaming.jobs import hourly_meter_means, ingest_invoice_lines, stream_hourly_meter_means
+from mercata.streaming.jobs import hourly_meter_means, ingest_invoice_lines, per_batch_folders, read_batches, stream_hourly_meter_means
 from table_helpers import data_dir
 
 
@@ -64,3 +64,13 @@ def test_hourly_meter_means_survive_a_restart(spark):
     got = final.toPandas()[list(whole.columns)].sort_values(keys).reset_index(drop=True)
     assert got[keys + ["readings"]].equals(whole[keys + ["readings"]])
     assert np.allclose(got["mean_power"], whole["mean_power"], rtol=1e-12, atol=1e-12, equal_nan=True)
+
+
+def test_half_written_batch_is_written_again(spark):
+    root = tempfile.mkdtemp(prefix="batches-")
+    # What a crash leaves while files move into place: one of them, and no success marker.
+    spark.range(3).coalesce(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/batch_id=0/attempt=a")
+    write = per_batch_folders(root, lambda batch, _: batch)
+    for batch_id in (0, 0, 1):
+        write(spark.range(10), batch_id)
+    assert sorted(r.id for r in read_batches(spark, root).collect()) == sorted(2 * list(range(10)))
