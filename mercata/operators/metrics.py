@@ -204,7 +204,7 @@ def pricing_metrics(scored: DataFrame, price: str = "price", pred: str = "predic
     )
 
 
-def ranking_metrics(
+def ranking_by_group(
     scored: DataFrame,
     group: str,
     item: str,
@@ -213,7 +213,7 @@ def ranking_metrics(
     k: int = 5,
     distinct_items: bool = False,
 ) -> DataFrame:
-    """MAP@k and hit rate@k over groups with a positive.
+    """Average precision ``ap`` and ``hit`` at k of every group with a positive.
 
     Rows rank by score descending, ties by item ascending.  A row hits when
     its item has any positive row in the group; AP = sum over the top-k hits
@@ -242,12 +242,18 @@ def ranking_metrics(
         F.max("_hit").alias("_any_hit"),
     )
     n_true = positives.where(F.col("_item_pos") == 1).groupBy(group).agg(F.count(F.lit(1)).alias("_n_true"))
-    evaluated = n_true.join(per_group, group, "left").select(
+    return n_true.join(per_group, group, "left").select(
         group,
         (F.coalesce(F.col("_ap_sum"), F.lit(0.0)) / F.least(F.col("_n_true"), F.lit(k))).alias("ap"),
         F.coalesce(F.col("_any_hit"), F.lit(0)).alias("hit"),
     )
-    return evaluated.agg(
+
+
+def ranking_metrics(
+    scored: DataFrame, group: str, item: str, label: str, score: str, k: int = 5, distinct_items: bool = False
+) -> DataFrame:
+    """MAP@k and hit rate@k over groups with a positive, as ``ranking_by_group`` defines them."""
+    return ranking_by_group(scored, group, item, label, score, k, distinct_items).agg(
         F.coalesce(F.avg("ap"), F.lit(0.0)).alias(f"map_at_{k}"),
         F.coalesce(F.avg(F.col("hit").cast("double")), F.lit(0.0)).alias(f"hit_rate_at_{k}"),
         F.count(F.lit(1)).alias("searches"),

@@ -119,3 +119,18 @@ def store_demand_model(spark: SparkSession, data_dir: str, holdout_days: int = 4
     holdout = model.transform(split.where(F.col("split") == "holdout"))
     out = holdout.select("Store", "Date", "Sales", F.when(F.col("prediction") < 0, F.lit(0.0)).otherwise(F.col("prediction")).alias("prediction"))
     return write_table(out, "store_demand_predictions")
+
+
+def store_model_acceptance(spark: SparkSession, data_dir: str, holdout_days: int = 42) -> DataFrame:
+    """Pooled sMAPE of the store model against each store's weekday mean, on
+    the same holdout rows with positive sales; the model is accepted if it is
+    no worse."""
+    sales = time_split(retail.store_sales_clean(spark, data_dir), "Date", holdout_days)
+    train = sales.where(F.col("split") == "train").withColumn("_weekday", F.weekday("Date"))
+    means = train.groupBy("Store", "_weekday").agg(F.avg("Sales").alias("_mean"))
+    overall = train.agg(F.avg("Sales")).first()[0]
+    rows = store_demand_model(spark, data_dir, holdout_days).where("Sales > 0").withColumn("_weekday", F.weekday("Date"))
+    rows = rows.join(means, ["Store", "_weekday"], "left").withColumn("_mean", F.coalesce("_mean", F.lit(overall)))
+    error = lambda p: F.avg(2 * F.abs(F.col("Sales") - F.col(p)) / (F.abs("Sales") + F.abs(p)))
+    out = rows.agg(F.count("*").alias("rows"), error("prediction").alias("model_smape"), error("_mean").alias("weekday_mean_smape"))
+    return out.withColumn("accepted", F.col("model_smape") <= F.col("weekday_mean_smape"))
