@@ -28,29 +28,31 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return lines.where("line != ''").withColumns({"h1": F.xxhash64("line"), "h2": F.xxhash64(F.lit(1), "line")})
 
 
-def _segment_keys(line: Column, edits: int) -> Column:
-    """Keys under which a line is listed, and those that it looks up.
+def _segment_keys(edits: int) -> Column:
+    """Keys of a ``line`` of ``size`` characters: those under which it is listed, then those that it only looks up.
 
     A key holds the listed line's length, the segment's number and its text.
     A substring may be shifted against the segment by no more than the edits
-    before it, and by no more than those after it allow.
+    before it, and by no more than those after it allow.  Keys that don't fit
+    the line are null.
     """
-    size, keys = F.length(line), []
+    size, listed_keys, other_keys = F.col("size"), [], []
     for longer in range(edits + 1):
         listed = size - longer
         for k in range(edits + 1):
             start = F.floor(listed * k / (edits + 1)).cast("int")
             width = F.floor(listed * (k + 1) / (edits + 1)).cast("int") - start
             for shift in range(max(-k, longer - (edits - k)), min(k, longer + edits - k) + 1):
-                key = F.xxhash64(listed, F.lit(k), F.substring(line, start + shift + 1, width))
+                key = F.xxhash64(listed, F.lit(k), F.substring("line", start + shift + 1, width))
                 fits = (listed > 0) & (start + shift >= 0) & (start + shift + width <= size)
-                keys.append(F.when(fits, F.struct(key.alias("key"), F.lit(longer == shift == 0).alias("listed"))))
-    return F.array_compact(F.array(*keys))
+                (listed_keys if longer == shift == 0 else other_keys).append(F.when(fits, key))
+    return F.array(*listed_keys, *other_keys)
 
 
 def line_links(lines: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
     """All pairs (a, b) of different lines within ``edits`` edits, as places of first occurrence."""
-    entries = distinct.select("place", F.inline("keys"))
+    entries = distinct.select("place", F.posexplode("keys").alias("at", "key")).where("key is not null")
+    entries = entries.select("place", "key", (F.col("at") <= edits).alias("listed"))
     busy = entries.groupBy("key").agg(F.count("*").alias("n"), F.max("listed").alias("any")).where("n > 1 and any")
     met = entries.join(busy.select("key", F.ceil(F.col("n") / BLOCK_LINES).alias("n_blocks")), "key")
     texts = lines.select("place", "line").join(met.select("place").distinct(), "place", "left_semi").dropDuplicates(["place"])
@@ -78,7 +80,7 @@ def line_classes(docs: DataFrame, edits: int = 1) -> DataFrame:
     of any line that links lead to.  Null texts and blank lines have no rows.
     """
     lines = lines_of(docs)
-    keyed = lines.withColumn("keys", _segment_keys(F.col("line"), edits))
+    keyed = lines.withColumn("size", F.length("line")).withColumn("keys", _segment_keys(edits))
     distinct = write_table(
         keyed.groupBy("h1", "h2").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.first("keys").alias("keys")),
         "distinct-lines",
