@@ -18,8 +18,13 @@ SLICES = 4096
 
 
 def word_count(text: str = "text") -> Column:
-    """Number of words between ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    """Number of words between ASCII white space; 0 for null.
+
+    Each word shrinks to one letter, so no list of a long text's words is made.
+    """
+    words = F.ltrim(F.col(text), F.lit(" \t\n\x0b\f\r"))
+    marks = F.regexp_replace(words, r"[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+", "w")
+    return F.coalesce(F.length(marks), F.lit(0)).cast("long")
 
 
 def fill_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
