@@ -8,9 +8,11 @@ them by position with equi-joins instead of copying each fold's history.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,6 +116,58 @@ def baseline_forecasts(
     )
 
 
+def custom_forecasts(
+    points: DataFrame,
+    folds: DataFrame,
+    series: str,
+    ts: str,
+    forecaster: Callable[[np.ndarray, int], Sequence[float]],
+    value: str = "y",
+    horizon: int = 24,
+) -> DataFrame:
+    """Forecasts of a caller's function for every fold's test points, with actuals.
+
+    ``forecaster(train, horizon)`` gets a fold's training values in order and
+    returns one value per step; any other number of values fails the job.  A
+    series goes to one task with all its folds, so it has to be of bounded
+    length, as the regular hourly series are.
+    """
+    columns = [series, "fold", ts, "horizon_step", "y_true", "y_pred"]
+    typed = points.withColumns({"y_true": F.col(value).cast("double"), "y_pred": F.col(value).cast("double")})
+    schema = typed.withColumns({"fold": F.col("position").cast("int"), "horizon_step": F.col("position").cast("int")}).select(columns).schema
+
+    def run(history: pd.DataFrame, origins: pd.DataFrame) -> pd.DataFrame:
+        history = history.sort_values("position")
+        y, out = history[value].to_numpy(float), []
+        for fold, origin in zip(origins["fold"], origins["origin"]):
+            predicted = np.asarray(forecaster(y[:origin].copy(), horizon), float)
+            if predicted.shape != (horizon,):
+                raise ValueError(f"the forecaster returned values of shape {predicted.shape}, not {horizon} values")
+            test = history.iloc[origin : origin + horizon]
+            steps = np.arange(1, len(test) + 1)
+            out.append(
+                pd.DataFrame(
+                    {series: test[series], "fold": fold, ts: test[ts], "horizon_step": steps, "y_true": test[value], "y_pred": predicted[: len(test)]}
+                )
+            )
+        return pd.concat(out) if out else pd.DataFrame(columns=columns)
+
+    origins = folds.select(F.col(series).alias("_series"), "fold", "origin").groupBy("_series")
+    return points.select(series, "position", ts, value).groupBy(series).cogroup(origins).applyInPandas(run, schema)
+
+
+def custom_metric(
+    points: DataFrame, keys: Sequence[str], name: str, metric: Callable[[np.ndarray, np.ndarray], float]
+) -> DataFrame:
+    """A caller's ``metric(actuals, predictions)`` as column ``name``, per ``keys``."""
+
+    def run(actual: pd.Series, predicted: pd.Series) -> float:
+        return float(metric(actual.to_numpy(), predicted.to_numpy()))
+
+    run.__annotations__ = {"actual": pd.Series, "predicted": pd.Series, "return": float}
+    return points.groupBy(*keys).agg(F.pandas_udf(run, "double")("y_true", "y_pred").alias(name))
+
+
 def fold_metrics(points: DataFrame, keys: Sequence[str], smape_scale: float = 200.0) -> DataFrame:
     """sMAPE, MAE, RMSE and bias per (keys..., fold)."""
     return points.groupBy(*keys, "fold").agg(*forecast_metric_aggs("y_true", "y_pred", smape_scale))

@@ -201,6 +201,13 @@ def wide_features(df: DataFrame, stats: TabularStats, keys: Sequence[str]) -> Da
     return filled.select(*keys, *cols)
 
 
+def robust_scales(train: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Median and interquartile range of ``value`` per ``keys``; a range near 0 counts as 1."""
+    quartiles = train.groupBy(*keys).agg(F.percentile(value, [0.25, 0.5, 0.75]).alias("_q"))
+    spread = F.col("_q")[2] - F.col("_q")[0]
+    return quartiles.select(*keys, F.col("_q")[1].alias("median"), F.when(spread < 1e-9, 1.0).otherwise(spread).alias("range"))
+
+
 def class_weights(train: DataFrame, label: str) -> DataFrame:
     """weight = n / (classes * rows of the class), one row per class."""
     counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))

@@ -5,6 +5,9 @@ monitoring."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from mercata.functions.exprs import forecast_metric_aggs
 from mercata.operators.backtest import (
     RollingConfig,
     baseline_forecasts,
+    custom_forecasts,
+    custom_metric,
     fold_assignment,
     fold_metrics,
     horizon_bands,
@@ -20,6 +25,7 @@ from mercata.operators.backtest import (
     summarize_folds,
 )
 from mercata.operators.cleaning import METER_NUMERIC, parse_meter_readings
+from mercata.operators.encoding import robust_scales
 from mercata.operators.leaderboard import weighted_dense_rank
 from mercata.operators.monitoring import mean_shift, miss_streaks
 from mercata.operators.timeseries import (
@@ -34,6 +40,7 @@ from mercata.sources.tables import read_table
 
 SERIES = "meter_id"
 TS = "ts"
+CALENDAR = ["hour", "day_of_week", "day_of_month", "month", "is_weekend", "is_holiday"]
 
 
 def parsed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +78,7 @@ def hourly_calendar_features(spark: SparkSession, data_dir: str, country: str =
     """Calendar and holiday flags for every hourly point."""
     series = meter_hourly_series(spark, data_dir)
     out = calendar_features(series, TS, holidays(spark, data_dir), country)
-    return out.select(SERIES, TS, "hour", "day_of_week", "day_of_month", "month", "is_weekend", "is_holiday")
+    return out.select(SERIES, TS, *CALENDAR)
 
 
 def lagged_frame(series: DataFrame, hol: DataFrame | None, country: str = "FR") -> DataFrame:
@@ -136,6 +143,47 @@ def forecast_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.unionByName(summary)
 
 
+def mean_of_last_days(train: np.ndarray, horizon: int) -> np.ndarray:
+    """For each of the next hours, at most 24, the mean of the same hour on the last seven days."""
+    hours = len(train) + np.arange(horizon)[:, None] - 24 * np.arange(1, 8)
+    return np.where(hours >= 0, train[hours], 0).sum(axis=1) / (hours >= 0).sum(axis=1)
+
+
+def weighted_error(actual: np.ndarray, predicted: np.ndarray) -> float:
+    """Sum of absolute errors in per cent of the sum of absolute actuals."""
+    return 100 * np.abs(actual - predicted).sum() / (np.abs(actual).sum() or 1)
+
+
+def custom_forecaster_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    forecaster: Callable[[np.ndarray, int], Sequence[float]] = mean_of_last_days,
+    metric: Callable[[np.ndarray, np.ndarray], float] = weighted_error,
+    metric_name: str = "wape",
+) -> DataFrame:
+    """Backtest a forecaster and a metric of the caller's on every meter's folds; store the forecasts."""
+    points = _positioned_series(spark, data_dir)
+    forecasts = write_table(custom_forecasts(points, _folds(points), SERIES, TS, forecaster), "custom_backtest_points")
+    per_fold = fold_metrics(forecasts, [SERIES]).select(SERIES, "fold", "smape")
+    return per_fold.join(custom_metric(forecasts, [SERIES, "fold"], metric_name, metric), [SERIES, "fold"])
+
+
+def meter_robust_scaling(spark: SparkSession, data_dir: str, config: RollingConfig = RollingConfig()) -> DataFrame:
+    """Lag, window and calendar features scaled by the median and interquartile range of the meter's training hours.
+
+    One row per meter, hour and feature.  The scales are stored for later scoring.
+    """
+    points = _positioned_series(spark, data_dir).where(F.col("n_total") > config.min_points)
+    rows = lagged_frame(points, holidays(spark, data_dir))
+    names = [c for c in rows.columns if c.startswith(("lag_", "roll_"))] + CALENDAR
+    trains = F.col("position") < F.col("n_total") - config.holdout
+    wide = rows.select(SERIES, TS, trains.alias("trains"), *[F.col(c).cast("double").alias(c) for c in names])
+    values = write_table(wide.unpivot([SERIES, TS, "trains"], names, "feature", "value"), "meter_feature_values")
+    scales = write_table(robust_scales(values.where("trains"), [SERIES, "feature"], "value"), "meter_feature_scales")
+    scaled = (F.col("value") - F.col("median")) / F.col("range")
+    return values.join(scales, [SERIES, "feature"]).select(SERIES, TS, "feature", scaled.alias("value"))
+
+
 def horizon_band_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics per meter, model and horizon band, ranked by sMAPE."""
     points = backtest_points(spark, data_dir).withColumn("band", horizon_bands())
