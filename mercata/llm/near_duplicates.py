@@ -31,6 +31,8 @@ BANDS = MINIMA // BAND_ROWS
 SLACK = 4.5
 #: Documents and shingles in one block of a group.
 BLOCK_DOCS, BLOCK_SHINGLES = 512, 1 << 20
+#: Sets with at least one in this many of all rows are joined by broadcast, so there are no more of them than this.
+MOST_FREQUENT = 1000
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -208,8 +210,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     document, each with the set of its own text.
     """
     signed = write_table(signatures(docs, words), "signatures")
-    sets = signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"))
-    first = write_table(signed.join(sets, "digest").where("doc_id = id").dropDuplicates(["digest"]).drop("doc_id"), "distinct-sets")
+    sets = signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("n_rows"))
+    firsts = signed.join(sets.withColumn("doc_id", F.col("id")), ["digest", "doc_id"])
+    first = write_table(firsts.dropDuplicates(["digest"]).drop("doc_id", "n_rows"), "distinct-sets")
 
     bands = first.select("id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count("id").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"))
@@ -224,12 +227,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     full = _full_sets(docs, guessed.select("id"), words).join(found.select("id", "component", "packed"), "id")
     linked = components(_compare(_blocks(full, "component", blocks), threshold, exact=True))
 
-    to_set = sets.join(linked, "id", "left").select("digest", F.coalesce("component", "id").alias("group"))
-    out = signed.select("doc_id", "n_shingles", "digest").join(to_set, "digest", "left")
-    out = out.select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
+    groups = sets.join(linked, "id", "left").select("digest", "n_rows", F.coalesce("component", "id").alias("component_id"))
+    out = _name_groups(signed.select("doc_id", "n_shingles", "digest"), write_table(groups, "groups"))
     return out.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
+def _name_groups(signed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Give every document the ``component_id`` of its set; one without a set keeps its own id.
+
+    Sets that hold a share of all rows each are few, so they are broadcast
+    and their copies stay where they are; only the other rows are shuffled.
+    """
+    frequent = F.col("n_rows") * MOST_FREQUENT >= signed.count()
+    hot = F.broadcast(groups.where(frequent))
+    columns = ["doc_id", "n_shingles", "component_id"]
+    rest = signed.join(hot, "digest", "left_anti").where("digest is not null").join(groups.where(~frequent), "digest")
+    empty = signed.where("digest is null").withColumn("component_id", F.col("doc_id"))
+    return signed.join(hot, "digest").select(columns).union(rest.select(columns)).union(empty.select(columns))
+
+
 def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """The sorted shingle hashes (id, shingles) of the wanted documents."""
 

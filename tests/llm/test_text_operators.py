@@ -44,7 +44,9 @@ def jaccard_components(texts, n, threshold):
     return root, [len(s) for s in sets]
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("most_frequent", [1000, 30])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, most_frequent):
+    monkeypatch.setattr(near_duplicates, "MOST_FREQUENT", most_frequent)
     texts = list(ODD)
     for seed in range(12):
         base = prose(seed, 150 + seed)
