@@ -124,15 +124,17 @@ def likely(packed: np.ndarray, other: np.ndarray, threshold: float) -> np.ndarra
     return np.where(estimate >= least, estimate, 0)
 
 
-def _blocks(members: DataFrame, group: str, n_blocks: DataFrame) -> DataFrame:
-    """Gather the members of each group in lists: one list, or one for every two blocks of a large group."""
-    dealt = members.join(n_blocks, group).withColumn("own", F.pmod(F.xxhash64("id"), F.col("n_blocks")))
+def _blocks(members: DataFrame, group: str) -> DataFrame:
+    """Gather the members of each group in lists: one list, or one for every two of its ``n_blocks`` blocks.
+
+    A list's key is a single value, so that the lists of a large group go to many tasks.
+    """
+    dealt = members.withColumn("own", F.pmod(F.xxhash64("id"), F.col("n_blocks")))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
     dealt = dealt.where("own != other or n_blocks = 1")
-    columns = [c for c in members.columns if c != group]
-    return dealt.groupBy(group, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).agg(
-        F.collect_list(F.struct(*columns)).alias("members")
-    )
+    columns = [c for c in members.columns if c not in (group, "n_blocks")]
+    pair = F.struct(group, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    return dealt.groupBy(pair.alias("pair")).agg(F.collect_list(F.struct(*columns)).alias("members"))
 
 
 def _clusters(ids: np.ndarray, estimate: np.ndarray) -> list[tuple[int, int]]:
@@ -217,15 +219,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     bands = first.select("id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count("id").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"))
     shared = shared.where("low != high").select("band", F.ceil(F.col("n") / BLOCK_DOCS).alias("n_blocks"))
-    members = bands.join(shared.select("band"), "band", "left_semi").join(first.select("id", "packed"), "id")
-    guessed = components(_compare(_blocks(members, "band", shared), threshold, exact=False))
+    members = bands.join(shared, "band").join(first.select("id", "packed"), "id")
+    guessed = components(_compare(_blocks(members, "band"), threshold, exact=False))
 
     found = guessed.join(first.select("id", "packed", "n_shingles"), "id")
     blocks = found.groupBy("component").agg(
         F.greatest(F.ceil(F.count("id") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("n_blocks")
     )
-    full = _full_sets(docs, guessed.select("id"), words).join(found.select("id", "component", "packed"), "id")
-    linked = components(_compare(_blocks(full, "component", blocks), threshold, exact=True))
+    placed = found.join(blocks, "component").select("id", "component", "packed", "n_blocks")
+    full = _full_sets(docs, guessed.select("id"), words).join(placed, "id")
+    linked = components(_compare(_blocks(full, "component"), threshold, exact=True))
 
     groups = sets.join(linked, "id", "left").select("digest", "n_rows", F.coalesce("component", "id").alias("component_id"))
     out = _name_groups(signed.select("doc_id", "n_shingles", "digest"), write_table(groups, "groups"))
