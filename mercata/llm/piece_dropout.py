@@ -29,7 +29,7 @@ SPACE = "▁"
 _WORDS = re.compile(r" *[^ ]+| +")
 _NEVER = np.iinfo(np.int32).max
 #: Text encoded at a time: words that recur within it are encoded once.
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 6 << 20
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
