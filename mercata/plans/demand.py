@@ -104,25 +104,25 @@ def next_step(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _positioned_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def positioned_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(positioned(hourly_series(spark, data_dir), SERIES, TS), "meter_positioned")
 
 
-def _folds(points: DataFrame, config: RollingConfig = RollingConfig()) -> DataFrame:
+def meter_folds(points: DataFrame, config: RollingConfig = RollingConfig()) -> DataFrame:
     lengths = points.groupBy(SERIES).agg(F.max("n_total").alias("n_total"))
     return rolling_folds(lengths, SERIES, config)
 
 
 def demand_fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hourly point's train or test role in every rolling-origin fold."""
-    points = _positioned_series(spark, data_dir)
-    return fold_assignment(points, _folds(points), SERIES, TS)
+    points = positioned_series(spark, data_dir)
+    return fold_assignment(points, meter_folds(points), SERIES, TS)
 
 
 def backtest_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive and seasonal-naive forecasts of every fold's test hours (stored)."""
-    points = _positioned_series(spark, data_dir)
-    return write_table(baseline_forecasts(points, _folds(points), SERIES, TS, "y"), "demand_backtest_points")
+    points = positioned_series(spark, data_dir)
+    return write_table(baseline_forecasts(points, meter_folds(points), SERIES, TS, "y"), "demand_backtest_points")
 
 
 def demand_baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,8 +162,8 @@ def custom_forecaster_backtest(
     metric_name: str = "wape",
 ) -> DataFrame:
     """Backtest a forecaster and a metric of the caller's on every meter's folds; store the forecasts."""
-    points = _positioned_series(spark, data_dir)
-    forecasts = write_table(custom_forecasts(points, _folds(points), SERIES, TS, forecaster), "custom_backtest_points")
+    points = positioned_series(spark, data_dir)
+    forecasts = write_table(custom_forecasts(points, meter_folds(points), SERIES, TS, forecaster), "custom_backtest_points")
     per_fold = fold_metrics(forecasts, [SERIES]).select(SERIES, "fold", "smape")
     return per_fold.join(custom_metric(forecasts, [SERIES, "fold"], metric_name, metric), [SERIES, "fold"])
 
@@ -173,7 +173,7 @@ def meter_robust_scaling(spark: SparkSession, data_dir: str, config: RollingConf
 
     One row per meter, hour and feature.  The scales are stored for later scoring.
     """
-    points = _positioned_series(spark, data_dir).where(F.col("n_total") > config.min_points)
+    points = positioned_series(spark, data_dir).where(F.col("n_total") > config.min_points)
     rows = lagged_frame(points, holidays(spark, data_dir))
     names = [c for c in rows.columns if c.startswith(("lag_", "roll_"))] + CALENDAR
     trains = F.col("position") < F.col("n_total") - config.holdout

@@ -1,17 +1,19 @@
-"""Forecasting jobs: a recursive lag-feature model per meter, seasonal AR and
-trend-plus-seasonality forecasts per meter and for total store sales,
-per-meter model selection by expanding-origin MAE, and a store sales model
-on lag and calendar features."""
+"""Forecasting jobs: a recursive lag model per meter, seasonal ARIMA and
+trend-plus-seasonality forecasts of meters and stores, tuning and selection of
+each meter's forecaster, totals split over stores, and a store sales model on
+lag and calendar features."""
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercata.operators import forecasters as fc
+from mercata.operators.backtest import fold_metrics, fold_training_state
 from mercata.operators.encoding import fit_tabular
 from mercata.operators.models import make_regressor
 from mercata.operators.sampling import time_split
@@ -20,78 +22,196 @@ from mercata.plans import demand, retail
 from mercata.session import new_table_path
 from mercata.sources.sinks import write_table
 
-FORECAST_SCHEMA = "series_id string, model_name string, ts timestamp_ntz, horizon_step int, y_pred double"
+METER = demand.SERIES
 
 
-def _holiday_set(spark: SparkSession, data_dir: str, country: str = "FR") -> frozenset:
-    hol = demand.holidays(spark, data_dir)
-    if hol is None:
-        return frozenset()
-    # A national calendar: a few rows per year.
-    rows = hol.where(F.upper(F.trim("country")) == country).select("holiday_date").distinct().collect()
-    return frozenset(r[0] for r in rows)
+def demand_recursive_forecast(spark: SparkSession, data_dir: str, horizon: int = 24) -> DataFrame:
+    """Forecast every meter's next 24 hours with a regression on lags, trailing windows and the calendar.
 
+    Forecasts serve as history for later steps.  The model weights and the
+    forecasts are stored.  The job fails if a meter lacks a step.
+    """
+    points, days = demand.positioned_series(spark, data_dir), demand.holidays(spark, data_dir)
+    ends = points.groupBy(METER).agg(F.max("n_total").alias("origin")).withColumn("fold", F.lit(0))
+    models = write_table(fc.fit_lag_models(points, ends, METER, "ts", days), "demand_lag_models")
+    values = fc.recursive_forecasts(points, ends, models, METER, "ts", days, horizon)
+    steps = fc.future_steps(points, ends, METER, "ts", horizon)
+    out = steps.join(values, [METER, "fold", "horizon_step"], "left").select(METER, "ts", "horizon_step", "y_pred")
+    out = write_table(out, "demand_forecast")
+    if missing := out.where("y_pred is null").count():
+        raise RuntimeError(f"{missing} of the next {horizon} hours have no forecast")
+    return out
 
-def _meter_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    series = demand.meter_hourly_series(spark, data_dir)
-    return series.select(F.col("meter_id").cast("string").alias("series_id"), "ts", "y")
 
+def demand_recursive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest the recursive forecaster on the folds of the hourly baselines; store points and fold metrics.
 
-def _store_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total daily sales over stores on a gap-free date grid (missing days 0)."""
-    sales = retail.store_sales_clean(spark, data_dir)
-    totals = sales.groupBy("Date").agg(F.sum(F.coalesce("Sales", F.lit(0.0))).alias("y"))
-    span = totals.agg(F.min("Date").alias("lo"), F.max("Date").alias("hi"))
-    grid = span.select(F.explode(F.sequence("lo", "hi")).alias("Date"))
-    return grid.join(totals, "Date", "left").select(
-        F.lit("all_stores").alias("series_id"),
+    Each fold's model learns from the hours before the fold's test hours only.
+    """
+    points, days = demand.positioned_series(spark, data_dir), demand.holidays(spark, data_dir)
+    folds = write_table(demand.meter_folds(points), "demand_folds")
+    models = write_table(fc.fit_lag_models(points, folds, METER, "ts", days), "demand_fold_models")
+    values = fc.recursive_forecasts(points, folds, models, METER, "ts", days, horizon=24)
+    out = write_table(_with_actuals(values, points, folds), "demand_recursive_points")
+    write_table(fold_metrics(out, [METER]), "demand_recursive_metrics")
+    return out.select(METER, "fold", "ts", "horizon_step", "y_true", "y_pred")
+
+
+def _with_actuals(values: DataFrame, points: DataFrame, folds: DataFrame) -> DataFrame:
+    placed = values.join(folds.select(METER, "fold", "origin"), [METER, "fold"])
+    placed = placed.withColumn("position", F.col("origin") + F.col("horizon_step") - 1)
+    return placed.join(points.select(METER, "position", "ts", F.col("y").alias("y_true")), [METER, "position"])
+
+
+def _meter_ends(points: DataFrame, backtests: int = 0, horizon: int = 24) -> DataFrame:
+    """Folds at the last ``backtests`` multiples of the horizon before a series' end, then at its end."""
+    origins = F.array(*[F.col("n") - horizon * k for k in range(backtests, -1, -1)])
+    ends = points.groupBy(METER).agg(F.max("n_total").alias("n"))
+    return ends.select(METER, F.posexplode(F.filter(origins, lambda o: o > 0)).alias("fold", "origin"), "n")
+
+
+def _daily_totals(sales: DataFrame) -> DataFrame:
+    """Total sales of every day from the first to the last, as one series; days without rows count 0."""
+    span = sales.agg(F.min("Date").alias("_first"), F.max("Date").alias("_last"))
+    days = span.select("_first", F.explode(F.sequence("_first", "_last")).alias("Date"))
+    totals = days.join(sales.groupBy("Date").agg(F.sum("Sales").alias("y")), "Date", "left")
+    return totals.select(
+        F.lit("all stores").alias("series_id"),
+        F.date_diff("Date", "_first").alias("position"),
         F.col("Date").cast("timestamp_ntz").alias("ts"),
         F.coalesce("y", F.lit(0.0)).alias("y"),
     )
 
 
-def _forecast(series: DataFrame, model: str, horizon: int, season: int, freq: str, periods, holidays=frozenset()) -> DataFrame:
-    fn = partial(fc.forecast_group, model=model, horizon=horizon, season=season, freq=freq, periods=periods, holidays=holidays)
-    return series.groupBy("series_id").applyInPandas(fn, FORECAST_SCHEMA)
+def _daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per store and day; copies of a store-day count once."""
+    return write_table(retail.enriched_sales(spark, data_dir).groupBy("Store", "Date").agg(F.max("Sales").alias("Sales")), "daily_sales")
 
 
-def demand_recursive_forecast(spark: SparkSession, data_dir: str, horizon: int = 24) -> DataFrame:
-    """Per meter: ridge regression on lag, window and calendar features, rolled
-    forward 24 hours on its own predictions; exactly ``horizon`` rows per
-    meter or the job fails.  The forecast table is stored."""
-    series = _meter_series(spark, data_dir)
-    preds = write_table(_forecast(series, "lag_ridge", horizon, 24, "h", (), _holiday_set(spark, data_dir)), "demand_forecast")
-    bad = preds.groupBy("series_id").count().where(F.col("count") != horizon).count()
-    if bad:
-        raise RuntimeError(f"{bad} meters did not get exactly {horizon} forecast rows")
-    return preds.select(F.col("series_id").cast("long").alias("meter_id"), "ts", "horizon_step", "y_pred")
+METER_WAVES = ((24.0, 4), (168.0, 3))
+STORE_WAVES = ((7.0, 3), (365.25, 2))
+STORE_HORIZON = 48
+
+
+def _named(values: DataFrame, points: DataFrame, folds: DataFrame, series: str, model: str, horizon: int, unit: str) -> DataFrame:
+    """Forecasts with their times; what can't be negative is at least 0."""
+    timed = fc.future_steps(points, folds, series, "ts", horizon, unit).join(values, [series, "fold", "horizon_step"])
+    name, floored = F.col(series).cast("string").alias("series_id"), F.greatest("y_pred", F.lit(0.0)).alias("y_pred")
+    return timed.select(name, F.lit(model).alias("model_name"), "ts", "horizon_step", floored)
 
 
 def seasonal_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seasonal AR forecasts: 24 hours per meter (season 24) and 48 days of
-    total store sales (season 7); seasonal naive below 168 points."""
-    meters = _forecast(_meter_series(spark, data_dir), "seasonal_ar", 24, 24, "h", ())
-    stores = _forecast(_store_total(spark, data_dir), "seasonal_ar", 48, 7, "D", ())
-    return meters.unionByName(stores)
+    """Seasonal ARIMA forecasts: 24 hours of each meter and 48 days of total store sales."""
+    points = demand.positioned_series(spark, data_dir)
+    ends = _meter_ends(points)
+    meters = fc.seasonal_arima_forecasts(points, ends, METER, season=24, horizon=24)
+    totals = write_table(_daily_totals(_daily_sales(spark, data_dir)), "daily_totals")
+    end = totals.groupBy("series_id").agg((F.max("position") + 1).alias("origin")).withColumn("fold", F.lit(0))
+    stores = fc.seasonal_arima_forecasts(totals, end, "series_id", season=7, horizon=STORE_HORIZON)
+    return _named(meters, points, ends, METER, "seasonal_arima", 24, "HOUR").unionByName(
+        _named(stores, totals, end, "series_id", "seasonal_arima", STORE_HORIZON, "DAY")
+    )
 
 
 def trend_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trend plus daily and weekly seasonality per meter; trend plus weekly
-    and yearly seasonality for total store sales."""
-    meters = _forecast(_meter_series(spark, data_dir), "trend_seasonal", 24, 24, "h", ((24.0, 4), (168.0, 3)))
-    stores = _forecast(_store_total(spark, data_dir), "trend_seasonal", 48, 7, "D", ((7.0, 3), (365.25, 6)))
-    return meters.unionByName(stores)
-
-
-def select_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per meter, the candidate with the lowest MAE over three expanding
-    24-hour origins at the end of the series."""
-    series = _meter_series(spark, data_dir)
-    models = ("naive", "seasonal_naive", "seasonal_ar", "trend_seasonal")
-    fn = partial(fc.select_group, models=models, horizon=24, season=24, freq="h", periods=((24.0, 4), (168.0, 3)), holidays=frozenset())
-    return series.groupBy("series_id").applyInPandas(
-        fn, "series_id string, model_name string, cv_mae double, folds long, rank long, selected boolean"
+    """Trend plus daily and weekly waves for each meter, and weekly and yearly waves for each store."""
+    points = demand.positioned_series(spark, data_dir)
+    ends = _meter_ends(points)
+    meters = fc.trend_seasonal_forecasts(points, ends, METER, METER_WAVES, horizon=24)
+    sales = _daily_sales(spark, data_dir)
+    starts = sales.groupBy("Store").agg(F.min("Date").alias("_first"), (F.date_diff(F.max("Date"), F.min("Date")) + 1).alias("origin"))
+    days = sales.join(starts, "Store").select(
+        "Store", F.date_diff("Date", "_first").alias("position"), F.col("Date").cast("timestamp_ntz").alias("ts"), F.col("Sales").alias("y")
     )
+    ends_of_stores = starts.select("Store", "origin", F.lit(0).alias("fold"))
+    stores = fc.trend_seasonal_forecasts(days, ends_of_stores, "Store", STORE_WAVES, horizon=STORE_HORIZON)
+    named = _named(stores, days, ends_of_stores, "Store", "trend_seasonal", STORE_HORIZON, "DAY")
+    return _named(meters, points, ends, METER, "trend_seasonal", 24, "HOUR").unionByName(
+        named.withColumn("series_id", F.concat(F.lit("store "), "series_id"))
+    )
+
+
+def select_forecaster(spark: SparkSession, data_dir: str, penalties: Sequence[float] = (1.0, 10.0, 100.0, 1000.0)) -> DataFrame:
+    """Choose and tune each meter's forecaster on three expanding folds, refit it and forecast the next 24 hours.
+
+    Every candidate and penalty is judged by its mean absolute error; ties, and
+    meters too short to judge, go to the smaller name, then to the larger
+    penalty.  The board of all candidates is stored.
+    """
+    points, days = demand.positioned_series(spark, data_dir), demand.holidays(spark, data_dir)
+    folds = write_table(_meter_ends(points, backtests=3), "selection_folds")
+    lag_models = write_table(fc.fit_lag_models(points, folds, METER, "ts", days, penalties), "selection_lag_models")
+    candidates = {
+        "naive": fc.seasonal_naive(points, folds, METER, season=1, horizon=24),
+        "seasonal_naive": fc.seasonal_naive(points, folds, METER, season=24, horizon=24),
+        "seasonal_arima": fc.seasonal_arima_forecasts(points, folds, METER, season=24, horizon=24),
+        "trend_seasonal": fc.trend_seasonal_forecasts(points, folds, METER, METER_WAVES, 24, penalties),
+        "recursive_lags": fc.recursive_forecasts(points, folds, lag_models, METER, "ts", days, horizon=24),
+    }
+    named = [df.withColumn("model_name", F.lit(name)) for name, df in candidates.items()]
+    values = write_table(reduce(DataFrame.unionByName, named), "candidate_forecasts")
+    keys = [METER, "model_name", "penalty"]
+    actuals = points.select(METER, "position", F.col("y").alias("y_true"))
+    placed = values.join(folds.select(METER, "fold", "origin"), [METER, "fold"])
+    judged = placed.withColumn("position", F.col("origin") + F.col("horizon_step") - 1).join(actuals, [METER, "position"], "left")
+    board = judged.groupBy(*keys).agg(F.avg(F.abs(F.col("y_true") - F.col("y_pred"))).alias("cv_mae"))
+    rank = F.row_number().over(Window.partitionBy(METER).orderBy(F.asc_nulls_last("cv_mae"), "model_name", F.desc("penalty")))
+    board = write_table(board.withColumn("rank", rank), "forecaster_board")
+    best = board.where("rank = 1").drop("rank").withColumnsRenamed({"model_name": "_model", "penalty": "_penalty"})
+    latest = values.join(folds.where("origin = n").select(METER, "fold"), [METER, "fold"])
+    chosen = latest.join(best, METER).where("model_name = _model and penalty <=> _penalty")
+    timed = chosen.join(fc.future_steps(points, folds, METER, "ts", 24), [METER, "fold", "horizon_step"])
+    return timed.select(METER, "model_name", "penalty", "cv_mae", "ts", "horizon_step", "y_pred")
+
+
+def _top_down(sales: DataFrame, folds: DataFrame) -> DataFrame:
+    """Forecast the total of each fold's validation days with two seasonal models and split it over stores.
+
+    A store's share is its mean training sales among those of all stores; a
+    store without any takes the share of an average one.  ``folds`` has one row
+    per fold.
+    """
+    spark = sales.sparkSession
+    bounds = sorted((r.fold, r.train_end, r.valid_end) for r in folds.collect())
+    horizon = max(((end - start).days for _, start, end in bounds), default=1)
+    folds = spark.createDataFrame(bounds, "fold int, train_end date, valid_end date")
+    totals = write_table(_daily_totals(sales), "daily_totals")
+    first = totals.agg(F.min("ts").cast("date").alias("_first"))
+    origins = folds.join(F.broadcast(first)).select(
+        F.lit("all stores").alias("series_id"), "fold", (F.date_diff("train_end", "_first") + 1).alias("origin")
+    )
+    models = {
+        "seasonal_arima": fc.seasonal_arima_forecasts(totals, origins, "series_id", 7, horizon),
+        "trend_seasonal": fc.trend_seasonal_forecasts(totals, origins, "series_id", STORE_WAVES, horizon),
+    }
+    named = [df.select(F.lit(name).alias("model_name"), "fold", "horizon_step", "y_pred") for name, df in models.items()]
+    total = write_table(reduce(DataFrame.unionByName, named), "total_forecasts").join(folds, "fold")
+    total = total.select("model_name", "fold", F.date_add("train_end", F.col("horizon_step")).alias("Date"), F.greatest("y_pred", F.lit(0.0)).alias("total"))
+    state = fold_training_state(sales, ["Store"], "Date", "Sales", [b[1] for b in bounds])
+    means = state.select("Store", "fold", (F.col("train_sum") / F.col("train_count")).alias("_mean"))
+    sums = means.groupBy("fold").agg(F.sum("_mean").alias("_sum"), F.count("_mean").alias("_stores"))
+    valid = sales.join(total, "Date").join(folds, "fold").where("Date > train_end and Date <= valid_end")
+    share = F.coalesce(F.col("_mean") / F.nullif("_sum", F.lit(0.0)), 1 / F.col("_stores"))
+    rows = valid.join(means, ["Store", "fold"], "left").join(F.broadcast(sums), "fold").withColumn("share", share)
+    return rows.withColumn("y_pred", F.col("total") * F.col("share"))
+
+
+def store_top_down_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest top-down forecasts on the rolling date folds and store their fold metrics."""
+    sales = _daily_sales(spark, data_dir)
+    rows = _top_down(sales, retail.rolling_date_folds(sales)).where("Sales is not null")
+    out = write_table(rows.select("model_name", "fold", "Store", "Date", "share", F.col("Sales").alias("y_true"), "y_pred"), "top_down_points")
+    write_table(fold_metrics(out, ["model_name"], smape_scale=2.0), "top_down_metrics")
+    return out
+
+
+def top_down_allocation(spark: SparkSession, data_dir: str, holdout_days: int = 42) -> DataFrame:
+    """Forecast total sales of the last 42 days from all earlier ones and split them over stores."""
+    sales = _daily_sales(spark, data_dir)
+    last = F.max("Date")
+    fold = sales.agg(F.lit(0).alias("fold"), F.date_sub(last, holdout_days).alias("train_end"), last.alias("valid_end"))
+    rows = _top_down(sales, fold).where("model_name = 'trend_seasonal'")
+    return rows.select("Store", "Date", F.col("total").alias("total_forecast"), "share", F.col("y_pred").alias("prediction"))
 
 
 STORE_NUMERIC = [

@@ -1,12 +1,10 @@
 """Retail store jobs: cleaning and enrichment of daily store sales, keyed
 upserts of deliveries, calendar and lag features, time and rolling-origin
 splits, baseline backtests and leaderboards, a sales model, operations
-signals, top-down allocation, entity sampling and drift monitoring."""
+signals, entity sampling and drift monitoring."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,14 +85,14 @@ def store_time_split(spark: SparkSession, data_dir: str, holdout_days: int = 42)
     return time_split(store_sales_clean(spark, data_dir), "Date", holdout_days).select("Store", "Date", "split")
 
 
-def _folds(sales: DataFrame) -> DataFrame:
+def rolling_date_folds(sales: DataFrame) -> DataFrame:
     return date_folds(sales, "Date", 180, 14, 14)
 
 
 def store_date_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling-origin folds over distinct sales dates with their row counts."""
     sales = store_sales_clean(spark, data_dir)
-    folds = _folds(sales)
+    folds = rolling_date_folds(sales)
     bounds = folds.collect()
     if not bounds:
         return folds.withColumn("train_rows", F.lit(0).cast("long")).withColumn("valid_rows", F.lit(0).cast("long"))
@@ -113,7 +111,7 @@ def store_date_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_predictions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     sales = store_sales_clean(spark, data_dir)
-    folds = _folds(sales)
+    folds = rolling_date_folds(sales)
     return panel_baselines(sales, folds), folds
 
 
@@ -205,34 +203,3 @@ def feature_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         psi, ks = psi_ks(train, hold, feature)
         rows.append((feature, psi, ks, bool(psi is not None and psi > 0.2)))
     return spark.createDataFrame(rows, "feature string, psi double, ks double, alert boolean")
-
-
-def top_down_allocation(spark: SparkSession, data_dir: str, holdout_days: int = 42) -> DataFrame:
-    """Forecast total daily sales for the holdout days with a weekday
-    seasonal average of all training days, and split it over
-    stores by their historical mean share (unseen stores get an equal share).
-    Daily totals treat missing store-days as 0."""
-    sales = store_sales_clean(spark, data_dir)
-    latest = sales.agg(F.max("Date")).first()[0]
-    cutoff = latest - dt.timedelta(days=holdout_days)
-    train = sales.where(F.col("Date") <= F.lit(cutoff))
-    hold = sales.where(F.col("Date") > F.lit(cutoff))
-    totals = train.groupBy("Date").agg(F.sum(F.coalesce("Sales", F.lit(0.0))).alias("total"))
-    season = totals.groupBy(F.weekday("Date").alias("_wd")).agg(F.avg("total").alias("_season"))
-    global_total = totals.agg(F.avg("total")).first()[0] or 0.0
-    shares = train.groupBy("Store").agg(F.avg("Sales").alias("_m"))
-    share_sum = shares.agg(F.sum("_m")).first()[0] or 0.0
-    n_stores = hold.select("Store").distinct().count() or 1
-    days = hold.select("Store", "Date").distinct().withColumn("_wd", F.weekday("Date"))
-    share = F.coalesce(F.col("_m") / F.lit(share_sum) if share_sum else F.lit(None), F.lit(1.0 / n_stores))
-    return (
-        days.join(season, "_wd", "left")
-        .join(shares, "Store", "left")
-        .select(
-            "Store",
-            "Date",
-            F.coalesce("_season", F.lit(global_total)).alias("total_forecast"),
-            share.alias("share"),
-            (F.coalesce("_season", F.lit(global_total)) * share).alias("prediction"),
-        )
-    )
