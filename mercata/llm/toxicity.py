@@ -49,7 +49,10 @@ def _distinct(parts: list[tuple[np.ndarray, np.ndarray]], bits: int, table: np.n
 TOXIC_FROM = 0.3
 
 
-def _weights(z: np.ndarray, n: np.ndarray, alpha: float, beta: float, l1: float, l2: float) -> np.ndarray:
+def _weights(slots: np.ndarray, z: np.ndarray, n: np.ndarray, bias: int, rates: tuple[float, float, float, float]) -> np.ndarray:
+    """Weights of slots from their state; ``bias`` is the slot that the L1 term spares."""
+    alpha, beta, l1, l2 = rates
+    l1 = np.where(slots == bias, 0.0, l1)
     return np.where(np.abs(z) <= l1, 0.0, (np.sign(z) * l1 - z) / ((beta + np.sqrt(n)) / alpha + l2))
 
 
@@ -64,7 +67,7 @@ class ToxicityModel:
         alpha: float = 1.0, beta: float = 1.0, l1: float = 6.0, l2: float = 1.0, toxic_weight: float = 3.0,
     ):
         self.bits, self.shards, self.passes = bits, shards, passes
-        self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
+        self.rates = alpha, beta, l1, l2
         self.toxic_weight = toxic_weight
         self.index = np.zeros(0, np.int64)
         self.weight = np.zeros(0)
@@ -99,22 +102,19 @@ class ToxicityModel:
         slots = np.array(sorted(state), np.int64)
         if len(slots):
             z, n = np.array([state[s] for s in slots]).T
-            w = self._weigh(slots, z, n)
+            w = _weights(slots, z, n, 1 << bits, self.rates)
             kept = (w != 0) & (slots < 1 << bits)
             self.index, self.weight = slots[kept], w[kept]
             self.bias = float(w[slots == 1 << bits].sum())
         return self
 
-    def _weigh(self, slots: np.ndarray, z: np.ndarray, n: np.ndarray) -> np.ndarray:
-        l1 = np.where(slots == 1 << self.bits, 0.0, self.l1)
-        return _weights(z, n, self.alpha, self.beta, l1, self.l2)
-
     def _pass(self, dealt: DataFrame, state: dict[int, tuple[float, float]]) -> DataFrame:
         """One pass of every shard from the shared state; the mean of what they end with.
 
         Slots whose evidence stays far below the L1 bound are dropped from the state.
         """
-        size, model = 1 << self.bits, self
+        size, rates, toxic_weight = 1 << self.bits, self.rates, self.toxic_weight
+        alpha, _, l1, _ = rates
 
         def train(rows: pd.DataFrame) -> pd.DataFrame:
             z, n = np.zeros(size + 1), np.zeros(size + 1)
@@ -123,13 +123,13 @@ class ToxicityModel:
                 z[at], n[at] = np.array(list(state.values())).T
             for grams, label in rows.sort_values("id")[["grams", "label"]].itertuples(index=False):
                 at = np.append(np.frombuffer(grams, np.int32), size)
-                w = model._weigh(at, z[at], n[at])
+                w = _weights(at, z[at], n[at], size, rates)
                 slope = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
-                slope *= model.toxic_weight if label else 1.0
-                rate = (np.sqrt(n[at] + slope * slope) - np.sqrt(n[at])) / model.alpha
+                slope *= toxic_weight if label else 1.0
+                rate = (np.sqrt(n[at] + slope * slope) - np.sqrt(n[at])) / alpha
                 z[at] += slope - rate * w
                 n[at] += slope * slope
-            at = np.flatnonzero(np.abs(z) > model.l1 / 2)
+            at = np.flatnonzero(np.abs(z) > l1 / 2)
             at = at if size in at else np.append(at, size)
             return pd.DataFrame({"slot": at, "z": z[at], "n": n[at]})
 
