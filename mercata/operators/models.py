@@ -2,8 +2,7 @@
 linear discriminant scores.
 
 Each family is a named preset; fits are distributed MLlib jobs over a feature
-vector column.  Heavier presets mirror the settings of the original tuned
-models; the ``light`` presets keep test and benchmark runs short.
+vector column.
 """
 
 from __future__ import annotations
@@ -47,13 +46,6 @@ CLASSIFIER_FAMILIES = {
     "gaussian_nb": lambda seed, w: NaiveBayes(modelType="gaussian", weightCol=w),
 }
 
-LIGHT_CLASSIFIERS = {
-    "random_forest": lambda seed, w: RandomForestClassifier(
-        numTrees=30, maxDepth=6, minInstancesPerNode=20, seed=seed, weightCol=w
-    ),
-    "gradient_boosting": lambda seed, w: GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.1, seed=seed, weightCol=w),
-}
-
 REGRESSOR_FAMILIES = {
     "linear_regression": lambda seed, w: LinearRegression(regParam=0.0, weightCol=w),
     "ridge": lambda seed, w: LinearRegression(regParam=0.01, elasticNetParam=0.0, weightCol=w),
@@ -67,9 +59,8 @@ REGRESSOR_FAMILIES = {
 }
 
 
-def make_classifier(family: str, seed: int = 42, weight_col: str | None = None, light: bool = False, **params) -> Estimator:
-    table = {**CLASSIFIER_FAMILIES, **(LIGHT_CLASSIFIERS if light else {})}
-    est = table[family](seed, weight_col)
+def make_classifier(family: str, seed: int = 42, weight_col: str | None = None, **params) -> Estimator:
+    est = CLASSIFIER_FAMILIES[family](seed, weight_col)
     if weight_col is None and est.hasParam("weightCol"):
         est.clear(est.getParam("weightCol"))
     return est.setParams(**params) if params else est

@@ -5,6 +5,7 @@ lag and calendar features."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 
 from mercata.operators import forecasters as fc
 from mercata.operators.backtest import fold_metrics, fold_training_state
+from mercata.operators.cleaning import clean_sales
 from mercata.operators.encoding import fit_tabular
 from mercata.operators.models import make_regressor
+from mercata.operators.regression import fit_ridge, linear
 from mercata.operators.sampling import time_split
 from mercata.operators.timeseries import daily_calendar
 from mercata.plans import demand, retail
@@ -214,6 +217,54 @@ def top_down_allocation(spark: SparkSession, data_dir: str, holdout_days: int =
     return rows.select("Store", "Date", F.col("total").alias("total_forecast"), "share", F.col("y_pred").alias("prediction"))
 
 
+def _known_ahead(days: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Features of a store day that are known before it: weekday, season, promotions and holidays."""
+    year = 2 * math.pi * F.dayofyear("Date") / 365.25
+    terms = {f"_weekday{k}": (F.weekday("Date") == k).cast("int") for k in range(6)} | {
+        "_promo": F.col("Promo"),
+        "_school": F.col("SchoolHoliday"),
+        "_holiday": (F.trim("StateHoliday") != "0").cast("int"),
+        "_promo_monday": F.col("Promo") * F.col("_weekday0"),
+        "_sin": F.sin(year),
+        "_cos": F.cos(year),
+        "_december": (F.month("Date") == 12).cast("int"),
+        "_month_end": (F.dayofmonth(F.date_add("Date", 2)) <= 4).cast("int"),
+    }
+    for name, value in terms.items():
+        days = days.withColumn(name, value)
+    return days, list(terms)
+
+
+def _forecast_days(history: DataFrame, days: DataFrame, name: str) -> DataFrame:
+    """Forecast sales of ``days`` with a model per store of log sales on open days.
+
+    Stores without history get the model of all stores.  The weights are stored.
+    """
+    rows, features = _known_ahead(history.where("Open != 0 and Sales > 0").withColumn("_log", F.log("Sales")))
+    own = write_table(fit_ridge(rows, ["Store"], features, "_log", (10.0,)).select("Store", "weights"), f"{name}_models")
+    everywhere = fit_ridge(rows.withColumn("_all", F.lit(1)), ["_all"], features, "_log", (10.0,))
+    pooled = write_table(everywhere.select("_all", F.col("weights").alias("_pooled")), f"{name}_pooled_model")
+    ahead, _ = _known_ahead(days)
+    joined = ahead.join(own, "Store", "left").withColumn("_all", F.lit(1)).join(F.broadcast(pooled), "_all", "left")
+    joined = joined.withColumn("weights", F.coalesce("weights", "_pooled"))
+    value = F.coalesce(F.exp(linear("weights", [F.col(c) for c in features])), F.lit(0.0))
+    return joined.withColumn("prediction", F.when(F.col("Open") == 0, 0.0).otherwise(value))
+
+
+def store_future_forecast(spark: SparkSession, data_dir: str, holdout_days: int = 42) -> DataFrame:
+    """Forecast sales of all planned store days, and of the last 42 known days from earlier ones to show the quality."""
+    bundle = retail.load_bundle(spark, data_dir)
+    sales = write_table(time_split(retail.store_sales_clean(spark, data_dir), "Date", holdout_days), "store_days")
+    flags = ["Open", "Promo", "StateHoliday", "SchoolHoliday"]
+    known = sales.where("split = 'holdout'").groupBy("Store", "Date").agg(*[F.max(c).alias(c) for c in ("Sales", *flags)])
+    ahead = clean_sales(bundle["store_future"])
+    held = _forecast_days(sales.where("split = 'train'"), known, "holdout_sales").withColumn("Id", F.lit(None).cast("long"))
+    future = _forecast_days(sales, ahead, "future_sales").withColumn("Sales", F.lit(None).cast("double"))
+    parts = {"holdout": held, "future": future}
+    named = [df.select(F.lit(n).alias("period"), "Id", "Store", "Date", "Sales", "prediction") for n, df in parts.items()]
+    return write_table(reduce(DataFrame.unionByName, named), "store_forecast")
+
+
 STORE_NUMERIC = [
     "lag_1", "lag_7", "lag_14", "lag_28", "roll_mean_7", "roll_std_7", "roll_mean_14", "roll_std_14", "roll_mean_28",
     "roll_std_28", "year", "month", "weekofyear", "day", "dayofweek", "is_weekend", "is_month_start", "is_month_end",

@@ -1,5 +1,5 @@
 """Retention jobs over raw invoice lines: ingest, profile, snapshot features,
-lifetime value, segments, churn scores and retention actions.
+lifetime value and segments.
 
 Every job takes ``(spark, data_dir)``, reads the raw tables below
 ``data_dir`` and returns a DataFrame.  Jobs whose result is a stored table
@@ -10,10 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mercata.operators.cleaning import TRANSACTION_COLUMNS, clean_transactions
 from mercata.operators.customers import (
@@ -23,16 +20,11 @@ from mercata.operators.customers import (
     leakage_audit,
     lifetime_value,
 )
-from mercata.operators.decisions import utility_threshold
-from mercata.operators.encoding import fit_tabular, with_class_weights
 from mercata.operators.leaderboard import normalized_weighted_rank
-from mercata.operators.metrics import binary_metrics
-from mercata.operators.models import l2_per_total_weight, make_classifier, platt_calibration, positive_score
 from mercata.operators.profiling import data_dictionary
 from mercata.operators.sampling import three_way_split
-from mercata.operators.segments import SEGMENT_FEATURES, gmm_labels, kmeans_labels, segmentation_quality, standardized
-from mercata.session import new_table_path
-from mercata.sources.sinks import KeyedTable, write_json_record, write_table
+from mercata.operators.segments import gmm_labels, kmeans_labels, segmentation_quality, standardized
+from mercata.sources.sinks import KeyedTable, write_table
 from mercata.sources.tables import read_table
 
 
@@ -149,59 +141,7 @@ def customer_three_way_split(spark: SparkSession, data_dir: str, seed: int = 42)
     return three_way_split(features, "churn", 0.2, 0.25, seed, [SEGMENT_KEY]).select(SEGMENT_KEY, "churn", "split")
 
 
-CHURN_NUMERIC = [*SEGMENT_FEATURES, "std_days_between_orders", "country_txn_share"]
-CHURN_CATEGORICAL = ["primary_country"]
-
-
-def churn_model_training(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Class-balanced logistic churn model with Platt-calibrated scores:
-    threshold chosen on validation by .7 precision + .3 recall, scores for
-    every customer, model, calibrator and scoring metadata stored."""
-    features = stored_features(spark, data_dir)
-    split = write_table(three_way_split(features, "churn", 0.2, 0.25, seed, [SEGMENT_KEY]), "churn_split")
-    train = split.where(F.col("split") == "train")
-    prep, _ = fit_tabular(train, CHURN_NUMERIC, CHURN_CATEGORICAL)
-    weighted = with_class_weights(prep.transform(train), "churn", "class_weight")
-    # Class-balanced logistic regression with unit-C L2 regularisation: an
-    # unpenalised fit separates small training sets and scores near 0 or 1.
-    total_weight = weighted.agg(F.sum("class_weight")).first()[0] or 0.0
-    clf = l2_per_total_weight(
-        make_classifier("logistic_regression", seed=seed, weight_col="class_weight").setLabelCol("churn"), total_weight
-    )
-    model = PipelineModel(stages=[prep, clf.fit(weighted)])
-    root = new_table_path(spark, "churn_model")
-    model.write().save(f"{root}/model")
-    # Balanced class weights move scores toward 0.5; Platt scaling of the
-    # margin on the validation customers restores the probability scale
-    # (monotone, so the ranking is unchanged).
-    raw = positive_score(model.transform(split), "_raw").select(SEGMENT_KEY, "split", "churn", "_raw")
-    clipped = F.least(F.greatest(F.col("_raw"), F.lit(1e-12)), F.lit(1 - 1e-12))
-    margins = write_table(raw.withColumn("_margin", F.log(clipped / (1 - clipped))), "churn_margins")
-    calibrator = platt_calibration(margins.where(F.col("split") == "valid"), "churn", score="_margin")
-    calibrator.write().save(f"{root}/calibrator")
-    calibrated = calibrator.transform(margins.withColumn("_s_vec", array_to_vector(F.array("_margin"))))
-    scored = write_table(
-        calibrated.select(SEGMENT_KEY, "split", "churn", vector_to_array("_cal_prob")[1].alias("churn_score")),
-        "churn_scores",
-    )
-    valid = scored.where(F.col("split") == "valid").select(F.col("churn").alias("label"), F.col("churn_score").alias("score"))
-    best = utility_threshold(valid)
-    t = best["threshold"]
-    test = scored.where(F.col("split") == "test").select(F.col("churn").alias("label"), F.col("churn_score").alias("score"))
-    write_json_record(
-        spark,
-        {
-            "model": f"{root}/model",
-            "calibrator": f"{root}/calibrator",
-            "features": CHURN_NUMERIC + CHURN_CATEGORICAL,
-            "threshold": t,
-            "validation": best,
-            "test": binary_metrics(test, t),
-        },
-        "churn_scoring_contract",
-        path=f"{root}/scoring_contract",
-    )
-    return scored.select(
-        SEGMENT_KEY, "split", "churn_score", F.lit(t).alias("threshold"),
-        (F.col("churn_score") >= F.lit(t)).cast("int").alias("predicted"),
-    )
+def observed_today(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer features at the latest purchase, when churn is not known yet."""
+    cleaned = cleaned_lines(spark, data_dir)
+    return write_table(customer_features(cleaned, default_snapshot(cleaned, SnapshotConfig(horizon_days=0))), "customer_features")

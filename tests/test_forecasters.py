@@ -112,3 +112,26 @@ def test_allocation_splits_each_total(spark):
     got = forecasting.top_down_allocation(spark, data_dir("sf0.01")).toPandas()
     assert np.allclose(got["prediction"], got["total_forecast"] * got["share"])
     assert (got.groupby("Date")["total_forecast"].nunique() == 1).all()
+
+
+def test_store_forecast_beats_weekday_mean(spark):
+    folder = data_dir("sf0.01")
+    got = forecasting.store_future_forecast(spark, folder).toPandas()
+    assert (got["prediction"] >= 0).all()
+    planned = spark.read.parquet(f"{folder}/store_future.parquet").toPandas()
+    future = got[got["period"] == "future"].merge(planned[["Id", "Open"]], on="Id")
+    assert len(future) == len(planned) and (future.loc[future["Open"] == 0, "prediction"] == 0).all()
+    days = retail.store_sales_clean(spark, folder).toPandas()
+    last = days["Date"].max() - pd.Timedelta(days=42).to_pytimedelta()
+    train = days[days["Date"] <= last].copy()
+    train["weekday"] = pd.to_datetime(train["Date"]).dt.weekday
+    means = train.groupby(["Store", "weekday"])["Sales"].mean().rename("mean").reset_index()
+    held = got[(got["period"] == "holdout") & (got["Sales"] > 0)].copy()
+    held["weekday"] = pd.to_datetime(held["Date"]).dt.weekday
+    held = held.merge(means, on=["Store", "weekday"], how="left").fillna({"mean": train["Sales"].mean()})
+
+    def error(p):
+        return (2 * (held["Sales"] - held[p]).abs() / (held["Sales"] + held[p])).mean()
+
+    print(error("prediction"), error("mean"))
+    assert error("prediction") <= error("mean")

@@ -8,10 +8,9 @@ import os
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from table_helpers import data_dir
-from mercata.plans import demand, forecasting, pricing, ranking, retention, targeting
+from mercata.plans import churn, demand, forecasting, pricing, ranking, retention, targeting
 
 FOLDER = "sf0.01"
 
@@ -41,7 +40,7 @@ def test_churn_model_beats_prior(spark):
     # sf0.01 has about 200 eligible customers, 43 of them in test: too few to
     # resolve a 0.05 AUC margin or a Brier difference, so this runs at sf0.1.
     churn_data = data_dir("sf0.1")
-    got = retention.churn_model_training(spark, churn_data).toPandas()
+    got = churn.churn_model_training(spark, churn_data).toPandas()
     labels = retention.customer_three_way_split(spark, churn_data).toPandas()[["CustomerID", "churn"]]
     df = got.merge(labels, on="CustomerID")
     assert len(df) == len(got) == len(labels)
