@@ -19,6 +19,8 @@ from mercata.sources.sinks import write_table
 
 #: Lines under one segment that are compared with a probing line at a time.
 BLOCK_LINES = 256
+#: Lines that occur at least once for every so many documents are joined by broadcast.
+MOST_FREQUENT = 1000
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -93,6 +95,19 @@ def line_classes(docs: DataFrame, edits: int = 1) -> DataFrame:
     )
 
 
+def classed_lines(docs: DataFrame, edits: int = 1) -> DataFrame:
+    """Every line with a visible character in its class: the rows of ``lines_of`` with copies, links and class.
+
+    Lines that hold a share of all documents each are few, so they are
+    broadcast and their occurrences stay where they are.
+    """
+    lines, classes = lines_of(docs), line_classes(docs, edits).drop("place")
+    frequent = F.col("copies") * MOST_FREQUENT >= docs.count()
+    hot = F.broadcast(classes.where(frequent))
+    rest = lines.join(hot, ["h1", "h2"], "left_anti").join(classes.where(~frequent), ["h1", "h2"])
+    return lines.join(hot, ["h1", "h2"]).unionByName(rest)
+
+
 def drop_repeated_lines(docs: DataFrame, edits: int = 1) -> DataFrame:
     """Take lines out of ``docs`` (doc_id, text, ...) that an earlier line already says.
 
@@ -128,11 +143,11 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of lines at most one edit apart, over all documents.
 
-    One row per distinct line, named by its first place, with its copies, its
-    number of links, its class, and whether it is the line of its class that stays.
+    One row per occurrence of a line, so that every document that holds a line
+    of a class is named with it: the line's place, its copies, its number of
+    links, the place of its class, and whether it is the line of its class that stays.
     """
-    classes = line_classes(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return classes.select(
+    return classed_lines(spark.read.parquet(f"{data_dir}/documents.parquet")).select(
         "place.doc_id",
         "place.line_no",
         "copies",

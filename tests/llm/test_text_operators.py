@@ -109,6 +109,20 @@ def test_line_links_match_all_pairs(spark, edits):
     assert all(r["class"] <= r.place for r in classes)
 
 
+@pytest.mark.parametrize("most_frequent", [1000, 1])
+def test_every_document_with_a_repeated_line_is_named(spark, tmp_path, monkeypatch, most_frequent):
+    monkeypatch.setattr(repeated_lines, "MOST_FREQUENT", most_frequent)
+    passage = " ".join(prose(1, 60))
+    texts = [f"{' '.join(prose(2, 20))}\n{passage}", passage, None, f"{passage}s\n\n{passage.upper()}", " ".join(prose(3, 20))]
+    table(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = repeated_lines.repeated_lines(spark, str(tmp_path)).collect()
+    got = {(r.doc_id, r.line_no): (r.class_doc_id, r.class_line_no, r.copies, r.links, r.kept) for r in rows}
+    assert len(rows) == len(got) and got == {
+        (0, 0): (0, 0, 1, 0, True), (0, 1): (0, 1, 3, 1, True), (1, 0): (0, 1, 3, 1, False),
+        (3, 0): (0, 1, 1, 1, False), (3, 2): (0, 1, 3, 1, False), (4, 0): (4, 0, 1, 0, True),
+    }
+
+
 def test_repeated_lines_go_but_copies_stay_whole(spark):
     own = ["\n".join(" ".join(prose(10 * k + j, 12)) for j in range(4)) for k in range(3)]
     notice = "all rights reserved by the people who wrote this"
