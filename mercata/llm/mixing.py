@@ -51,7 +51,8 @@ def fill_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFr
 
 
 def _order(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), "doc_id")
+    """A hash of 63 bits, never negative, so that its high bits and its value sort alike."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
 
 
 def take_words(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
@@ -64,7 +65,7 @@ def take_words(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     Adds ``source_size``, ``target``, ``whole`` (passes) and ``taken``.
     """
     dealt = docs.withColumn("_order", _order(seed))
-    dealt = dealt.withColumn("_slice", F.shiftrightunsigned("_order", 52))
+    dealt = dealt.withColumn("_slice", F.shiftrightunsigned("_order", 51))
     slices = dealt.groupBy("source", "_slice").agg(F.sum("size").alias("_sum"))
     earlier = Window.partitionBy("source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).drop("_sum")

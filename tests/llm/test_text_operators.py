@@ -160,6 +160,14 @@ def test_mixed_documents_keep_their_columns(spark):
     assert set(counts) == set(range(40)) and set(counts.values()) <= {1, 2}
 
 
+@pytest.mark.parametrize("share", [0.3, 1.2, 1.7])
+def test_mixed_documents_hold_the_target_words(spark, share):
+    docs = table(spark, [" ".join(prose(k, 20)) for k in range(600)], ["a"] * 400 + ["b"] * 200)
+    out = mixing.mix_documents(docs, share=share, exponent=1.0)
+    got = {r.source: 20 * r["count"] for r in out.groupBy("source").count().collect()}
+    assert got == {"a": pytest.approx(share * 8000, abs=20), "b": pytest.approx(share * 4000, abs=20)}
+
+
 def test_pieces_without_dropout_are_those_of_the_library():
     import sentencepiece
 
