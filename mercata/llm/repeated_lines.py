@@ -21,6 +21,8 @@ from mercata.sources.sinks import write_table
 BLOCK_LINES = 256
 #: Lines that occur at least once for every so many documents are joined by broadcast.
 MOST_FREQUENT = 1000
+#: Similarity by runs of so many words from which a document is left to document-level de-duplication.
+COPY_FROM, RUN_WORDS = 0.8, 5
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -98,39 +100,93 @@ def line_classes(docs: DataFrame, edits: int = 1) -> DataFrame:
 def classed_lines(docs: DataFrame, edits: int = 1) -> DataFrame:
     """Every line with a visible character in its class: the rows of ``lines_of`` with copies, links and class.
 
-    Lines that hold a share of all documents each are few, so they are
+    ``leads`` says whether the line equals the first line of its class.  Lines that hold a share of all documents each are few, so they are
     broadcast and their occurrences stay where they are.
     """
-    lines, classes = lines_of(docs), line_classes(docs, edits).drop("place")
+    lines, classes = lines_of(docs), line_classes(docs, edits).withColumn("leads", F.col("class") == F.col("place")).drop("place")
     frequent = F.col("copies") * MOST_FREQUENT >= docs.count()
     hot = F.broadcast(classes.where(frequent))
     rest = lines.join(hot, ["h1", "h2"], "left_anti").join(classes.where(~frequent), ["h1", "h2"])
     return lines.join(hot, ["h1", "h2"]).unionByName(rest)
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = 1) -> DataFrame:
-    """Take lines out of ``docs`` (doc_id, text, ...) that an earlier line already says.
+def _shared_runs(order: Column, others: Column) -> Column:
+    """Number of unbroken runs in ``order``, pairs of line numbers (here, there) of lines that two documents share.
+
+    Blank lines may lie within a run, so lines in the same order have no more
+    runs than the ``others``, which only one of the documents has, can part.
+    """
+
+    def here(x: Column, k: Column) -> Column:
+        return x["here"] - F.get(order, k - 1)["here"]
+
+    def there(x: Column, k: Column) -> Column:
+        return x["there"] - F.get(order, k - 1)["there"]
+
+    gaps = F.size(F.filter(order, lambda x, k: (k > 0) & ((here(x, k) != 1) | (there(x, k) != 1))))
+    return 1 + F.when(F.exists(F.transform(order, there), lambda d: d < 0), gaps).otherwise(F.least(gaps, others))
+
+
+def _line_drops(docs: DataFrame, edits: int) -> DataFrame:
+    """Numbers of the lines to take out of each document: (doc_id, _gone).
 
-    Within a document only the first line of a class stays.  Lines that an
-    earlier document has go too, unless they hold half of the document or more:
-    such a document is a copy as a whole, and is left whole for document-level
-    de-duplication instead of being cut to scraps.  No row is dropped; rows
-    without a repeated line come back unchanged.  ``n_chars`` follows the text.
+    For each document, the earlier one with which it shares most words is the
+    only one that it can be a copy of.  Its similarity is bounded from below by
+    runs of ``RUN_WORDS`` words, for which each unbroken run of shared lines
+    loses a few words at its end.
     """
-    classes = line_classes(docs, edits).select("h1", "h2", "class")
-    placed = lines_of(docs).select("h1", "h2", "place.doc_id", "place.line_no", F.length("line").alias("size"))
+    words = F.length("line") - F.length(F.translate("line", " ", "")) + 1
     own = (
-        placed.join(classes, ["h1", "h2"])
+        classed_lines(docs, edits)
+        .select("place.doc_id", "place.line_no", "class", "leads", words.alias("words"))
         .groupBy("doc_id", "class")
-        .agg(F.min("line_no").alias("first"), F.array_sort(F.collect_set("line_no")).alias("all"), F.max("size").alias("size"))
+        .agg(F.min(F.struct("line_no", "leads", "words")).alias("first"), F.collect_set("line_no").alias("all"))
     )
-    foreign = F.col("class.doc_id") != F.col("doc_id")
-    drops = own.groupBy("doc_id").agg(
-        F.flatten(F.collect_list(F.array_remove("all", F.col("first")))).alias("again"),
-        F.collect_list(F.when(foreign, F.col("first"))).alias("foreign"),
-        (2 * F.sum(F.when(foreign, F.col("size")).otherwise(0)) >= F.sum("size")).alias("copied"),
+    foreign, same = F.col("source") != F.col("doc_id"), F.col("first.leads")
+    shares = own.groupBy("doc_id", F.col("class.doc_id").alias("source")).agg(
+        F.flatten(F.collect_list(F.array_remove("all", F.col("first.line_no")))).alias("again"),
+        F.collect_list("first.line_no").alias("firsts"),
+        F.sum("first.words").alias("words"),
+        F.sum(F.when(same, F.col("first.words")).otherwise(0)).alias("same"),
+        F.array_sort(
+            F.collect_list(
+                F.when(same & (F.col("class.doc_id") != F.col("doc_id")), F.struct(F.col("first.line_no").alias("here"), F.col("class.line_no").alias("there")))
+            )
+        ).alias("order"),
     )
-    drops = drops.select("doc_id", F.when(F.col("copied"), F.col("again")).otherwise(F.concat("again", "foreign")).alias("_gone"))
+    per_doc = shares.groupBy("doc_id").agg(
+        F.flatten(F.collect_list("again")).alias("again"),
+        F.collect_list(F.when(foreign, F.struct("source", "firsts"))).alias("foreign"),
+        F.max_by(F.struct("source", "words", "same", "order", F.size("firsts").alias("n")), F.when(foreign, F.col("same"))).alias("near"),
+        F.coalesce(F.max(F.when(~foreign, F.col("words"))), F.lit(0)).alias("words"),
+        F.coalesce(F.max(F.when(~foreign, F.size("firsts"))), F.lit(0)).alias("n"),
+    )
+    likely = F.coalesce(F.col("near.same") >= COPY_FROM * (F.col("near.words") + F.col("words")), F.lit(False))
+    per_doc = write_table(per_doc.withColumn("likely", likely), "line-drops")
+    # A source that may be a copy itself keeps other lines than its own, so it is none to compare with.
+    sources = per_doc.where("not likely").select(F.col("doc_id").alias("source"), F.col("words").alias("_words"), F.col("n").alias("_n"))
+    pairs = per_doc.where("likely").select("doc_id", "near", "words", "n", F.col("near.source").alias("source")).join(sources, "source")
+    others = F.col("n") + F.col("near.n") + F.col("_n") - 2 * F.size("near.order")
+    runs = _shared_runs(F.col("near.order"), others)
+    shared = F.col("near.same") - (RUN_WORDS - 1) * runs
+    either = F.col("words") + F.col("near.words") + F.col("_words") - 2 * (RUN_WORDS - 1) - shared
+    copies = pairs.where(((others == 0) & (runs == 1)) | ((shared > 0) & (shared >= COPY_FROM * either))).select("doc_id", F.col("source").alias("_copied"))
+    gone = F.filter("foreign", lambda x: F.col("_copied").isNull() | (x["source"] != F.col("_copied")))
+    return per_doc.join(copies, "doc_id", "left").select(
+        "doc_id", F.concat("again", F.flatten(F.transform(gone, lambda x: x["firsts"]))).alias("_gone")
+    )
+
+
+def drop_repeated_lines(docs: DataFrame, edits: int = 1) -> DataFrame:
+    """Take lines out of ``docs`` (doc_id, text, ...) that an earlier line already says.
+
+    Only the first line of a class stays, however much of a document goes.  The
+    exception is a near duplicate of one earlier document: it keeps the lines
+    that the other one keeps, so that document-level de-duplication finds the
+    two alike and drops it as a whole.  No row is dropped; rows without a
+    repeated line come back unchanged.  ``n_chars`` follows the text.
+    """
+    drops = _line_drops(docs, edits)
     joined = docs.join(drops.where(F.size("_gone") > 0), "doc_id", "left")
     rest = F.filter(F.split("text", "\n"), lambda _, k: ~F.array_contains("_gone", k))
     out = joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))

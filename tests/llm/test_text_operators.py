@@ -134,6 +134,17 @@ def test_repeated_lines_go_but_copies_stay_whole(spark):
     assert got == {0: texts[0], 1: own[1], 2: own[0], 3: f"{own[2]}\nagain and again", 4: None, 5: ""}
 
 
+def test_only_copies_of_one_document_keep_repeated_lines(spark):
+    a, b, c = ([" ".join(prose(10 * k + j, 12)) for j in range(6)] for k in range(3))
+    new = " ".join(prose(99, 12))
+    texts = ["\n".join(x) for x in (a, [*b, a[0]], [*a[:3], *b[:3]], [a[1], new], [*b, a[0]], [*a, "the end"], c, c[::-1])]
+    out = repeated_lines.drop_repeated_lines(table(spark, texts))
+    got = {r.doc_id: r.text for r in out.collect()}
+    assert got == dict(enumerate([texts[0], "\n".join(b), "", new, "\n".join(b), texts[5], texts[6], ""]))
+    kept = {r.doc_id for r in near_duplicates.near_duplicates(out).where("kept and n_shingles > 0").collect()}
+    assert kept == {0, 1, 3, 6}
+
+
 def test_mix_meets_targets(spark):
     texts = [" ".join(prose(k, 1 + k % 40)) for k in range(400)] + ["", None]
     names = ["big" if k < 300 else "small" if k < 390 else None for k in range(402)]
