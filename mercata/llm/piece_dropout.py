@@ -6,8 +6,9 @@ skipped, so the same word comes out in varied pieces, the same ones in every
 run.  Whatever is skipped, the pieces spell the text, so decoding gives it back.
 
 No merge crosses from a word into the space after it.  So a batch of texts is
-cut at spaces, and each distinct word is encoded once per variant, all words
-of the batch side by side.
+cut at spaces, and all words are encoded side by side.  Each distinct word is
+encoded once without dropout.  Where the hash skips none of the merges that this
+took, the result stands; every other occurrence is encoded on its own.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ _WORDS = re.compile(r" *[^ ]+| +")
 _NEVER = np.iinfo(np.int32).max
 #: Text encoded at a time: words that recur within it are encoded once.
 CHUNK_BYTES = 6 << 20
+#: Occurrences of words that are encoded side by side.
+WORDS_AT_ONCE = 1 << 17
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -49,6 +52,16 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, sizes
 
 
+def _spots(place: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A merge is known by where its two parts begin and where it ends, which is 0 at the end of a word."""
+    ends = np.where(at + 2 < len(place), place[np.minimum(at + 2, len(place) - 1)], 0).astype(np.uint64)
+    return (place[at].astype(np.uint64) << np.uint64(42)) + (place[at + 1].astype(np.uint64) << np.uint64(21)) + ends
+
+
+def _skipped(spots: np.ndarray, keys: np.ndarray, dropout: float) -> np.ndarray:
+    return mix(spots * np.uint64(0x9E3779B97F4A7C15) ^ keys) < np.uint64(min(int(dropout * 2**64), 2**64 - 1))
+
+
 class PieceModel:
     """The pieces of a SentencePiece merge (BPE) model with byte fallback."""
 
@@ -107,12 +120,15 @@ class PieceModel:
             open_ = open_[~hit & (known[slot] >= 0)]
         return rank, made
 
-    def encode_words(self, words: pa.Array, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+    def encode_words(
+        self, words: pa.Array, keys: np.ndarray, dropout: float, merges: list[tuple[np.ndarray, np.ndarray]] | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Ids of every word one after the other, and the bounds of each word.
 
         A word stands for itself after a space.  ``keys`` seeds the dropout of
         each word.  Each round makes the best merge that every word still has,
-        wherever it occurs in it.
+        wherever it occurs in it.  ``merges`` collects the words and spots of
+        all merges that are made.
         """
         text = "".join([" " + w for w in words.to_pylist()])
         symbols = self.characters[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
@@ -121,16 +137,12 @@ class PieceModel:
         word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
         place = (np.arange(len(symbols)) - bounds[word]).astype(np.int32)
         done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        limit = np.uint64(min(int(dropout * 2**64), 2**64 - 1))
 
         def ranked(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             """Merges of the symbols at ``at`` with the next ones, after dropout."""
             rank, made = self._lookup(symbols[at], symbols[at + 1])
             if dropout:
-                # A merge is known by where its two parts begin and where it ends.
-                ends = np.where(at + 2 < len(place), place[np.minimum(at + 2, len(place) - 1)], 0).astype(np.uint64)
-                spot = (place[at].astype(np.uint64) << np.uint64(42)) + (place[at + 1].astype(np.uint64) << np.uint64(21)) + ends
-                rank[mix(spot * np.uint64(0x9E3779B97F4A7C15) ^ keys[word[at]]) < limit] = _NEVER
+                rank[_skipped(_spots(place, at), keys[word[at]], dropout)] = _NEVER
             return rank, made
 
         rank, made = np.full(len(symbols), _NEVER, np.int32), np.zeros(len(symbols), np.int32)
@@ -154,6 +166,8 @@ class PieceModel:
             new_run = np.concatenate([[True], np.diff(chosen) > 1])
             run_start = np.maximum.accumulate(np.where(new_run, np.arange(len(chosen)), 0))
             chosen = chosen[(np.arange(len(chosen)) - run_start) % 2 == 0]
+            if merges is not None:
+                merges.append((word[chosen], _spots(place, chosen)))
             symbols[chosen] = made[chosen]
             left = np.ones(len(symbols), bool)
             left[chosen + 1] = False
@@ -186,37 +200,54 @@ class PieceModel:
         counts = np.bincount(word, sizes, n_words).astype(np.int64)
         return ids, np.concatenate([[0], np.cumsum(counts)])
 
-    def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float, variants: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
         """Ids of many texts and the bounds of each text; ``keys`` seeds each text's dropout.
 
-        Each occurrence of a word takes one of ``variants`` segmentations.  A
-        text begins with a space of its own, which decoding takes off again; an
-        empty text has no ids.
+        Every occurrence of a word has a dropout of its own.  A text begins with
+        a space of its own, which decoding takes off again; an empty text has no ids.
         """
         words, sizes = _words(texts)
         bounds = np.concatenate([[0], np.cumsum(sizes)])
         if not bounds[-1]:
             return np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64)
         coded = words.dictionary_encode()
-        code = coded.indices.to_numpy().astype(np.uint64)
-        if dropout:
+        code = coded.indices.to_numpy().astype(np.int64)
+        merges: list[tuple[np.ndarray, np.ndarray]] | None = [] if dropout else None
+        ids, limits = self.encode_words(coded.dictionary, np.zeros(len(coded.dictionary), np.uint64), 0.0, merges)
+        pools, counts = [ids], [np.diff(limits)]
+        if merges:
             spot = np.arange(bounds[-1]) - np.repeat(bounds[:-1], sizes)
-            pick = mix(np.repeat(keys, sizes) + mix(spot.astype(np.uint64))) % np.uint64(variants)
-            code = code * np.uint64(variants) + pick
-            used = np.zeros(len(coded.dictionary) * variants, bool)
-            used[code] = True
-            pairs = np.flatnonzero(used)
-            code = (np.cumsum(used) - 1)[code]
-            words, variant = coded.dictionary.take(pa.array(pairs // variants)), (pairs % variants).astype(np.uint64)
-        else:
-            words, variant = coded.dictionary, np.zeros(len(coded.dictionary), np.uint64)
-        ids, limits = self.encode_words(words, mix(variant + np.uint64(1)), dropout)
-        code = code.astype(np.int64)
-        counts = np.diff(limits)[code]
-        ends = np.cumsum(counts)
-        at = np.arange(ends[-1]) + np.repeat(limits[:-1][code] - ends + counts, counts)
+            own_keys = mix(np.repeat(keys, sizes) + mix(spot.astype(np.uint64)))
+            changed, n_codes = self._changed(code, own_keys, merges, dropout), len(coded.dictionary)
+            for start in range(0, len(changed), WORDS_AT_ONCE):
+                part = changed[start : start + WORDS_AT_ONCE]
+                ids, limits = self.encode_words(words.take(pa.array(part)), own_keys[part], dropout)
+                code[part] = n_codes + np.arange(len(part))
+                n_codes += len(part)
+                pools.append(ids.astype(np.int32))
+                counts.append(np.diff(limits))
+        ids, counts = np.concatenate(pools), np.concatenate(counts)
+        starts = np.cumsum(counts) - counts
+        taken = counts[code]
+        ends = np.cumsum(taken)
+        at = np.arange(ends[-1]) + np.repeat(starts[code] - ends + taken, taken)
         return ids[at], np.concatenate([[0], ends])[bounds]
 
+    @staticmethod
+    def _changed(code: np.ndarray, keys: np.ndarray, merges: list[tuple[np.ndarray, np.ndarray]], dropout: float) -> np.ndarray:
+        """Occurrences of words in which a merge of the plain encoding is skipped."""
+        word, spots = (np.concatenate(x) for x in zip(*merges))
+        order = np.argsort(word, kind="stable")
+        spots, sizes = spots[order], np.bincount(word, minlength=int(code.max()) + 1)
+        starts, changed = np.cumsum(sizes) - sizes, []
+        for first in range(0, len(code), WORDS_AT_ONCE):
+            part, key = code[first : first + WORDS_AT_ONCE], keys[first : first + WORDS_AT_ONCE]
+            n = sizes[part]
+            row = np.repeat(np.arange(len(part)), n)
+            at = np.arange(len(row)) + (starts[part] - np.cumsum(n) + n)[row]
+            changed.append(first + np.unique(row[_skipped(spots[at], key[row], dropout)]))
+        return np.concatenate(changed)
+
     def spellings(self) -> np.ndarray:
         """The bytes that each id stands for."""
         out = np.array([p.replace(SPACE, " ").encode() for p in self.pieces], object)
@@ -238,27 +269,51 @@ def _load(path: str) -> PieceModel:
 _LOADED: dict[str, PieceModel] = {}
 
 
-def encode_pieces(df: DataFrame, model: str | None = None, dropout: float = 0.1, seed: int = 0, variants: int = 4) -> DataFrame:
-    """Add ``ids`` to rows of (doc_id, text): the text as piece ids with merge dropout.
+def _repeats(ids: np.ndarray, last: tuple[int | None, int]) -> np.ndarray:
+    """How many rows directly before each row have its id; ``last`` is the id before the first row, and its number."""
+    at = np.arange(len(ids))
+    new = np.concatenate([[True], ids[1:] != ids[:-1]])
+    first = np.maximum.accumulate(np.where(new, at, 0))
+    return at - first + np.where((first == 0) & (ids == last[0]), last[1] + 1, 0)
+
+
+def encode_pieces(df: DataFrame, model: str | None = None, dropout: float = 0.1, seed: int = 0, keep_text: bool = False) -> DataFrame:
+    """Turn rows of (doc_id, text) into (doc_id, ids): the text as piece ids with merge dropout.
 
     A null or empty text has no ids.  The ids depend on the seed, the id and
-    the text alone, not on how rows are dealt to tasks.
+    the text alone, not on how rows are dealt to tasks.  Rows that repeat the id of the
+    row before them, as a mix of sources has them, are cut anew each time.
+    ``keep_text`` adds the text.
     """
     path = model or default_model()
+    names = ["doc_id", "ids", *["text"] * keep_text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _load(path)
+        pieces, last = _load(path), (None, 0)
+        start = mix(np.array([seed], np.int64).view(np.uint64))
         for batch in batches:
+            if not batch.num_rows:
+                continue
             texts = batch.column("text").fill_null("")
-            keys = mix(batch.column("doc_id").fill_null(0).to_numpy().view(np.uint64) + np.uint64(seed))
+            doc_ids = batch.column("doc_id").fill_null(0).to_numpy()
+            again = _repeats(doc_ids, last)
+            last = doc_ids[-1], again[-1]
+            keys = mix(mix(doc_ids.view(np.uint64) ^ start) + again.astype(np.uint64))
             chunk = np.cumsum(pc.binary_length(texts).to_numpy()) // CHUNK_BYTES
             cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1), len(texts)]
             for a, b in zip(cuts, cuts[1:]):
-                ids, bounds = pieces.encode(texts[a:b], keys[a:b], dropout, variants)
+                ids, bounds = pieces.encode(texts[a:b], keys[a:b], dropout)
                 column = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[a:b], column], ["doc_id", "ids"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[a:b], column, *[batch.column("text")[a:b]] * keep_text], names)
+
+    schema = "doc_id long, ids array<int>" + ", text string" * keep_text
+    return df.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
-    return df.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
+
+def _texts(ids: pa.ListArray, spelt: np.ndarray) -> list[str]:
+    bounds = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])
+    values = ids.flatten().to_numpy()
+    return [b"".join(spelt[values[a:b]])[1:].decode() for a, b in zip(bounds, bounds[1:])]
 
 
 def decode_pieces(df: DataFrame, model: str | None = None) -> DataFrame:
@@ -268,15 +323,25 @@ def decode_pieces(df: DataFrame, model: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelt = _load(path).spellings()
         for batch in batches:
-            ids = batch.column("ids")
-            bounds = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])
-            parts = spelt[ids.flatten().to_numpy()]
-            texts = [b"".join(parts[a:b])[1:].decode() for a, b in zip(bounds, bounds[1:])]
+            texts = _texts(batch.column("ids"), spelt)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
 
-    return df.mapInArrow(run, "doc_id long, text string")
+    return df.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
+
+
+def compare_pieces(df: DataFrame, model: str | None = None) -> DataFrame:
+    """Decode rows of (doc_id, ids, text) and say in ``restored`` whether the text comes back; null counts as empty."""
+    path = model or default_model()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelt = _load(path).spellings()
+        for batch in batches:
+            same = pc.equal(pa.array(_texts(batch.column("ids"), spelt), pa.string()), batch.column("text").fill_null(""))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), same], ["doc_id", "ids", "restored"])
+
+    return df.select("doc_id", "ids", "text").mapInArrow(run, "doc_id long, ids array<int>, restored boolean")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document as piece ids with a tenth of the merges skipped."""
-    return encode_pieces(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """Every document as piece ids with a tenth of the merges skipped, and whether decoding gives its text back."""
+    return compare_pieces(encode_pieces(spark.read.parquet(f"{data_dir}/documents.parquet"), keep_text=True))
