@@ -5,7 +5,8 @@ fitted with the FTRL-proximal rule: each coordinate has its own learning rate,
 and an L1 term keeps every weight without enough evidence at exactly zero, so
 the model is a short list of (index, weight) that is cheap to send to every
 task.  Training runs in shards: each shard updates the shared state over its
-own rows, and the states are averaged by a Spark aggregate between passes.
+own rows, and the states are averaged between passes.  A state has two numbers
+for each slot, whatever the number of rows.
 """
 
 from __future__ import annotations
@@ -95,32 +96,22 @@ class ToxicityModel:
         id_type = rows.schema["id"].dataType.simpleString()
         stored = write_table(rows.select("id", "text", "label").mapInArrow(features, f"id {id_type}, label int, grams binary"), "toxicity-grams")
         dealt = stored.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
-        state: dict[int, tuple[float, float]] = {}
-        for turn in range(self.passes):
-            got = self._pass(dealt, state).collect()
-            state = {r.slot: (r.z, r.n) for r in got}
-        slots = np.array(sorted(state), np.int64)
-        if len(slots):
-            z, n = np.array([state[s] for s in slots]).T
-            w = _weights(slots, z, n, 1 << bits, self.rates)
-            kept = (w != 0) & (slots < 1 << bits)
-            self.index, self.weight = slots[kept], w[kept]
-            self.bias = float(w[slots == 1 << bits].sum())
+        state = np.zeros((2, (1 << bits) + 1), np.float32)
+        for _ in range(self.passes):
+            state = self._pass(dealt, state)
+        w = _weights(np.arange(state.shape[1]), *state.astype(float), 1 << bits, self.rates)
+        self.index, self.bias = np.flatnonzero(w[:-1]), float(w[-1])
+        self.weight = w[self.index]
         return self
 
-    def _pass(self, dealt: DataFrame, state: dict[int, tuple[float, float]]) -> DataFrame:
-        """One pass of every shard from the shared state; the mean of what they end with.
-
-        Slots whose evidence stays far below the L1 bound are dropped from the state.
-        """
+    def _pass(self, dealt: DataFrame, state: np.ndarray) -> np.ndarray:
+        """One pass of every shard from the shared state (z and n of all slots); the mean of what they end with."""
         size, rates, toxic_weight = 1 << self.bits, self.rates, self.toxic_weight
-        alpha, _, l1, _ = rates
+        alpha = rates[0]
+        sent = dealt.sparkSession.sparkContext.broadcast(state)
 
         def train(rows: pd.DataFrame) -> pd.DataFrame:
-            z, n = np.zeros(size + 1), np.zeros(size + 1)
-            if state:
-                at = np.fromiter(state, np.int64)
-                z[at], n[at] = np.array(list(state.values())).T
+            z, n = sent.value.astype(float)
             for grams, label in rows.sort_values("id")[["grams", "label"]].itertuples(index=False):
                 at = np.append(np.frombuffer(grams, np.int32), size)
                 w = _weights(at, z[at], n[at], size, rates)
@@ -129,12 +120,12 @@ class ToxicityModel:
                 rate = (np.sqrt(n[at] + slope * slope) - np.sqrt(n[at])) / alpha
                 z[at] += slope - rate * w
                 n[at] += slope * slope
-            at = np.flatnonzero(np.abs(z) > l1 / 2)
-            at = at if size in at else np.append(at, size)
-            return pd.DataFrame({"slot": at, "z": z[at], "n": n[at]})
+            return pd.DataFrame({"shard": rows["shard"][:1], "state": [np.stack([z, n]).astype(np.float32).tobytes()]})
 
-        ended = dealt.groupBy("shard").applyInPandas(train, "slot long, z double, n double")
-        return ended.groupBy("slot").agg((F.sum("z") / self.shards).alias("z"), (F.sum("n") / self.shards).alias("n"))
+        ended = dealt.groupBy("shard").applyInPandas(train, "shard long, state binary").collect()
+        sent.destroy()
+        states = [np.frombuffer(r.state, np.float32).reshape(state.shape) for r in sorted(ended, key=lambda r: r.shard)]
+        return np.mean(states, axis=0) if states else state
 
     def score(self, df: DataFrame, text: str = "text", name: str = "score") -> DataFrame:
         """Append the probability of toxicity of each whole text; null texts count as empty."""

@@ -30,6 +30,16 @@ def test_good_texts_are_found(spark):
     assert found >= 0.95 and bad >= 0.9
 
 
+def test_rare_toxic_words_get_a_weight(spark):
+    # Made up: one toxic row in each shard holds the word, among many clean rows.
+    spread = spark.range(200).withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(4)))
+    toxic = {r.id for r in spread.groupBy("shard").agg(F.min("id").alias("id")).collect()}
+    rows = [(k, f"plain words number {k}" + " vile" * (k in toxic), int(k in toxic)) for k in range(200)]
+    model = ToxicityModel().fit(spark.createDataFrame(rows, "id long, text string, label int"))
+    scores = model.score(spark.createDataFrame([(0, "vile"), (1, "plain")], "doc_id long, text string")).collect()
+    assert len(toxic) == 4 and scores[0].score > 2 * scores[1].score
+
+
 @pytest.mark.parametrize("model", [ToxicityModel, NeighbourVote])
 def test_odd_texts_get_a_score(spark, model):
     texts = [None, "", "word", "x" * 100_000, "bad words here", "bad words here"]
