@@ -1,12 +1,13 @@
-"""Lines that recur in a corpus, exactly or with a few edits.
-
-Lines are compared after trimming and lower-casing.  Two lines within ``edits``
-edits of each other must agree on one of ``edits + 1`` segments of the shorter
-one, because each edit touches one segment at most.  So every line is listed
-under its own segments, and longer or equal lines look up the substrings that
-could match them, given both lengths.  What meets under a segment is confirmed
-with a banded edit distance.  A crowded segment is compared in blocks of lines,
-and only confirmed links leave a block.
+"""Lines that recur in a corpus, exactly or with a few words changed.
+
+Lines are compared after trimming and lower-casing.  An edit inserts, deletes or
+replaces a word, and longer lines may differ by more edits.  Two lines within
+``edits`` edits of each other must agree on one of ``edits + 1`` segments of the
+shorter one, because each edit touches one segment at most.  So every line is
+listed under its own segments, and longer or equal lines look up the runs of
+words that could match them, given both lengths.  What meets under a segment is confirmed
+with a banded edit distance, in which a character stands for each word.  A crowded segment is
+compared in blocks of lines, and only confirmed links leave a block.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from mercata.sources.sinks import write_table
 BLOCK_LINES = 256
 #: Lines that occur at least once for every so many documents are joined by broadcast.
 MOST_FREQUENT = 1000
+#: Words from which lines may differ by one edit, by two, and so on; shorter lines must be equal.
+EDITS_FROM = (8, 64)
 #: Similarity by runs of so many words from which a document is left to document-level de-duplication.
 COPY_FROM, RUN_WORDS = 0.8, 5
 
@@ -32,64 +35,85 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return lines.where("line != ''").withColumns({"h1": F.xxhash64("line"), "h2": F.xxhash64(F.lit(1), "line")})
 
 
-def _segment_keys(edits: int) -> Column:
-    """Keys of a ``line`` of ``size`` characters: those under which it is listed, then those that it only looks up.
+def _words() -> Column:
+    return F.split("line", " ")
 
-    A key holds the listed line's length, the segment's number and its text.
-    A substring may be shifted against the segment by no more than the edits
+
+def _segment_keys(edits_from: tuple[int, ...]) -> Column:
+    """Keys of a line of ``words``: those under which it is listed, then those that it only looks up.
+
+    A key holds the listed line's number of words, the segment's number and its
+    words.  A run of words may be shifted against the segment by no more than the edits
     before it, and by no more than those after it allow.  Keys that don't fit
     the line are null.
     """
-    size, listed_keys, other_keys = F.col("size"), [], []
-    for longer in range(edits + 1):
-        listed = size - longer
-        for k in range(edits + 1):
-            start = F.floor(listed * k / (edits + 1)).cast("int")
-            width = F.floor(listed * (k + 1) / (edits + 1)).cast("int") - start
-            for shift in range(max(-k, longer - (edits - k)), min(k, longer + edits - k) + 1):
-                key = F.xxhash64(listed, F.lit(k), F.substring("line", start + shift + 1, width))
-                fits = (listed > 0) & (start + shift >= 0) & (start + shift + width <= size)
-                (listed_keys if longer == shift == 0 else other_keys).append(F.when(fits, key))
+    size, listed_keys, other_keys = F.size("words"), [], []
+    for edits, least in enumerate(edits_from, 1):
+        for longer in range(edits + 1):
+            listed = size - longer
+            allowed = listed >= least
+            if edits < len(edits_from):
+                allowed &= listed < edits_from[edits]
+            for k in range(edits + 1):
+                start = F.floor(listed * k / (edits + 1)).cast("int")
+                width = F.floor(listed * (k + 1) / (edits + 1)).cast("int") - start
+                for shift in range(max(-k, longer - (edits - k)), min(k, longer + edits - k) + 1):
+                    key = F.xxhash64(listed, F.lit(k), F.slice("words", start + shift + 1, width))
+                    fits = allowed & (start + shift >= 0) & (start + shift + width <= size)
+                    (listed_keys if longer == shift == 0 else other_keys).append(F.when(fits, key))
     return F.array(*listed_keys, *other_keys)
 
 
-def line_links(lines: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
-    """All pairs (a, b) of different lines within ``edits`` edits, as places of first occurrence."""
+def _symbols(seed: int) -> Column:
+    """The ``words`` of a line as one character each, by a hash to those of 16 bits that stand alone."""
+    code = lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(F.lit(seed), word), F.lit(0xD800))), 4, "0")
+    return F.decode(F.unhex(F.array_join(F.transform("words", code), "")), "UTF-16BE")
+
+
+def line_links(lines: DataFrame, distinct: DataFrame, edits_from: tuple[int, ...]) -> DataFrame:
+    """All pairs (a, b) of different lines within the edits that the shorter one allows, as places of first occurrence.
+
+    Words are compared by two hashes at once, so that unequal ones don't pass for equal.
+    """
+    n_listed, most = sum(range(2, len(edits_from) + 2)), len(edits_from)
     entries = distinct.select("place", F.posexplode("keys").alias("at", "key")).where("key is not null")
-    entries = entries.select("place", "key", (F.col("at") <= edits).alias("listed"))
+    entries = entries.select("place", "key", (F.col("at") < n_listed).alias("listed"))
     busy = entries.groupBy("key").agg(F.count("*").alias("n"), F.max("listed").alias("any")).where("n > 1 and any")
     met = entries.join(busy.select("key", F.ceil(F.col("n") / BLOCK_LINES).alias("n_blocks")), "key")
-    texts = lines.select("place", "line").join(met.select("place").distinct(), "place", "left_semi").dropDuplicates(["place"])
-    members = met.join(texts, "place")
+    texts = lines.select("place", _words().alias("words")).join(met.select("place").distinct(), "place", "left_semi").dropDuplicates(["place"])
+    members = met.join(texts.select("place", F.size("words").alias("size"), _symbols(0).alias("one"), _symbols(1).alias("two")), "place")
     blocks = (
         members.where("listed")
         .groupBy("key", F.pmod(F.xxhash64("place"), F.col("n_blocks")).alias("block"))
-        .agg(F.collect_list(F.struct("place", "line")).alias("others"))
-    )
-    near = F.filter(
-        "others",
-        lambda x: (x["place"] != F.col("place"))
-        & (F.levenshtein(x["line"], F.col("line"), edits) >= 0),
+        .agg(F.collect_list(F.struct("place", "size", "one", "two")).alias("others"))
     )
+
+    def close(x: Column) -> Column:
+        shorter = F.least(x["size"], F.col("size"))
+        allowed = sum((F.when(shorter >= least, 1).otherwise(0) for least in edits_from), F.lit(0))
+        apart = [F.levenshtein(x[name], F.col(name), most) for name in ("one", "two")]
+        return (x["place"] != F.col("place")) & apart[0].between(0, allowed) & apart[1].between(0, allowed)
+
+    near = F.filter("others", close)
     found = members.join(blocks, "key").select(F.col("place").alias("b"), F.explode(F.transform(near, lambda x: x["place"])).alias("a"))
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def line_classes(docs: DataFrame, edits: int = 1) -> DataFrame:
+def line_classes(docs: DataFrame, edits_from: tuple[int, ...] = EDITS_FROM) -> DataFrame:
     """Classes of equal and nearly equal lines, one row per distinct line.
 
     ``h1`` and ``h2`` identify the line, ``place`` is its first occurrence by
     (doc_id, line_no), ``copies`` its number of occurrences, ``links`` the
-    number of other lines within ``edits`` edits, and ``class`` the first place
-    of any line that links lead to.  Null texts and blank lines have no rows.
+    number of other lines within the edits that their length allows, and
+    ``class`` the first place of any line that links lead to.  Null texts and blank lines have no rows.
     """
     lines = lines_of(docs)
-    keyed = lines.withColumn("size", F.length("line")).withColumn("keys", _segment_keys(edits))
+    keyed = lines.withColumn("words", _words()).withColumn("keys", _segment_keys(edits_from))
     distinct = write_table(
         keyed.groupBy("h1", "h2").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.first("keys").alias("keys")),
         "distinct-lines",
     )
-    links = write_table(line_links(lines, distinct, edits), "line-links")
+    links = write_table(line_links(lines, distinct, edits_from), "line-links")
     ends = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("place")).agg(F.count("*").alias("links"))
     classes = components(links).withColumnRenamed("id", "place").join(ends, "place")
     return distinct.drop("keys").join(classes, "place", "left").select(
@@ -97,13 +121,13 @@ def line_classes(docs: DataFrame, edits: int = 1) -> DataFrame:
     )
 
 
-def classed_lines(docs: DataFrame, edits: int = 1) -> DataFrame:
+def classed_lines(docs: DataFrame, edits_from: tuple[int, ...] = EDITS_FROM) -> DataFrame:
     """Every line with a visible character in its class: the rows of ``lines_of`` with copies, links and class.
 
     ``leads`` says whether the line equals the first line of its class.  Lines that hold a share of all documents each are few, so they are
     broadcast and their occurrences stay where they are.
     """
-    lines, classes = lines_of(docs), line_classes(docs, edits).withColumn("leads", F.col("class") == F.col("place")).drop("place")
+    lines, classes = lines_of(docs), line_classes(docs, edits_from).withColumn("leads", F.col("class") == F.col("place")).drop("place")
     frequent = F.col("copies") * MOST_FREQUENT >= docs.count()
     hot = F.broadcast(classes.where(frequent))
     rest = lines.join(hot, ["h1", "h2"], "left_anti").join(classes.where(~frequent), ["h1", "h2"])
@@ -127,7 +151,7 @@ def _shared_runs(order: Column, others: Column) -> Column:
     return 1 + F.when(F.exists(F.transform(order, there), lambda d: d < 0), gaps).otherwise(F.least(gaps, others))
 
 
-def _line_drops(docs: DataFrame, edits: int) -> DataFrame:
+def _line_drops(docs: DataFrame, edits_from: tuple[int, ...]) -> DataFrame:
     """Numbers of the lines to take out of each document: (doc_id, _gone).
 
     For each document, the earlier one with which it shares most words is the
@@ -137,7 +161,7 @@ def _line_drops(docs: DataFrame, edits: int) -> DataFrame:
     """
     words = F.length("line") - F.length(F.translate("line", " ", "")) + 1
     own = (
-        classed_lines(docs, edits)
+        classed_lines(docs, edits_from)
         .select("place.doc_id", "place.line_no", "class", "leads", words.alias("words"))
         .groupBy("doc_id", "class")
         .agg(F.min(F.struct("line_no", "leads", "words")).alias("first"), F.collect_set("line_no").alias("all"))
@@ -177,16 +201,17 @@ def _line_drops(docs: DataFrame, edits: int) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = 1) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, edits_from: tuple[int, ...] = EDITS_FROM) -> DataFrame:
     """Take lines out of ``docs`` (doc_id, text, ...) that an earlier line already says.
 
     Only the first line of a class stays, however much of a document goes.  The
     exception is a near duplicate of one earlier document: it keeps the lines
     that the other one keeps, so that document-level de-duplication finds the
     two alike and drops it as a whole.  No row is dropped; rows without a
-    repeated line come back unchanged.  ``n_chars`` follows the text.
+    repeated line come back unchanged.  ``n_chars`` follows the text.  Ids must be
+    unique: rows that share one lose the lines of each other.
     """
-    drops = _line_drops(docs, edits)
+    drops = _line_drops(docs, edits_from)
     joined = docs.join(drops.where(F.size("_gone") > 0), "doc_id", "left")
     rest = F.filter(F.split("text", "\n"), lambda _, k: ~F.array_contains("_gone", k))
     out = joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
@@ -197,7 +222,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classes of lines at most one edit apart, over all documents.
+    """Classes of equal and nearly equal lines over all documents.
 
     One row per occurrence of a line, so that every document that holds a line
     of a class is named with it: the line's place, its copies, its number of

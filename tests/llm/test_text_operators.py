@@ -81,20 +81,20 @@ def distance(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize("edits", [1, 2])
-def test_line_links_match_all_pairs(spark, edits):
-    rng = random.Random(edits)
-    lines = ["", "a", "ab", "b", "A ", "0123456789"]
-    for seed in range(8):
-        line = " ".join(prose(seed, 4))
+@pytest.mark.parametrize("edits_from", [(3,), (4, 9), (8, 64)])
+def test_line_links_match_all_pairs(spark, edits_from):
+    rng = random.Random(len(edits_from))
+    lines = ["", "a", "ab", "b", "A ", "0123456789", "1 2 3", "1 2 4", "1 2 2 3"]
+    for seed, length in enumerate([3, 5, 8, 9, 10, 30, 64, 70]):
+        line = prose(seed, length)
         for _ in range(6):
-            letters = list(line)
+            words = list(line)
             for _ in range(rng.randint(0, 3)):
-                k = rng.randrange(len(letters))
-                letters[k : k + 1] = rng.choice([[], ["z"], [letters[k], "q"]])
-            lines.append("".join(letters))
+                k = rng.randrange(len(words))
+                words[k : k + 1] = rng.choice([[], ["z"], [words[k], "q"], [words[k] + "s"]])
+            lines.append(" ".join(words))
     texts = ["\n".join(lines[k : k + 3]) for k in range(0, len(lines), 3)] + [None, "", "\n\n"]
-    classes = repeated_lines.line_classes(table(spark, texts), edits).collect()
+    classes = repeated_lines.line_classes(table(spark, texts), edits_from).collect()
     first = {}
     for doc, text in enumerate(texts):
         for k, line in enumerate((text or "").split("\n")):
@@ -102,10 +102,11 @@ def test_line_links_match_all_pairs(spark, edits):
                 first.setdefault(line.strip().lower(), (doc, k))
     want = {place: 0 for place in first.values()}
     for a, b in itertools.combinations(first, 2):
-        if distance(a, b) <= edits:
+        one, two = a.split(" "), b.split(" ")
+        if distance(one, two) <= sum(min(len(one), len(two)) >= least for least in edits_from):
             want[first[a]] += 1
             want[first[b]] += 1
-    assert {tuple(r.place): r.links for r in classes} == want
+    assert {tuple(r.place): r.links for r in classes} == want and max(want.values()) > 2
     assert all(r["class"] <= r.place for r in classes)
 
 
@@ -185,7 +186,7 @@ def test_pieces_without_dropout_are_those_of_the_library():
     path = piece_dropout.default_model()
     texts = [t for t in ODD if t is not None and "▁" not in t] + [" ".join(prose(k, 50)) for k in range(5)] + ["日本語 aaaaaaaaa\n\tb", " "]
     model = piece_dropout.PieceModel(path)
-    ids, bounds = model.encode(pa.array(texts), np.zeros(len(texts), np.uint64), 0.0, 1)
+    ids, bounds = model.encode(pa.array(texts), np.zeros(len(texts), np.uint64), 0.0)
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == sentencepiece.SentencePieceProcessor(model_file=path).encode(texts)
 
 
@@ -216,11 +217,34 @@ def test_dropout_matches_one_merge_at_a_time():
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [slow_dropout(model, w, k, 0.3) for w, k in zip(words, keys)]
 
 
+def test_reused_encodings_are_those_of_each_occurrence(monkeypatch):
+    monkeypatch.setattr(piece_dropout, "WORDS_AT_ONCE", 16)
+    model = piece_dropout.PieceModel(piece_dropout.default_model())
+    words = ["international", "the", "aaaaaaa", "the", "understanding"] * 20
+    keys = mix(np.arange(1, 4, dtype=np.uint64))
+    ids, bounds = model.encode(pa.array([" ".join(words)] * 3), keys, 0.1)
+    for text, key in enumerate(keys):
+        own = mix(key + mix(np.arange(len(words), dtype=np.uint64)))
+        want = [slow_dropout(model, w, k, 0.1) for w, k in zip(words, own)]
+        assert ids[bounds[text] : bounds[text + 1]].tolist() == list(itertools.chain(*want))
+
+
+def test_any_merge_may_be_skipped_under_any_seed(spark):
+    docs = table(spark, ["tokenization"] * 300)
+    coded = [[tuple(r.ids) for r in piece_dropout.encode_pieces(docs, seed=s).orderBy("doc_id").collect()] for s in (1, 2)]
+    assert coded[0] != coded[1] and all(len(set(x)) > 20 for x in coded)
+    # A document that the mix repeats is cut differently each time.
+    again = piece_dropout.encode_pieces(spark.createDataFrame([(7, "tokenization " * 9)] * 5, "doc_id long, text string").coalesce(1))
+    assert len({tuple(r.ids) for r in again.collect()}) == 5
+
+
 def test_dropout_varies_pieces_and_decodes(spark):
     texts = ODD + [" ".join(["international understanding"] * 40)]
     docs = table(spark, texts)
     coded = piece_dropout.encode_pieces(docs, dropout=0.3).cache()
     assert {r.doc_id: r.text for r in piece_dropout.decode_pieces(coded).collect()} == {k: t or "" for k, t in enumerate(texts)}
+    checked = piece_dropout.compare_pieces(piece_dropout.encode_pieces(docs, dropout=0.3, keep_text=True))
+    assert [r.restored for r in checked.collect()] == [True] * len(texts)
     same = piece_dropout.encode_pieces(docs.repartition(3), dropout=0.3)
     assert coded.exceptAll(same).count() == 0
     plain = piece_dropout.encode_pieces(docs, dropout=0.0).where("doc_id = 10").first().ids
