@@ -30,9 +30,9 @@ SPACE = "▁"
 _WORDS = re.compile(r" *[^ ]+| +")
 _NEVER = np.iinfo(np.int32).max
 #: Text encoded at a time: words that recur within it are encoded once.
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 4 << 20
 #: Occurrences of words that are encoded side by side.
-WORDS_AT_ONCE = 1 << 17
+WORDS_AT_ONCE = 1 << 16
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -277,20 +277,21 @@ def _repeats(ids: np.ndarray, last: tuple[int | None, int]) -> np.ndarray:
     return at - first + np.where((first == 0) & (ids == last[0]), last[1] + 1, 0)
 
 
-def encode_pieces(df: DataFrame, model: str | None = None, dropout: float = 0.1, seed: int = 0, keep_text: bool = False) -> DataFrame:
+def encode_pieces(df: DataFrame, model: str | None = None, dropout: float = 0.1, seed: int = 0, check: bool = False) -> DataFrame:
     """Turn rows of (doc_id, text) into (doc_id, ids): the text as piece ids with merge dropout.
 
     A null or empty text has no ids.  The ids depend on the seed, the id and
     the text alone, not on how rows are dealt to tasks.  Rows that repeat the id of the
     row before them, as a mix of sources has them, are cut anew each time.
-    ``keep_text`` adds the text.
+    ``check`` decodes each text again and adds ``restored``, whether it came back
+    unchanged; null counts as empty.
     """
     path = model or default_model()
-    names = ["doc_id", "ids", *["text"] * keep_text]
+    names = ["doc_id", "ids", *["restored"] * check]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, last = _load(path), (None, 0)
-        start = mix(np.array([seed], np.int64).view(np.uint64))
+        start, spelt = mix(np.array([seed], np.int64).view(np.uint64)), pieces.spellings() if check else None
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -304,9 +305,10 @@ def encode_pieces(df: DataFrame, model: str | None = None, dropout: float = 0.1,
             for a, b in zip(cuts, cuts[1:]):
                 ids, bounds = pieces.encode(texts[a:b], keys[a:b], dropout)
                 column = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[a:b], column, *[batch.column("text")[a:b]] * keep_text], names)
+                restored = [pc.equal(pa.array(_texts(column, spelt), pa.string()), texts[a:b])] if check else []
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[a:b], column, *restored], names)
 
-    schema = "doc_id long, ids array<int>" + ", text string" * keep_text
+    schema = "doc_id long, ids array<int>" + ", restored boolean" * check
     return df.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
@@ -329,19 +331,6 @@ def decode_pieces(df: DataFrame, model: str | None = None) -> DataFrame:
     return df.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
 
 
-def compare_pieces(df: DataFrame, model: str | None = None) -> DataFrame:
-    """Decode rows of (doc_id, ids, text) and say in ``restored`` whether the text comes back; null counts as empty."""
-    path = model or default_model()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelt = _load(path).spellings()
-        for batch in batches:
-            same = pc.equal(pa.array(_texts(batch.column("ids"), spelt), pa.string()), batch.column("text").fill_null(""))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), same], ["doc_id", "ids", "restored"])
-
-    return df.select("doc_id", "ids", "text").mapInArrow(run, "doc_id long, ids array<int>, restored boolean")
-
-
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as piece ids with a tenth of the merges skipped, and whether decoding gives its text back."""
-    return compare_pieces(encode_pieces(spark.read.parquet(f"{data_dir}/documents.parquet"), keep_text=True))
+    return encode_pieces(spark.read.parquet(f"{data_dir}/documents.parquet"), check=True)

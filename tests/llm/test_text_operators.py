@@ -243,7 +243,7 @@ def test_dropout_varies_pieces_and_decodes(spark):
     docs = table(spark, texts)
     coded = piece_dropout.encode_pieces(docs, dropout=0.3).cache()
     assert {r.doc_id: r.text for r in piece_dropout.decode_pieces(coded).collect()} == {k: t or "" for k, t in enumerate(texts)}
-    checked = piece_dropout.compare_pieces(piece_dropout.encode_pieces(docs, dropout=0.3, keep_text=True))
+    checked = piece_dropout.encode_pieces(docs, dropout=0.3, check=True)
     assert [r.restored for r in checked.collect()] == [True] * len(texts)
     same = piece_dropout.encode_pieces(docs.repartition(3), dropout=0.3)
     assert coded.exceptAll(same).count() == 0
