@@ -39,15 +39,17 @@ def _words() -> Column:
     return F.split("line", " ")
 
 
-def _segment_keys(edits_from: tuple[int, ...]) -> Column:
-    """Keys of a line of ``words``: those under which it is listed, then those that it only looks up.
+def _segment_keys(edits_from: tuple[int, ...]) -> dict[str, Column]:
+    """Keys of a line of ``words``: those under which it is ``listed``, and those that it only looks up.
 
     A key holds the listed line's number of words, the segment's number and its
     words.  A run of words may be shifted against the segment by no more than the edits
     before it, and by no more than those after it allow.  Keys that don't fit
     the line are null.
     """
-    size, listed_keys, other_keys = F.size("words"), [], []
+    size = F.size("words")
+    keys: dict[str, list[Column]] = {"listed": [], "looked_up": []}
+    arrays = {name: F.when(size < edits_from[0], F.array().cast("array<bigint>")) for name in keys}
     for edits, least in enumerate(edits_from, 1):
         for longer in range(edits + 1):
             listed = size - longer
@@ -60,8 +62,12 @@ def _segment_keys(edits_from: tuple[int, ...]) -> Column:
                 for shift in range(max(-k, longer - (edits - k)), min(k, longer + edits - k) + 1):
                     key = F.xxhash64(listed, F.lit(k), F.slice("words", start + shift + 1, width))
                     fits = allowed & (start + shift >= 0) & (start + shift + width <= size)
-                    (listed_keys if longer == shift == 0 else other_keys).append(F.when(fits, key))
-    return F.array(*listed_keys, *other_keys)
+                    keys["listed" if longer == shift == 0 else "looked_up"].append(F.when(fits, key))
+        # A shorter line needs none of the keys that more edits take.
+        below = edits_from[edits] if edits < len(edits_from) else None
+        for name, found in keys.items():
+            arrays[name] = arrays[name].when(size < below, F.array(*found)) if below else arrays[name].otherwise(F.array(*found))
+    return arrays
 
 
 def _symbols(seed: int) -> Column:
@@ -75,12 +81,13 @@ def line_links(lines: DataFrame, distinct: DataFrame, edits_from: tuple[int, ...
 
     Words are compared by two hashes at once, so that unequal ones don't pass for equal.
     """
-    n_listed, most = sum(range(2, len(edits_from) + 2)), len(edits_from)
-    entries = distinct.select("place", F.posexplode("keys").alias("at", "key")).where("key is not null")
-    entries = entries.select("place", "key", (F.col("at") < n_listed).alias("listed"))
+    most = len(edits_from)
+    entries = distinct.select("place", F.size("listed").alias("n"), F.posexplode(F.concat("listed", "looked_up")).alias("at", "key"))
+    entries = entries.where("key is not null").select("place", "key", (F.col("at") < F.col("n")).alias("listed"))
     busy = entries.groupBy("key").agg(F.count("*").alias("n"), F.max("listed").alias("any")).where("n > 1 and any")
     met = entries.join(busy.select("key", F.ceil(F.col("n") / BLOCK_LINES).alias("n_blocks")), "key")
-    texts = lines.select("place", _words().alias("words")).join(met.select("place").distinct(), "place", "left_semi").dropDuplicates(["place"])
+    texts = lines.select("place", "line").join(met.select("place").distinct(), "place", "left_semi").dropDuplicates(["place"])
+    texts = texts.select("place", _words().alias("words"))
     members = met.join(texts.select("place", F.size("words").alias("size"), _symbols(0).alias("one"), _symbols(1).alias("two")), "place")
     blocks = (
         members.where("listed")
@@ -108,15 +115,15 @@ def line_classes(docs: DataFrame, edits_from: tuple[int, ...] = EDITS_FROM) -> D
     ``class`` the first place of any line that links lead to.  Null texts and blank lines have no rows.
     """
     lines = lines_of(docs)
-    keyed = lines.withColumn("words", _words()).withColumn("keys", _segment_keys(edits_from))
+    keyed = lines.withColumn("words", _words()).withColumns(_segment_keys(edits_from))
     distinct = write_table(
-        keyed.groupBy("h1", "h2").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.first("keys").alias("keys")),
+        keyed.groupBy("h1", "h2").agg(F.min("place").alias("place"), F.count("*").alias("copies"), *[F.first(k).alias(k) for k in ("listed", "looked_up")]),
         "distinct-lines",
     )
     links = write_table(line_links(lines, distinct, edits_from), "line-links")
     ends = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("place")).agg(F.count("*").alias("links"))
     classes = components(links).withColumnRenamed("id", "place").join(ends, "place")
-    return distinct.drop("keys").join(classes, "place", "left").select(
+    return distinct.drop("listed", "looked_up").join(classes, "place", "left").select(
         "h1", "h2", "place", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("component", "place").alias("class")
     )
 
