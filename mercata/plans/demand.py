@@ -28,6 +28,7 @@ from mercata.operators.cleaning import METER_NUMERIC, parse_meter_readings
 from mercata.operators.encoding import robust_scales
 from mercata.operators.leaderboard import weighted_dense_rank
 from mercata.operators.monitoring import mean_shift, miss_streaks
+from mercata.operators.smoothing import smoothing_forecasts
 from mercata.operators.timeseries import (
     calendar_features,
     lag_features,
@@ -143,6 +144,14 @@ def forecast_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.unionByName(summary)
 
 
+def demand_smoothing_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest exponential smoothing with trend and daily season on every meter's folds; store points and metrics."""
+    points = positioned_series(spark, data_dir)
+    forecasts = write_table(smoothing_forecasts(points, meter_folds(points), SERIES, TS), "smoothing-points")
+    write_table(fold_metrics(forecasts, [SERIES]), "smoothing-fold-metrics")
+    return forecasts
+
+
 def mean_of_last_days(train: np.ndarray, horizon: int) -> np.ndarray:
     """For each of the next hours, at most 24, the mean of the same hour on the last seven days."""
     hours = len(train) + np.arange(horizon)[:, None] - 24 * np.arange(1, 8)
