@@ -11,9 +11,15 @@ from __future__ import annotations
 import itertools
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -74,3 +80,12 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder for one written table of this application."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tables/{name}-{next(_counter)}-{uuid.uuid4().hex[:8]}"
+
+
+def in_parallel(spark: SparkSession, jobs: Sequence[Callable[[], T]], threads: int = 4) -> list[T]:
+    """Run functions that start Spark jobs side by side, and return their results in order.
+
+    Small fits spend most of their time between jobs, so others can use the executors meanwhile.
+    """
+    with ThreadPoolExecutor(threads) as pool:
+        return list(pool.map(lambda job: inheritable_thread_target(spark)(job)(), jobs))

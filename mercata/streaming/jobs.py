@@ -19,7 +19,8 @@ the source folder, the output folder and the checkpoint folder as arguments;
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -28,7 +29,9 @@ from pyspark.sql import functions as F
 
 from mercata.operators.cleaning import clean_listings, clean_sales, clean_transactions, parse_meter_readings
 from mercata.operators.ranking import score_with, search_calendar, topk_lists
+from mercata.plans import pricing, ranking
 from mercata.session import new_table_path
+from mercata.sources.registry import model_registry
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -47,18 +50,34 @@ def _await(query) -> None:
         raise query.exception()
 
 
+#: Keyed state lives on disk, so it may outgrow an executor's memory.
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start meanwhile keep their state in RocksDB."""
+    before = spark.conf.get(STATE_PROVIDER, None)
+    spark.conf.set(STATE_PROVIDER, ON_DISK)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_PROVIDER) if before is None else spark.conf.set(STATE_PROVIDER, before)
+
+
+def distinct_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once.  The state holds 128 bits of hash for a row, not the row."""
+    hashes = {f"_h{seed}": F.xxhash64(F.lit(seed), *[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in stream.columns]) for seed in (0, 1)}
+    return stream.withColumns(hashes).dropDuplicates([*hashes]).drop(*hashes)
+
+
 def append_to_files(stream: DataFrame, output: str, checkpoint: str) -> None:
     """Run ``stream`` until the source is drained, appending to Parquet files
     through the exactly-once file sink."""
-    query = (
-        stream.writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _await(query)
+    writer = stream.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+    with state_on_disk(stream.sparkSession):
+        _await(writer.outputMode("append").trigger(availableNow=True).start())
 
 
 def _complete_attempts(spark: SparkSession, root: str, batch: str = "*") -> dict[str, str]:
@@ -93,8 +112,9 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def foreach_batch(stream: DataFrame, fn, checkpoint: str) -> None:
-    query = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    _await(query)
+    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+    with state_on_disk(stream.sparkSession):
+        _await(writer.trigger(availableNow=True).start())
 
 
 # --- invoice lines ---------------------------------------------------------
@@ -102,7 +122,7 @@ def foreach_batch(stream: DataFrame, fn, checkpoint: str) -> None:
 
 def ingest_invoice_lines(spark: SparkSession, folder: str, output: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Clean invoice lines as they arrive and append each distinct row once."""
-    stream = clean_transactions(read_stream(spark, folder, "invoice_lines", files_per_batch)).dropDuplicates()
+    stream = distinct_arrivals(clean_transactions(read_stream(spark, folder, "invoice_lines", files_per_batch)))
     append_to_files(stream, output, checkpoint)
     return spark.read.parquet(output)
 
@@ -187,21 +207,13 @@ def score_price_requests(
 
 
 def price_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the listing price model, then score the request stream with it."""
-    from mercata.plans import pricing
-
-    split = pricing.split_listings(spark, data_dir)
-    model = pricing.price_model(split)
+    """Score the request stream with the current price model of the registry; one is trained if there is none yet."""
+    registry = model_registry(spark, pricing.PRICE_MODEL, data_dir)
+    if registry.current() is None:
+        pricing.listing_price_model(spark, data_dir)
+    model, record = registry.load()
     root = new_table_path(spark, "price_service")
-    model.write().save(f"{root}/model")
-    loaded = PipelineModel.load(f"{root}/model")
-    holdout = pricing.predicted_price(loaded.transform(split.where(F.col("split") == "holdout")))
-    residual = holdout.select(F.abs(F.col("price") - F.col("predicted_price")).alias("r"))
-    from mercata.functions.ordering import exact_quantiles
-
-    p50, p90 = exact_quantiles(residual, "r", [0.5, 0.9])
-    quantiles = {"p50": 5.0 if p50 is None else p50, "p90": 12.0 if p90 is None else p90}
-    return score_price_requests(spark, data_dir, loaded, quantiles, f"{root}/scores", f"{root}/checkpoint")
+    return score_price_requests(spark, data_dir, model, record["residual_quantiles"], f"{root}/scores", f"{root}/checkpoint")
 
 
 # --- rank requests ---------------------------------------------------------
@@ -250,24 +262,20 @@ def score_rank_requests(
 
 
 def rank_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the ranker on the search logs, then score the request stream."""
-    from mercata.plans import ranking
-
-    split = ranking.ranker_split(spark, data_dir)
-    model, popularity = ranking.train_ranker(split.where(F.col("split") == "train"))
+    """Score the request stream with the current ranker of the registry; one is trained if there is none yet."""
+    registry = model_registry(spark, ranking.RANKER, data_dir)
+    if registry.current() is None:
+        ranking.hotel_ranker_training(spark, data_dir)
+    model, record = registry.load()
     root = new_table_path(spark, "rank_service")
-    model.write().save(f"{root}/model")
-    popularity.write.parquet(f"{root}/item_popularity")
-    loaded = PipelineModel.load(f"{root}/model")
-    pop = spark.read.parquet(f"{root}/item_popularity")
-    return score_rank_requests(spark, data_dir, loaded, pop, f"{root}/scores", f"{root}/checkpoint")
+    return score_rank_requests(spark, data_dir, model, spark.read.parquet(record["item_popularity"]), f"{root}/scores", f"{root}/checkpoint")
 
 
 # --- store sales quality ---------------------------------------------------
 
 
 def ingest_store_sales(spark: SparkSession, folder: str, output: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
-    stream = clean_sales(read_stream(spark, folder, "store_sales", files_per_batch)).dropDuplicates()
+    stream = distinct_arrivals(clean_sales(read_stream(spark, folder, "store_sales", files_per_batch)))
     append_to_files(stream, output, checkpoint)
     return spark.read.parquet(output)
 
