@@ -77,8 +77,11 @@ def _symbols(seed: int) -> Column:
 
 
 def line_links(lines: DataFrame, distinct: DataFrame, edits_from: tuple[int, ...]) -> DataFrame:
-    """All pairs (a, b) of different lines within the edits that the shorter one allows, as places of first occurrence.
+    """Count each line's near ones, within the edits that the shorter one allows, and link what belongs together.
 
+    Returns rows (place, n, near); lines are named by their places of first occurrence.  A line's ``n`` add up to its
+    number of near lines.  ``near`` need not list them all: of two lines that are both near the first one of
+    a block, the links to that one say enough.  So a block never hands on all its pairs.
     Words are compared by two hashes at once, so that unequal ones don't pass for equal.
     """
     most = len(edits_from)
@@ -87,23 +90,45 @@ def line_links(lines: DataFrame, distinct: DataFrame, edits_from: tuple[int, ...
     busy = entries.groupBy("key").agg(F.count("*").alias("n"), F.max("listed").alias("any")).where("n > 1 and any")
     met = entries.join(busy.select("key", F.ceil(F.col("n") / BLOCK_LINES).alias("n_blocks")), "key")
     texts = lines.select("place", "line").join(met.select("place").distinct(), "place", "left_semi").dropDuplicates(["place"])
-    texts = texts.select("place", _words().alias("words"))
-    members = met.join(texts.select("place", F.size("words").alias("size"), _symbols(0).alias("one"), _symbols(1).alias("two")), "place")
-    blocks = (
-        members.where("listed")
-        .groupBy("key", F.pmod(F.xxhash64("place"), F.col("n_blocks")).alias("block"))
-        .agg(F.collect_list(F.struct("place", "size", "one", "two")).alias("others"))
-    )
+    texts = texts.select("place", _words().alias("words")).withColumns(_segment_keys(edits_from))
+    keys = F.concat("listed", "looked_up")
+    texts = texts.select("place", F.struct("place", F.size("words").alias("size"), _symbols(0).alias("one"), _symbols(1).alias("two"), F.col("listed").alias("own"), keys.alias("keys")).alias("text"))
+    members = met.join(texts, "place").withColumn("block", F.pmod(F.xxhash64("place"), F.col("n_blocks")))
 
-    def close(x: Column) -> Column:
-        shorter = F.least(x["size"], F.col("size"))
+    def close(x: Column, y: Column) -> Column:
+        shorter = F.least(x["size"], y["size"])
         allowed = sum((F.when(shorter >= least, 1).otherwise(0) for least in edits_from), F.lit(0))
-        apart = [F.levenshtein(x[name], F.col(name), most) for name in ("one", "two")]
-        return (x["place"] != F.col("place")) & apart[0].between(0, allowed) & apart[1].between(0, allowed)
-
-    near = F.filter("others", close)
-    found = members.join(blocks, "key").select(F.col("place").alias("b"), F.explode(F.transform(near, lambda x: x["place"])).alias("a"))
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        apart = [F.levenshtein(x[name], y[name], most) for name in ("one", "two")]
+        return (x["place"] != y["place"]) & apart[0].between(0, allowed) & apart[1].between(0, allowed)
+
+    def counts(x: Column, y: Column) -> Column:
+        """Lines that meet under several keys count under one of them."""
+        return close(x, y) & (F.array_min(F.array_intersect(x["own"], y["keys"])) == F.col("key"))
+
+    listed = members.where("listed").groupBy("key", "block").agg(F.array_sort(F.collect_list("text")).alias("texts"))
+    first = F.element_at("texts", 1)
+    listed = listed.select("key", first.alias("first"), F.transform("texts", lambda x: x.withField("by_first", close(x, first))).alias("texts"))
+    probing = members.groupBy("key", "block").agg(F.collect_list("text").alias("probing")).drop("block")
+    both = listed.join(probing, "key")
+    found = F.transform(
+        "probing",
+        lambda y: F.struct(
+            y["place"].alias("place"),
+            close(F.col("first"), y).alias("by_first"),
+            F.transform(F.filter("texts", lambda x: counts(x, y)), lambda x: F.struct(x["place"].alias("place"), x["by_first"].alias("by_first"))).alias("near"),
+        ),
+    )
+    # A longer line looks up shorter ones, so those are told how many have found them.
+    told = F.transform("texts", lambda x: F.struct(x["place"].alias("place"), F.size(F.filter("probing", lambda y: (y["size"] > x["size"]) & counts(x, y))).alias("n")))
+    rows = both.select(F.col("first.place").alias("head"), F.explode(found).alias("line")).select(
+        "line.place",
+        F.size("line.near").alias("n"),
+        F.concat(
+            F.when(F.col("line.by_first"), F.array("head")).otherwise(F.array().cast(f"array<{dict(lines.dtypes)['place']}>")),
+            F.transform(F.filter("line.near", lambda x: ~(x["by_first"] & F.col("line.by_first"))), lambda x: x["place"]),
+        ).alias("near"),
+    )
+    return rows.unionByName(both.select(F.explode(told).alias("line")).select("line.place", "line.n"), allowMissingColumns=True).where("n > 0 or size(near) > 0")
 
 
 def line_classes(docs: DataFrame, edits_from: tuple[int, ...] = EDITS_FROM) -> DataFrame:
@@ -120,8 +145,9 @@ def line_classes(docs: DataFrame, edits_from: tuple[int, ...] = EDITS_FROM) -> D
         keyed.groupBy("h1", "h2").agg(F.min("place").alias("place"), F.count("*").alias("copies"), *[F.first(k).alias(k) for k in ("listed", "looked_up")]),
         "distinct-lines",
     )
-    links = write_table(line_links(lines, distinct, edits_from), "line-links")
-    ends = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("place")).agg(F.count("*").alias("links"))
+    found = write_table(line_links(lines, distinct, edits_from), "line-links")
+    links = found.select(F.col("place").alias("a"), F.explode("near").alias("b"))
+    ends = found.groupBy("place").agg(F.sum("n").alias("links"))
     classes = components(links).withColumnRenamed("id", "place").join(ends, "place")
     return distinct.drop("listed", "looked_up").join(classes, "place", "left").select(
         "h1", "h2", "place", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("component", "place").alias("class")

@@ -81,8 +81,9 @@ def distance(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize("edits_from", [(3,), (4, 9), (8, 64)])
-def test_line_links_match_all_pairs(spark, edits_from):
+@pytest.mark.parametrize("edits_from, block", [((3,), 256), ((4, 9), 2), ((8, 64), 256)])
+def test_line_links_match_all_pairs(spark, monkeypatch, edits_from, block):
+    monkeypatch.setattr(repeated_lines, "BLOCK_LINES", block)
     rng = random.Random(len(edits_from))
     lines = ["", "a", "ab", "b", "A ", "0123456789", "1 2 3", "1 2 4", "1 2 2 3"]
     for seed, length in enumerate([3, 5, 8, 9, 10, 30, 64, 70]):
@@ -106,8 +107,14 @@ def test_line_links_match_all_pairs(spark, edits_from):
         if distance(one, two) <= sum(min(len(one), len(two)) >= least for least in edits_from):
             want[first[a]] += 1
             want[first[b]] += 1
+    root = {place: place for place in first.values()}
+    for a, b in itertools.combinations(first, 2):
+        one, two = a.split(" "), b.split(" ")
+        if distance(one, two) <= sum(min(len(one), len(two)) >= least for least in edits_from):
+            low, high = sorted((root[first[a]], root[first[b]]))
+            root = {place: low if r == high else r for place, r in root.items()}
     assert {tuple(r.place): r.links for r in classes} == want and max(want.values()) > 2
-    assert all(r["class"] <= r.place for r in classes)
+    assert {tuple(r.place): tuple(r["class"]) for r in classes} == root
 
 
 @pytest.mark.parametrize("most_frequent", [1000, 1])
