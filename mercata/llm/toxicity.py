@@ -46,6 +46,9 @@ def _distinct(parts: list[tuple[np.ndarray, np.ndarray]], bits: int, table: np.n
     return np.unique(np.concatenate(found))
 
 
+#: Parts in which the states of all shards are averaged.
+PARTS = 16
+
 #: Documents with at least this score are called toxic.
 TOXIC_FROM = 0.3
 
@@ -99,9 +102,10 @@ class ToxicityModel:
         state = np.zeros((2, (1 << bits) + 1), np.float32)
         for _ in range(self.passes):
             state = self._pass(dealt, state)
-        w = _weights(np.arange(state.shape[1]), *state.astype(float), 1 << bits, self.rates)
-        self.index, self.bias = np.flatnonzero(w[:-1]), float(w[-1])
-        self.weight = w[self.index]
+        slots = np.flatnonzero(np.abs(state[0]) > self.rates[2])
+        slots = np.append(slots[slots < 1 << bits], 1 << bits)
+        w = _weights(slots, *state[:, slots].astype(float), 1 << bits, self.rates)
+        self.index, self.weight, self.bias = slots[:-1], w[:-1], float(w[-1])
         return self
 
     def _pass(self, dealt: DataFrame, state: np.ndarray) -> np.ndarray:
@@ -120,12 +124,18 @@ class ToxicityModel:
                 rate = (np.sqrt(n[at] + slope * slope) - np.sqrt(n[at])) / alpha
                 z[at] += slope - rate * w
                 n[at] += slope * slope
-            return pd.DataFrame({"shard": rows["shard"][:1], "state": [np.stack([z, n]).astype(np.float32).tobytes()]})
+            parts = [x.tobytes() for x in np.array_split(np.stack([z, n]).astype(np.float32), PARTS, axis=1)]
+            return pd.DataFrame({"shard": rows["shard"].iloc[0], "part": np.arange(PARTS), "state": parts})
+
+        def average(part: pd.DataFrame) -> pd.DataFrame:
+            states = [np.frombuffer(x, np.float32) for x in part.sort_values("shard")["state"]]
+            return pd.DataFrame({"part": part["part"].iloc[:1], "state": [np.mean(states, axis=0).tobytes()]})
 
-        ended = dealt.groupBy("shard").applyInPandas(train, "shard long, state binary").collect()
+        ended = dealt.groupBy("shard").applyInPandas(train, "shard long, part long, state binary")
+        means = ended.groupBy("part").applyInPandas(average, "part long, state binary").orderBy("part")
+        out = [np.frombuffer(r.state, np.float32).reshape(2, -1) for r in means.toLocalIterator()]
         sent.destroy()
-        states = [np.frombuffer(r.state, np.float32).reshape(state.shape) for r in sorted(ended, key=lambda r: r.shard)]
-        return np.mean(states, axis=0) if states else state
+        return np.concatenate(out, axis=1) if out else state
 
     def score(self, df: DataFrame, text: str = "text", name: str = "score") -> DataFrame:
         """Append the probability of toxicity of each whole text; null texts count as empty."""
