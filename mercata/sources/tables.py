@@ -87,3 +87,21 @@ def read_delimited(
     if required is not None:
         require_columns(df, required, path)
     return df
+
+
+def read_delivery(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """Read ``<name>.tsv`` from a delivery folder, or else ``<name>.csv``, with a header and quoted fields.
+
+    Quoted text may hold separators, doubled quotes and line breaks.  A line
+    that doesn't fit the schema comes back with its raw text in ``_broken``,
+    and with those of its fields that could be read.
+    """
+    for ending, sep in (("tsv", "\t"), ("csv", ",")):
+        reader = spark.read.schema(f"{schema}, _broken string").option("columnNameOfCorruptRecord", "_broken")
+        reader = reader.option("header", True).option("sep", sep).option("escape", '"').option("multiLine", True)
+        try:
+            return reader.csv(f"{folder.rstrip('/')}/{name}.{ending}")
+        except AnalysisException as missing:
+            if "PATH_NOT_FOUND" not in str(missing):
+                raise
+    raise MissingInputError(f"neither {name}.tsv nor {name}.csv is in {folder}")
