@@ -53,6 +53,18 @@ PARTS = 16
 TOXIC_FROM = 0.3
 
 
+def _pack(index: np.ndarray, bits: int) -> bytes:
+    """Sorted slots in two bytes each, after the number of slots in every range of 65,536."""
+    counts = np.bincount(index >> 16, minlength=(1 << bits >> 16) + 1)
+    return counts.astype(np.int32).tobytes() + (index & 0xFFFF).astype(np.uint16).tobytes()
+
+
+def _unpack(packed: bytes, bits: int) -> np.ndarray:
+    ranges = (1 << bits >> 16) + 1
+    counts = np.frombuffer(packed, np.int32, ranges)
+    return np.repeat(np.arange(ranges) << 16, counts) | np.frombuffer(packed, np.uint16, offset=4 * ranges)
+
+
 def _weights(slots: np.ndarray, z: np.ndarray, n: np.ndarray, bias: int, rates: tuple[float, float, float, float]) -> np.ndarray:
     """Weights of slots from their state; ``bias`` is the slot that the L1 term spares."""
     alpha, beta, l1, l2 = rates
@@ -89,10 +101,10 @@ class ToxicityModel:
                 for first, end, parts in gram_indexes(batch.column("text"), bits):
                     both = _distinct(parts, bits)
                     cuts = np.searchsorted(both >> bits, np.arange(end - first + 1))
-                    index = (both & (1 << bits) - 1).astype(np.int32)
+                    index = both & (1 << bits) - 1
                     part = batch.slice(first, end - first)
                     yield pa.RecordBatch.from_arrays(
-                        [part.column("id"), part.column("label"), pa.array([index[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
+                        [part.column("id"), part.column("label"), pa.array([_pack(index[a:b], bits) for a, b in zip(cuts, cuts[1:])], pa.binary())],
                         ["id", "label", "grams"],
                     )
 
@@ -110,14 +122,14 @@ class ToxicityModel:
 
     def _pass(self, dealt: DataFrame, state: np.ndarray) -> np.ndarray:
         """One pass of every shard from the shared state (z and n of all slots); the mean of what they end with."""
-        size, rates, toxic_weight = 1 << self.bits, self.rates, self.toxic_weight
+        bits, size, rates, toxic_weight = self.bits, 1 << self.bits, self.rates, self.toxic_weight
         alpha = rates[0]
         sent = dealt.sparkSession.sparkContext.broadcast(state)
 
         def train(rows: pd.DataFrame) -> pd.DataFrame:
             z, n = sent.value.astype(float)
             for grams, label in rows.sort_values("id")[["grams", "label"]].itertuples(index=False):
-                at = np.append(np.frombuffer(grams, np.int32), size)
+                at = np.append(_unpack(grams, bits), size)
                 w = _weights(at, z[at], n[at], size, rates)
                 slope = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
                 slope *= toxic_weight if label else 1.0
@@ -132,8 +144,8 @@ class ToxicityModel:
             return pd.DataFrame({"part": part["part"].iloc[:1], "state": [np.mean(states, axis=0).tobytes()]})
 
         ended = dealt.groupBy("shard").applyInPandas(train, "shard long, part long, state binary")
-        means = ended.groupBy("part").applyInPandas(average, "part long, state binary").orderBy("part")
-        out = [np.frombuffer(r.state, np.float32).reshape(2, -1) for r in means.toLocalIterator()]
+        means = ended.groupBy("part").applyInPandas(average, "part long, state binary").collect()
+        out = [np.frombuffer(r.state, np.float32).reshape(2, -1) for r in sorted(means, key=lambda r: r.part)]
         sent.destroy()
         return np.concatenate(out, axis=1) if out else state
 
