@@ -1,5 +1,4 @@
-"""Model families as MLlib estimators, scoring helpers, calibration and
-linear discriminant scores.
+"""Model families as MLlib estimators, and their scores.
 
 Each family is a named preset; fits are distributed MLlib jobs over a feature
 vector column.
@@ -7,9 +6,7 @@ vector column.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -18,7 +15,7 @@ from pyspark.ml.classification import (
     NaiveBayes,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
@@ -26,7 +23,6 @@ from pyspark.ml.regression import (
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mercata.functions.exprs import sigmoid
 
@@ -87,27 +83,3 @@ def positive_score(pred: DataFrame, out: str = "score") -> DataFrame:
     if "probability" in pred.columns:
         return pred.withColumn(out, vector_to_array("probability")[1])
     return pred.withColumn(out, sigmoid(vector_to_array("rawPrediction")[1]))
-
-
-@dataclass
-class FitResult:
-    family: str
-    model: Model
-    fit_seconds: float
-
-
-def platt_calibration(scored: DataFrame, label: str, score: str = "score", out: str = "calibrated") -> Model:
-    """A one-feature logistic regression on (out-of-fold) scores."""
-    lr = LogisticRegression(featuresCol="_s_vec", labelCol=label, predictionCol="_cal_pred",
-                            probabilityCol="_cal_prob", rawPredictionCol="_cal_raw", maxIter=100)
-    data = scored.withColumn("_s_vec", array_to_vector(F.array(F.col(score))))
-    return lr.fit(data)
-
-
-def apply_calibration(model: Model, scored: DataFrame, score: str = "score", out: str = "calibrated") -> DataFrame:
-    data = scored.withColumn("_s_vec", array_to_vector(F.array(F.col(score))))
-    return (
-        model.transform(data)
-        .withColumn(out, vector_to_array("_cal_prob")[1])
-        .drop("_s_vec", "_cal_pred", "_cal_prob", "_cal_raw")
-    )
