@@ -88,8 +88,10 @@ def line_links(lines: DataFrame, distinct: DataFrame, edits_from: tuple[int, ...
     entries = distinct.select("place", F.size("listed").alias("n"), F.posexplode(F.concat("listed", "looked_up")).alias("at", "key"))
     entries = entries.where("key is not null").select("place", "key", (F.col("at") < F.col("n")).alias("listed"))
     busy = entries.groupBy("key").agg(F.count("*").alias("n"), F.max("listed").alias("any")).where("n > 1 and any")
-    met = entries.join(busy.select("key", F.ceil(F.col("n") / BLOCK_LINES).alias("n_blocks")), "key")
-    texts = lines.select("place", "line").join(met.select("place").distinct(), "place", "left_semi").dropDuplicates(["place"])
+    # Most lines meet no other, and their texts need not move: stored, the places of the rest have a known size.
+    met = write_table(entries.join(busy.select("key", F.ceil(F.col("n") / BLOCK_LINES).alias("n_blocks")), "key"), "met-lines")
+    long_enough = F.size(_words()) >= edits_from[0]
+    texts = lines.where(long_enough).select("place", "line").join(met.select("place").distinct(), "place", "left_semi").dropDuplicates(["place"])
     texts = texts.select("place", _words().alias("words")).withColumns(_segment_keys(edits_from))
     keys = F.concat("listed", "looked_up")
     texts = texts.select("place", F.struct("place", F.size("words").alias("size"), _symbols(0).alias("one"), _symbols(1).alias("two"), F.col("listed").alias("own"), keys.alias("keys")).alias("text"))
