@@ -273,8 +273,9 @@ def panel_baselines(
     date: str = "Date",
     value: str = "Sales",
     weekday: str = "DayOfWeek",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """last_value and weekday_mean forecasts of every fold's validation rows.
+    """last_value and weekday_mean forecasts of every fold's validation rows, with the columns ``keep``.
 
     ``folds`` (fold, train_end, valid_end) is one row per fold, collected to
     set the fold boundaries.  Unseen stores and weekdays fall back to the
@@ -283,8 +284,9 @@ def panel_baselines(
     bounds = sorted((r["fold"], r["train_end"], r["valid_end"]) for r in folds.collect())
     ends = [b[1] for b in bounds]
     if not bounds:
-        return sales.sparkSession.createDataFrame(
-            [], f"model_name string, fold int, {store} bigint, {date} date, y_true double, y_pred double"
+        number = F.lit(0.0)
+        return sales.limit(0).select(
+            F.lit("").alias("model_name"), F.lit(0).alias("fold"), store, date, *keep, number.alias("y_true"), number.alias("y_pred")
         )
     per_store = fold_training_state(sales, [store], date, value, ends)
     per_weekday = fold_training_state(sales, [store, weekday], date, value, ends)
@@ -311,12 +313,12 @@ def panel_baselines(
         return F.when(c < 0, F.lit(0.0)).otherwise(c)
 
     preds = joined.select(
-        "fold", store, date, F.col(value).alias("y_true"),
+        "fold", store, date, *keep, F.col(value).alias("y_true"),
         F.array(
             F.struct(F.lit("last_value").alias("m"), floor0(F.coalesce("_last", "_gmean")).alias("p")),
             F.struct(F.lit("weekday_mean").alias("m"), floor0(F.coalesce("_wmean", "_gmean")).alias("p")),
         ).alias("_preds"),
     )
-    return preds.select("fold", store, date, "y_true", F.explode("_preds").alias("_e")).select(
-        F.col("_e.m").alias("model_name"), "fold", store, date, "y_true", F.col("_e.p").alias("y_pred")
+    return preds.select("fold", store, date, *keep, "y_true", F.explode("_preds").alias("_e")).select(
+        F.col("_e.m").alias("model_name"), "fold", store, date, *keep, "y_true", F.col("_e.p").alias("y_pred")
     )

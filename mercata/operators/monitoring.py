@@ -7,10 +7,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercata.functions.ordering import exact_quantiles, running_totals
+from mercata.functions.ordering import exact_quantiles, exact_quantiles_by_column, running_totals
 from mercata.operators.sampling import quantile_bins
 
 
@@ -77,6 +77,81 @@ def psi_ks(
     return psi, ks
 
 
+def psi_by_period(
+    rows: DataFrame,
+    period: str,
+    baseline: Column,
+    features: Sequence[str],
+    bins: int = 10,
+    floor: float = 1e-6,
+    slack: float = 1e-9,
+) -> DataFrame:
+    """Population stability index of each feature (``item``, ``value``) in every period against the ``baseline`` period.
+
+    Bins are those of ``psi_ks``, but values within ``slack`` of an edge count
+    as equal to it.  All features and periods are counted in one aggregate.  A
+    period without values has no row.
+    """
+    base = rows.where(F.col(period) == baseline)
+    quantiles = exact_quantiles_by_column(base, features, [i / bins for i in range(bins + 1)])
+
+    def numbered(feature: str) -> Column:
+        edges = []
+        for edge in sorted(e for e in quantiles.get(feature, []) if e is not None):
+            if not edges or edge - edges[-1] > slack:
+                edges.append(edge)
+        value = F.col(feature).cast("double")
+        number = F.when(value.isNotNull() & ~F.isnan(value), quantile_bins(value - slack, edges))
+        return F.struct(F.lit(feature).alias("item"), number.alias("bin"))
+
+    counts = (
+        rows.select(period, F.inline(F.array(*[numbered(f) for f in features])))
+        .where("bin is not null")
+        .groupBy(period, "item", "bin")
+        .agg(F.count("*").alias("n"))
+    )
+    # At most one entry per bin in each map.
+    shares = counts.groupBy(period, "item").agg(
+        F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("_n"), F.sum("n").alias("_of")
+    )
+    before = shares.where(F.col(period) == baseline).select("item", F.col("_n").alias("_n0"), F.col("_of").alias("_of0"))
+
+    def term(total: Column, number: Column) -> Column:
+        now, then = (
+            F.greatest(F.coalesce(F.try_element_at(F.col(n), number) / F.col(of), F.lit(0.0)), F.lit(floor))
+            for n, of in (("_n", "_of"), ("_n0", "_of0"))
+        )
+        return total + (now - then) * F.log(now / then)
+
+    psi = F.aggregate(F.sequence(F.lit(1), F.lit(bins)), F.lit(0.0), term)
+    return shares.join(F.broadcast(before), "item").select(period, "item", psi.alias("value"))
+
+
+def share_change(rows: DataFrame, period: str, baseline: Column, periods: Column, category: str) -> DataFrame:
+    """Largest absolute change (``value``) of any category's share of rows since the ``baseline`` period.
+
+    ``periods`` is an array of the periods to report; a category that a period lacks has share 0 there.
+    """
+    counts = rows.groupBy(period, category).agg(F.count("*").alias("_n"))
+    totals = counts.groupBy(period).agg(F.sum("_n").alias("_of"))
+    shares = counts.join(totals, period).select(period, category, (F.col("_n") / F.col("_of")).alias("_share"))
+    first = shares.where(F.col(period) == baseline)
+    change = shares.where(F.array_contains(periods, F.col(period))).unionByName(
+        first.select(F.explode(periods).alias(period), category, (-F.col("_share")).alias("_share"))
+    )
+    return change.groupBy(period, category).agg(F.abs(F.sum("_share")).alias("_by")).groupBy(period).agg(F.max("_by").alias("value"))
+
+
+def deviation_from_earlier(levels: DataFrame, period: str, level: str) -> DataFrame:
+    """Distance (``value``) of each period's level from the mean of all earlier ones, in their sample standard deviations.
+
+    ``levels`` has one row per period.  The value is null with fewer than two earlier periods or without deviation.
+    """
+    earlier = Window.orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
+    spread = F.when(F.count(level).over(earlier) >= 2, F.stddev_samp(level).over(earlier))
+    return levels.select(period, F.try_divide(F.abs(F.col(level) - F.avg(level).over(earlier)), spread).alias("value"))
+
+
 def mean_shift(
     series: DataFrame,
     group: str,

@@ -135,6 +135,42 @@ def rank_panel_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def store_signal_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far past weekday-mean forecasts were off per store type, on holidays and
+    normal days, and how many of their demand-spike alerts came true.
+
+    An alert is a forecast among the highest tenth of its fold, a spike a sale
+    among the highest tenth.  Both limits come from counts of distinct values,
+    which are few: forecasts differ by store and weekday, sales are amounts of a day.
+    """
+    sales = store_sales_clean(spark, data_dir)
+    folds = rolling_date_folds(sales)
+    past = panel_baselines(sales, folds, keep=["Open", "StateHoliday", "StoreType"]).where("model_name = 'weekday_mean'")
+    planned = F.when(F.col("Open") == 0, F.lit(0.0)).otherwise(F.col("y_pred"))
+    past = write_table(past.withColumn("y_pred", planned), "store_past_forecasts")
+    limits = past.groupBy("fold").agg(
+        F.percentile("y_pred", F.lit(0.9)).alias("_high_pred"), F.percentile("y_true", F.lit(0.9)).alias("_high_true")
+    )
+    # One row per fold on the broadcast side.
+    bounds = limits.join(folds.select("fold", "valid_end"), "fold")
+    judged = past.where("Open != 0").join(F.broadcast(bounds), "fold").select(
+        "fold", "valid_end", "y_true", "y_pred",
+        F.coalesce("StoreType", F.lit("unknown")).alias("store_type"),
+        F.when(F.col("StateHoliday") == "0", "normal").otherwise("holiday").alias("day_kind"),
+        (F.col("y_pred") >= F.col("_high_pred") - 1e-6).alias("_alert"),
+        (F.col("y_true") >= F.col("_high_true") - 1e-6).alias("_spike"),
+    )
+    both = F.count_if(F.col("_alert") & F.col("_spike"))
+    return judged.groupBy("fold", "valid_end", "store_type", "day_kind").agg(
+        F.count("*").alias("rows"),
+        forecast_metric_aggs("y_true", "y_pred", 2.0)[0],
+        F.count_if("_alert").alias("alerts"),
+        F.count_if("_spike").alias("spikes"),
+        F.try_divide(both, F.count_if("_alert")).alias("alert_precision"),
+        F.try_divide(both, F.count_if("_spike")).alias("alert_recall"),
+    )
+
+
 def weekday_mean_model(history: DataFrame) -> tuple[DataFrame, float | None]:
     """Mean non-null sales per (Store, DayOfWeek) and the global mean."""
     table = history.where(F.col("Sales").isNotNull()).groupBy("Store", "DayOfWeek").agg(F.avg("Sales").alias("_wmean"))

@@ -137,6 +137,30 @@ SELECT model_name, smape, mae, rmse, rank_score,
 FROM scored
 """
 
+# Past weekday-mean forecasts by store type and kind of day, with the spike
+# alerts that came true.
+STORE_SIGNAL_REVIEW = f"""
+WITH {BACKTEST_CTE},
+past AS (
+  SELECT f.fold, f.valid_end, c.Open, coalesce(c.StoreType, 'unknown') AS store_type,
+         CASE WHEN c.StateHoliday = '0' THEN 'normal' ELSE 'holiday' END AS day_kind, c.Sales AS y,
+         CASE WHEN c.Open = 0 THEN 0.0 ELSE greatest(coalesce(w.wm, m.gmean), 0.0) END AS p
+  FROM folds f JOIN clean c ON c.Date > f.train_end AND c.Date <= f.valid_end
+  LEFT JOIN wday w ON w.fold = f.fold AND w.Store = c.Store AND w.DayOfWeek = c.DayOfWeek
+  LEFT JOIN train_mean m ON m.fold = f.fold
+  WHERE c.Sales IS NOT NULL
+),
+high AS (SELECT fold, quantile_cont(p, 0.9) AS hp, quantile_cont(y, 0.9) AS hy FROM past GROUP BY fold),
+marked AS (SELECT past.*, p >= hp - 1e-6 AS alert, y >= hy - 1e-6 AS spike FROM past JOIN high USING (fold) WHERE Open <> 0)
+SELECT fold, valid_end, store_type, day_kind, count(*) AS rows,
+       avg(CASE WHEN abs(y) + abs(p) = 0 THEN 0.0 ELSE 2 * abs(y - p) / (abs(y) + abs(p)) END) AS smape,
+       count(*) FILTER (WHERE alert) AS alerts,
+       count(*) FILTER (WHERE spike) AS spikes,
+       count(*) FILTER (WHERE alert AND spike) / nullif(count(*) FILTER (WHERE alert), 0) AS alert_precision,
+       count(*) FILTER (WHERE alert AND spike) / nullif(count(*) FILTER (WHERE spike), 0) AS alert_recall
+FROM marked GROUP BY fold, valid_end, store_type, day_kind
+"""
+
 # Weekday-mean forecasts of the future days, staffing, stock actions and
 # spike alerts.
 SIGNALS_CTE = f"""{CLEAN_CTE},
