@@ -6,7 +6,7 @@ vector column.
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -71,6 +71,17 @@ def l2_per_total_weight(est: Estimator, total_weight: float, c: float = 1.0) ->
     return est.setRegParam(1.0 / (c * max(total_weight, 1e-12))).setStandardization(False)
 
 
+def fit_boosted(est: GBTClassifier | GBTRegressor, rows: DataFrame, later: str, rounds: int = 140) -> Model:
+    """Fit boosted trees for up to ``rounds`` rounds, and end once the error on the rows marked ``later`` stops falling.
+
+    Those rows choose the number of rounds and fit no tree.  Without such a row, all rounds run.
+    """
+    est = est.setMaxIter(rounds)
+    if not rows.where(later).isEmpty():
+        est = est.setParams(validationIndicatorCol=later, validationTol=0.0)
+    return est.fit(rows)
+
+
 def make_regressor(family: str, seed: int = 42, weight_col: str | None = None, **params) -> Estimator:
     est = REGRESSOR_FAMILIES[family](seed, weight_col)
     if weight_col is None and est.hasParam("weightCol"):
