@@ -8,7 +8,14 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from mercata.plans import retention
-from mercata.streaming.jobs import hourly_meter_means, ingest_invoice_lines, per_batch_folders, read_batches, stream_hourly_meter_means
+from mercata.streaming.jobs import (
+    hourly_meter_means,
+    ingest_invoice_lines,
+    invoice_lines_stream_ingest,
+    per_batch_folders,
+    read_batches,
+    stream_hourly_meter_means,
+)
 from table_helpers import data_dir
 
 
@@ -42,6 +49,19 @@ def test_invoice_ingest_survives_a_restart(spark):
     assert _rows(final.select(*batch.columns)) == _rows(batch)
 
 
+def _as_folders(spark, name, tables):
+    """A data folder in which every table is a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="table-folders-")
+    for table in tables:
+        spark.read.parquet(os.path.join(data_dir(name), f"{table}.parquet")).repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+def test_invoice_lines_stream_from_a_folder_of_files(spark):
+    got = invoice_lines_stream_ingest(spark, _as_folders(spark, "odd", ["invoice_lines"]))
+    assert _rows(got) == _rows(retention.invoice_lines_ingest(spark, data_dir("odd")).distinct().select(*got.columns))
+
+
 def test_hourly_meter_means_survive_a_restart(spark):
     source = pq.read_table(os.path.join(data_dir("odd"), "meter_readings.parquet"))
     folder = tempfile.mkdtemp(prefix="meter-stream-src-")
