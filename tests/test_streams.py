@@ -14,6 +14,7 @@ from mercata.streaming.jobs import (
     invoice_lines_stream_ingest,
     per_batch_folders,
     read_batches,
+    stream_forecast_quality,
     stream_hourly_meter_means,
 )
 from table_helpers import data_dir
@@ -62,6 +63,15 @@ def test_invoice_lines_stream_from_a_folder_of_files(spark):
     assert _rows(got) == _rows(retention.invoice_lines_ingest(spark, data_dir("odd")).distinct().select(*got.columns))
 
 
+def test_store_sales_stream_from_a_folder_of_files(spark):
+    whole, got = (
+        stream_forecast_quality(spark, folder).toPandas().sort_values("Date").reset_index(drop=True)
+        for folder in (data_dir("sf0.01"), _as_folders(spark, "sf0.01", ["store_sales"]))
+    )
+    assert len(got) and got[["Date", "rows", "alert"]].equals(whole[["Date", "rows", "alert"]])
+    assert np.allclose(got["smape_7d"], whole["smape_7d"], rtol=1e-12)
+
+
 def test_hourly_meter_means_survive_a_restart(spark):
     source = pq.read_table(os.path.join(data_dir("odd"), "meter_readings.parquet"))
     folder = tempfile.mkdtemp(prefix="meter-stream-src-")
