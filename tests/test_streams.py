@@ -63,6 +63,16 @@ def test_invoice_lines_stream_from_a_folder_of_files(spark):
     assert _rows(got) == _rows(retention.invoice_lines_ingest(spark, data_dir("odd")).distinct().select(*got.columns))
 
 
+def test_meter_readings_stream_from_a_folder_of_files(spark):
+    keys = ["meter_id", "hour_start"]
+    whole, got = (
+        stream_hourly_meter_means(spark, folder).toPandas().sort_values(keys).reset_index(drop=True)
+        for folder in (data_dir("odd"), _as_folders(spark, "odd", ["meter_readings"]))
+    )
+    assert len(got) and got[keys + ["readings"]].equals(whole[keys + ["readings"]])
+    assert np.allclose(got["mean_power"], whole["mean_power"], rtol=1e-12, atol=1e-12, equal_nan=True)
+
+
 def test_store_sales_stream_from_a_folder_of_files(spark):
     whole, got = (
         stream_forecast_quality(spark, folder).toPandas().sort_values("Date").reset_index(drop=True)
