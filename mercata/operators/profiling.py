@@ -14,16 +14,21 @@ from mercata.functions.ordering import exact_quantiles_by_column
 def data_dictionary(df: DataFrame) -> DataFrame:
     """Per column, in table order: Spark type name, non-null count, null share
     (a 0-1 fraction, 0 for an empty table), distinct non-null values and the
-    first non-null value in read order, as text.  One pass over the table."""
+    first non-null value in read order, as text.
+
+    Distinct values are counted column by column, so that only the values of
+    that column are grouped and shuffled, never whole rows once per column.
+    """
     tagged = df.withColumn("_read_order", F.monotonically_increasing_id())
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(df.columns):
         aggs += [
             F.count(F.col(c)).alias(f"_nn{i}"),
-            F.count_distinct(F.col(c)).alias(f"_nu{i}"),
             F.min_by(F.col(c).cast("string"), F.when(F.col(c).isNotNull(), F.col("_read_order"))).alias(f"_ex{i}"),
         ]
     wide = tagged.agg(*aggs)
+    for i, c in enumerate(df.columns):
+        wide = wide.crossJoin(df.agg(F.count_distinct(F.col(c)).alias(f"_nu{i}")))
     entries = [
         F.struct(
             F.lit(i).alias("ordinal"),

@@ -13,6 +13,7 @@ from mercata.operators.customers import lifetime_value
 from mercata.operators.decisions import campaign_priority, ops_signals, price_band, profit_curve
 from mercata.operators.leaderboard import minmax_normalize
 from mercata.operators.metrics import binary_metrics, lift_gain_table, ranking_metrics, regression_metrics
+from mercata.operators.profiling import data_dictionary
 from mercata.operators.sampling import largest_remainder, negative_sampling, stratified_split
 from mercata.operators.timeseries import interpolate_gaps, lag_features, next_step_features
 
@@ -263,3 +264,11 @@ def test_rounded_shares_stay_next_to_their_expected_values():
         for c, k in counts.items():
             assert sum(s[c] for s in splits) == k
             assert all(abs(s[c] - k * t / max(n, 1)) < 1 for s, t in zip(splits, totals))
+
+
+def test_data_dictionary_groups_each_column_alone(spark):
+    rows = spark.createDataFrame([("b", 1.0), ("a", None), ("b", 2.0), (None, 2.0)], "name string, size double")
+    # Expand would hand on whole rows once for every column.
+    assert "Expand" not in data_dictionary(rows)._jdf.queryExecution().toString()
+    got = [tuple(r) for r in data_dictionary(rows.coalesce(1)).collect()]
+    assert got == [("name", "string", 3, 0.25, 2, "b"), ("size", "double", 3, 0.25, 2, "1.0")]
