@@ -11,6 +11,7 @@ from mercata.functions.ordering import average_rank_pct, exact_quantiles, ordere
 from mercata.operators.backtest import RollingConfig, baseline_forecasts, date_folds, positioned, rolling_folds
 from mercata.operators.customers import lifetime_value
 from mercata.operators.decisions import campaign_priority, ops_signals, price_band, profit_curve
+from mercata.operators.encoding import class_weights
 from mercata.operators.leaderboard import minmax_normalize
 from mercata.operators.metrics import binary_metrics, lift_gain_table, ranking_metrics, regression_metrics
 from mercata.operators.profiling import data_dictionary
@@ -272,3 +273,16 @@ def test_data_dictionary_groups_each_column_alone(spark):
     assert "Expand" not in data_dictionary(rows)._jdf.queryExecution().toString()
     got = [tuple(r) for r in data_dictionary(rows.coalesce(1)).collect()]
     assert got == [("name", "string", 3, 0.25, 2, "b"), ("size", "double", 3, 0.25, 2, "1.0")]
+
+
+def test_class_weights_compute_the_training_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def label(n: int) -> int:
+        computed.add(1)
+        return int(n < 3)
+
+    rows = spark.range(12).select(F.udf(label, "int")("id").alias("label"))
+    got = {r.label: (r.rows, r.weight) for r in class_weights(rows, "label").collect()}
+    assert got == {1: (3, 2.0), 0: (9, 12 / 18)} and computed.value == 12
+    assert class_weights(rows.limit(0), "label").isEmpty()
