@@ -80,8 +80,8 @@ def line_links(lines: DataFrame, distinct: DataFrame, edits_from: tuple[int, ...
     """Count each line's near ones, within the edits that the shorter one allows, and link what belongs together.
 
     Returns rows (place, n, near); lines are named by their places of first occurrence.  A line's ``n`` add up to its
-    number of near lines.  ``near`` need not list them all: of two lines that are both near the first one of
-    a block, the links to that one say enough.  So a block never hands on all its pairs.
+    number of near lines.  ``near`` stands for them all, but names only their leads: the lead of a line is the first
+    one in its block that is near it.  Lines that are near each other mostly share a lead, so a block never hands on all its pairs.
     Words are compared by two hashes at once, so that unequal ones don't pass for equal.
     """
     most = len(edits_from)
@@ -107,30 +107,22 @@ def line_links(lines: DataFrame, distinct: DataFrame, edits_from: tuple[int, ...
         """Lines that meet under several keys count under one of them."""
         return close(x, y) & (F.array_min(F.array_intersect(x["own"], y["keys"])) == F.col("key"))
 
+    def lead(x: Column) -> Column:
+        before = F.filter("texts", lambda y: (y["place"] < x["place"]) & close(x, y))
+        return F.coalesce(F.get(before, F.lit(0))["place"], x["place"])
+
     listed = members.where("listed").groupBy("key", "block").agg(F.array_sort(F.collect_list("text")).alias("texts"))
-    first = F.element_at("texts", 1)
-    listed = listed.select("key", first.alias("first"), F.transform("texts", lambda x: x.withField("by_first", close(x, first))).alias("texts"))
+    listed = listed.select("key", F.transform("texts", lambda x: x.withField("lead", lead(x))).alias("texts"))
     probing = members.groupBy("key", "block").agg(F.collect_list("text").alias("probing")).drop("block")
     both = listed.join(probing, "key")
     found = F.transform(
         "probing",
-        lambda y: F.struct(
-            y["place"].alias("place"),
-            close(F.col("first"), y).alias("by_first"),
-            F.transform(F.filter("texts", lambda x: counts(x, y)), lambda x: F.struct(x["place"].alias("place"), x["by_first"].alias("by_first"))).alias("near"),
-        ),
+        lambda y: F.struct(y["place"].alias("place"), F.transform(F.filter("texts", lambda x: counts(x, y)), lambda x: x["lead"]).alias("leads")),
     )
     # A longer line looks up shorter ones, so those are told how many have found them.
     told = F.transform("texts", lambda x: F.struct(x["place"].alias("place"), F.size(F.filter("probing", lambda y: (y["size"] > x["size"]) & counts(x, y))).alias("n")))
-    rows = both.select(F.col("first.place").alias("head"), F.explode(found).alias("line")).select(
-        "line.place",
-        F.size("line.near").alias("n"),
-        F.concat(
-            F.when(F.col("line.by_first"), F.array("head")).otherwise(F.array().cast(f"array<{dict(lines.dtypes)['place']}>")),
-            F.transform(F.filter("line.near", lambda x: ~(x["by_first"] & F.col("line.by_first"))), lambda x: x["place"]),
-        ).alias("near"),
-    )
-    return rows.unionByName(both.select(F.explode(told).alias("line")).select("line.place", "line.n"), allowMissingColumns=True).where("n > 0 or size(near) > 0")
+    rows = both.select(F.explode(found).alias("line")).select("line.place", F.size("line.leads").alias("n"), F.array_distinct("line.leads").alias("near"))
+    return rows.unionByName(both.select(F.explode(told).alias("line")).select("line.place", "line.n"), allowMissingColumns=True).where("n > 0")
 
 
 def line_classes(docs: DataFrame, edits_from: tuple[int, ...] = EDITS_FROM) -> DataFrame:
@@ -147,10 +139,12 @@ def line_classes(docs: DataFrame, edits_from: tuple[int, ...] = EDITS_FROM) -> D
         keyed.groupBy("h1", "h2").agg(F.min("place").alias("place"), F.count("*").alias("copies"), *[F.first(k).alias(k) for k in ("listed", "looked_up")]),
         "distinct-lines",
     )
-    found = write_table(line_links(lines, distinct, edits_from), "line-links")
-    links = found.select(F.col("place").alias("a"), F.explode("near").alias("b"))
-    ends = found.groupBy("place").agg(F.sum("n").alias("links"))
-    classes = components(links).withColumnRenamed("id", "place").join(ends, "place")
+    near = F.array_sort(F.array_distinct(F.flatten(F.collect_list("near"))))
+    found = write_table(line_links(lines, distinct, edits_from).groupBy("place").agg(F.sum("n").alias("links"), near.alias("near")), "line-links")
+    # A line is linked with the first of its leads, and that one with the others: the lines of a large group share these links.
+    link = F.transform("near", lambda x, k: F.struct(F.when(k == 0, F.col("place")).otherwise(F.get("near", F.lit(0))).alias("a"), x.alias("b")))
+    links = found.select(F.explode(link).alias("link")).select("link.a", "link.b")
+    classes = components(links).withColumnRenamed("id", "place").join(found.select("place", "links"), "place")
     return distinct.drop("listed", "looked_up").join(classes, "place", "left").select(
         "h1", "h2", "place", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("component", "place").alias("class")
     )

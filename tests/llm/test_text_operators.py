@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from mercata.llm import chat_views, exact_copies, mixing, near_duplicates, packing, piece_dropout, quality_rules, repeated_lines
+from mercata.llm import chat_views, components, exact_copies, mixing, near_duplicates, packing, piece_dropout, quality_rules, repeated_lines
 from mercata.llm.hashing import mix
 
 WORDS = [a + b for a, b in itertools.product("bdfglmnprst", ["an", "el", "ix", "or", "um", "yth"])]
@@ -117,6 +117,16 @@ def test_line_links_match_all_pairs(spark, monkeypatch, edits_from, block):
     assert {tuple(r.place): tuple(r["class"]) for r in classes} == root
 
 
+def test_links_of_a_large_group_of_lines_grow_with_its_size(spark, monkeypatch):
+    links = []
+    monkeypatch.setattr(repeated_lines, "components", lambda x: links.append(x.where("a != b").distinct().count()) or components.components(x))
+    line = prose(1, 12)
+    texts = [" ".join([*line[: k % 3], f"new{k}", *line[k % 3 + 1 :]]) for k in range(300)]
+    classes = repeated_lines.line_classes(table(spark, texts)).collect()
+    assert {(r.place.doc_id, r["class"].doc_id, r.links) for r in classes} == {(k, k % 3, 99) for k in range(300)}
+    assert links[0] <= 2 * len(texts)
+
+
 @pytest.mark.parametrize("most_frequent", [1000, 1])
 def test_every_document_with_a_repeated_line_is_named(spark, tmp_path, monkeypatch, most_frequent):
     monkeypatch.setattr(repeated_lines, "MOST_FREQUENT", most_frequent)
