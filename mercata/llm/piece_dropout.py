@@ -29,10 +29,10 @@ from mercata.llm.hashing import mix
 SPACE = "▁"
 _WORDS = re.compile(r" *[^ ]+| +")
 _NEVER = np.iinfo(np.int32).max
-#: Text encoded at a time: words that recur within it are encoded once.
-CHUNK_BYTES = 4 << 20
+#: Text encoded at a time: words that recur within it are encoded once.  A task's memory grows with it.
+CHUNK_BYTES = 1 << 20
 #: Occurrences of words that are encoded side by side.
-WORDS_AT_ONCE = 1 << 16
+WORDS_AT_ONCE = 1 << 15
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

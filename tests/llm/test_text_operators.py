@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -246,6 +247,28 @@ def test_reused_encodings_are_those_of_each_occurrence(monkeypatch):
         assert ids[bounds[text] : bounds[text + 1]].tolist() == list(itertools.chain(*want))
 
 
+def test_memory_for_encoding_does_not_grow_with_the_batch(spark):
+    class Table:
+        """Stands for a DataFrame and hands out the task's function."""
+
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    text = " ".join(prose(1, 20_000))
+    batch = pa.record_batch({"doc_id": range(30), "text": [text] * 30})
+    run = piece_dropout.encode_pieces(Table())
+    piece_dropout._load(piece_dropout.default_model())
+    tracemalloc.start()
+    try:
+        assert sum(out.num_rows for out in run(iter([batch]))) == 30
+        assert tracemalloc.get_traced_memory()[1] < 32 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_any_merge_may_be_skipped_under_any_seed(spark):
     docs = table(spark, ["tokenization"] * 300)
     coded = [[tuple(r.ids) for r in piece_dropout.encode_pieces(docs, seed=s).orderBy("doc_id").collect()] for s in (1, 2)]
