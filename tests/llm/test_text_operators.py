@@ -128,6 +128,15 @@ def test_links_of_a_large_group_of_lines_grow_with_its_size(spark, monkeypatch):
     assert links[0] <= 2 * len(texts)
 
 
+def test_labels_of_components_are_not_broadcast(spark, monkeypatch):
+    plans = []
+    write = components.write_table
+    monkeypatch.setattr(components, "write_table", lambda df, name: plans.append(df._jdf.queryExecution().toString()) or write(df, name))
+    links = spark.createDataFrame([(k, k + 1) for k in range(5)] + [(9, 8)], "a long, b long")
+    assert {tuple(r) for r in components.components(links).collect()} == {(k, 0) for k in range(6)} | {(8, 8), (9, 8)}
+    assert len(plans) > 2 and not any("BroadcastHashJoin" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("most_frequent", [1000, 1])
 def test_every_document_with_a_repeated_line_is_named(spark, tmp_path, monkeypatch, most_frequent):
     monkeypatch.setattr(repeated_lines, "MOST_FREQUENT", most_frequent)
