@@ -28,46 +28,73 @@ EDITS_FROM = (8, 64)
 COPY_FROM, RUN_WORDS = 0.8, 5
 
 
+def _raw_lines(docs: DataFrame) -> DataFrame:
+    """Every line as it stands: place (doc_id, line_no from 0) and line."""
+    split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return split.select(F.struct("doc_id", "line_no").alias("place"), "line")
+
+
+def _comparable(raw: DataFrame) -> DataFrame:
+    """Lines with a visible character, trimmed and in lower case."""
+    visible = raw.withColumn("line", F.trim("line", F.lit(" \t\r"))).where("line != ''")
+    return visible.withColumn("line", F.lower("line"))
+
+
 def lines_of(docs: DataFrame) -> DataFrame:
     """Every line with a visible character: place (doc_id, line_no from 0), line, and two hashes of it."""
-    split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = split.select(F.struct("doc_id", "line_no").alias("place"), F.trim(F.lower("line"), F.lit(" \t\r")).alias("line"))
-    return lines.where("line != ''").withColumns({"h1": F.xxhash64("line"), "h2": F.xxhash64(F.lit(1), "line")})
+    return _comparable(_raw_lines(docs)).withColumns({"h1": F.xxhash64("line"), "h2": F.xxhash64(F.lit(1), "line")})
 
 
 def _words() -> Column:
     return F.split("line", " ")
 
 
+def _runs(edits: int, edits_from: tuple[int, ...], listed: bool) -> list[Column]:
+    """Runs of words that can match a segment of a line that may differ by so many ``edits``.
+
+    They are the segments of the line itself (``listed``), or those that it looks up in lines of its size or shorter.
+    """
+    least, below = edits_from[edits - 1], [*edits_from, 2**31 - 1][edits]
+    return [
+        F.struct(*[F.lit(v).alias(name) for name, v in {"least": least, "below": below, "parts": edits + 1, "longer": longer, "k": k, "shift": shift}.items()])
+        for longer in range(edits + 1)
+        for k in range(edits + 1)
+        for shift in range(max(-k, longer - (edits - k)), min(k, longer + edits - k) + 1)
+        if (longer == shift == 0) == listed
+    ]
+
+
 def _segment_keys(edits_from: tuple[int, ...]) -> dict[str, Column]:
-    """Keys of a line of ``words``: those under which it is ``listed``, and those that it only looks up.
+    """Keys of a ``line`` of ``size`` words: those under which it is ``listed``, and those that it only looks up.
 
     A key holds the listed line's number of words, the segment's number and its
     words.  A run of words may be shifted against the segment by no more than the edits
     before it, and by no more than those after it allow.  Keys that don't fit
     the line are null.
     """
-    size = F.size("words")
-    keys: dict[str, list[Column]] = {"listed": [], "looked_up": []}
-    arrays = {name: F.when(size < edits_from[0], F.array().cast("array<bigint>")) for name in keys}
-    for edits, least in enumerate(edits_from, 1):
-        for longer in range(edits + 1):
-            listed = size - longer
-            allowed = listed >= least
-            if edits < len(edits_from):
-                allowed &= listed < edits_from[edits]
-            for k in range(edits + 1):
-                start = F.floor(listed * k / (edits + 1)).cast("int")
-                width = F.floor(listed * (k + 1) / (edits + 1)).cast("int") - start
-                for shift in range(max(-k, longer - (edits - k)), min(k, longer + edits - k) + 1):
-                    key = F.xxhash64(listed, F.lit(k), F.slice("words", start + shift + 1, width))
-                    fits = allowed & (start + shift >= 0) & (start + shift + width <= size)
-                    keys["listed" if longer == shift == 0 else "looked_up"].append(F.when(fits, key))
-        # A shorter line needs none of the keys that more edits take.
-        below = edits_from[edits] if edits < len(edits_from) else None
-        for name, found in keys.items():
-            arrays[name] = arrays[name].when(size < below, F.array(*found)) if below else arrays[name].otherwise(F.array(*found))
-    return arrays
+    size = F.col("size")
+
+    def run_of(start: Column, end: Column) -> Column:
+        """These words of the line as one text, found from the nearer end without splitting the line."""
+        before = F.when(end == size, F.col("line")).otherwise(F.call_function("substring_index", "line", F.lit(" "), end))
+        return F.when(start == 0, before).otherwise(F.call_function("substring_index", before, F.lit(" "), start - end))
+
+    def key(run: Column) -> Column:
+        other = size - run["longer"]
+        start, end = [F.call_function("div", other * k, run["parts"]).cast("int") + run["shift"] for k in (run["k"], run["k"] + 1)]
+        fits = (other >= run["least"]) & (other < run["below"]) & (start >= 0) & (end <= size)
+        return F.when(fits, F.xxhash64(other, run["k"], run_of(start, end)))
+
+    def keys(listed: bool) -> Column:
+        # The runs are data, not one expression each: so much generated code would never be compiled.
+        found, runs = F.when(size < edits_from[0], F.array().cast("array<bigint>")), []
+        for edits, below in enumerate([*edits_from[1:], 2**31 - 1], 1):
+            # A shorter line needs none of the keys that more edits take.
+            runs += _runs(edits, edits_from, listed)
+            found = found.when(size < below, F.transform(F.array(*runs), key))
+        return found
+
+    return {"listed": keys(True), "looked_up": keys(False)}
 
 
 def _symbols(seed: int) -> Column:
@@ -76,7 +103,19 @@ def _symbols(seed: int) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform("words", code), "")), "UTF-16BE")
 
 
-def line_links(lines: DataFrame, distinct: DataFrame, edits_from: tuple[int, ...]) -> DataFrame:
+def _likely_places(lines: DataFrame, met: DataFrame) -> DataFrame:
+    """The rows of ``lines`` whose place is in ``met``, and a few others.
+
+    A place sets one of 64 bits in one of many words, which are broadcast: about four bytes for each row of ``met``.
+    """
+    n_slots = met.count() // 2 + 1
+    hashed = F.xxhash64("place")
+    slot, bit = F.pmod(hashed, F.lit(n_slots)).alias("slot"), F.shiftrightunsigned(hashed, 58).cast("int").alias("bit")
+    bits = met.select(slot, bit).groupBy("slot").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    return lines.select("*", slot, bit).join(F.broadcast(bits), "slot").where(F.getbit("bits", F.col("bit")) == 1).select(*lines.columns)
+
+
+def line_links(docs: DataFrame, distinct: DataFrame, edits_from: tuple[int, ...]) -> DataFrame:
     """Count each line's near ones, within the edits that the shorter one allows, and link what belongs together.
 
     Returns rows (place, n, near); lines are named by their places of first occurrence.  A line's ``n`` add up to its
@@ -84,45 +123,47 @@ def line_links(lines: DataFrame, distinct: DataFrame, edits_from: tuple[int, ...
     one in its block that is near it.  Lines that are near each other mostly share a lead, so a block never hands on all its pairs.
     Words are compared by two hashes at once, so that unequal ones don't pass for equal.
     """
-    most = len(edits_from)
-    entries = distinct.select("place", F.size("listed").alias("n"), F.posexplode(F.concat("listed", "looked_up")).alias("at", "key"))
-    entries = entries.where("key is not null").select("place", "key", (F.col("at") < F.col("n")).alias("listed"))
-    busy = entries.groupBy("key").agg(F.count("*").alias("n"), F.max("listed").alias("any")).where("n > 1 and any")
-    # Most lines meet no other, and their texts need not move: stored, the places of the rest have a known size.
-    met = write_table(entries.join(busy.select("key", F.ceil(F.col("n") / BLOCK_LINES).alias("n_blocks")), "key"), "met-lines")
-    long_enough = F.size(_words()) >= edits_from[0]
-    texts = lines.where(long_enough).select("place", "line").join(met.select("place").distinct(), "place", "left_semi").dropDuplicates(["place"])
-    texts = texts.select("place", _words().alias("words")).withColumns(_segment_keys(edits_from))
+    # In a line that repeats a word, several runs have the same key; it counts once.
+    once = F.concat("listed", F.array_except("looked_up", "listed"))
+    entries = distinct.select("place", F.size("listed").alias("n"), F.posexplode(once).alias("at", "key"))
+    entries = entries.where("key is not null").select("place", "key", (F.col("at") < F.col("n")).alias("listed")).repartition("key")
+    # Places are counted, not rows, so that both uses of the entries need the same columns and share one shuffle.
+    busy = entries.groupBy("key").agg(F.count("place").alias("n"), F.max("listed").alias("any")).where("n > 1 and any")
+    met = write_table(entries.join(busy.select("key", F.ceil(F.col("n") / BLOCK_LINES).alias("n_blocks")).hint("shuffle_hash"), "key"), "met-lines")
+    # Most lines meet no other, and their texts need not move.
+    texts = _likely_places(_raw_lines(docs), met).dropDuplicates(["place"])
+    texts = _comparable(texts).withColumn("words", _words()).withColumn("size", F.size("words")).withColumns(_segment_keys(edits_from))
     keys = F.concat("listed", "looked_up")
-    texts = texts.select("place", F.struct("place", F.size("words").alias("size"), _symbols(0).alias("one"), _symbols(1).alias("two"), F.col("listed").alias("own"), keys.alias("keys")).alias("text"))
+    texts = texts.select("place", F.struct("place", "size", _symbols(0).alias("one"), _symbols(1).alias("two"), F.col("listed").alias("own"), keys.alias("keys")).alias("text"))
     members = met.join(texts, "place").withColumn("block", F.pmod(F.xxhash64("place"), F.col("n_blocks")))
 
     def close(x: Column, y: Column) -> Column:
         shorter = F.least(x["size"], y["size"])
         allowed = sum((F.when(shorter >= least, 1).otherwise(0) for least in edits_from), F.lit(0))
-        apart = [F.levenshtein(x[name], y[name], most) for name in ("one", "two")]
-        return (x["place"] != y["place"]) & apart[0].between(0, allowed) & apart[1].between(0, allowed)
+        # A distance above the limit is -1.
+        one, two = [F.call_function("levenshtein", x[name], y[name], allowed) >= 0 for name in ("one", "two")]
+        return (x["place"] != y["place"]) & one & two
 
     def counts(x: Column, y: Column) -> Column:
         """Lines that meet under several keys count under one of them."""
         return close(x, y) & (F.array_min(F.array_intersect(x["own"], y["keys"])) == F.col("key"))
 
     def lead(x: Column) -> Column:
-        before = F.filter("texts", lambda y: (y["place"] < x["place"]) & close(x, y))
-        return F.coalesce(F.get(before, F.lit(0))["place"], x["place"])
-
-    listed = members.where("listed").groupBy("key", "block").agg(F.array_sort(F.collect_list("text")).alias("texts"))
-    listed = listed.select("key", F.transform("texts", lambda x: x.withField("lead", lead(x))).alias("texts"))
-    probing = members.groupBy("key", "block").agg(F.collect_list("text").alias("probing")).drop("block")
-    both = listed.join(probing, "key")
-    found = F.transform(
-        "probing",
-        lambda y: F.struct(y["place"].alias("place"), F.transform(F.filter("texts", lambda x: counts(x, y)), lambda x: x["lead"]).alias("leads")),
-    )
+        # Once a line is found, the rest are not compared.
+        return F.aggregate("texts", x["place"], lambda found, y: F.when((found == x["place"]) & (y["place"] < x["place"]) & close(x, y), y["place"]).otherwise(found))
+
+    blocks = members.groupBy("key", "block").agg(F.array_sort(F.collect_list(F.when(F.col("listed"), F.col("text")))).alias("texts"), F.collect_list("text").alias("probing"))
+    blocks = write_table(blocks.select("key", F.transform("texts", lambda x: x.withField("lead", lead(x))).alias("texts"), "probing"), "line-blocks")
+    both = blocks.where(F.size("texts") > 0).select("key", "texts").join(blocks.select("key", "probing"), "key")
+
+    def row(place: Column, leads: Column, n: Column) -> Column:
+        return F.struct(place.alias("place"), leads.alias("leads"), n.alias("n"))
+
+    found = F.transform("probing", lambda y: row(y["place"], F.transform(F.filter("texts", lambda x: counts(x, y)), lambda x: x["lead"]), F.lit(0)))
     # A longer line looks up shorter ones, so those are told how many have found them.
-    told = F.transform("texts", lambda x: F.struct(x["place"].alias("place"), F.size(F.filter("probing", lambda y: (y["size"] > x["size"]) & counts(x, y))).alias("n")))
-    rows = both.select(F.explode(found).alias("line")).select("line.place", F.size("line.leads").alias("n"), F.array_distinct("line.leads").alias("near"))
-    return rows.unionByName(both.select(F.explode(told).alias("line")).select("line.place", "line.n"), allowMissingColumns=True).where("n > 0")
+    told = F.transform("texts", lambda x: row(x["place"], F.slice(F.array(x["place"]), 1, 0), F.size(F.filter("probing", lambda y: (y["size"] > x["size"]) & counts(x, y)))))
+    rows = both.select(F.explode(F.concat(found, told)).alias("line"))
+    return rows.select("line.place", (F.size("line.leads") + F.col("line.n")).alias("n"), F.array_distinct("line.leads").alias("near")).where("n > 0")
 
 
 def line_classes(docs: DataFrame, edits_from: tuple[int, ...] = EDITS_FROM) -> DataFrame:
@@ -134,13 +175,13 @@ def line_classes(docs: DataFrame, edits_from: tuple[int, ...] = EDITS_FROM) -> D
     ``class`` the first place of any line that links lead to.  Null texts and blank lines have no rows.
     """
     lines = lines_of(docs)
-    keyed = lines.withColumn("words", _words()).withColumns(_segment_keys(edits_from))
+    keyed = lines.withColumn("size", F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1).withColumns(_segment_keys(edits_from))
     distinct = write_table(
         keyed.groupBy("h1", "h2").agg(F.min("place").alias("place"), F.count("*").alias("copies"), *[F.first(k).alias(k) for k in ("listed", "looked_up")]),
         "distinct-lines",
     )
     near = F.array_sort(F.array_distinct(F.flatten(F.collect_list("near"))))
-    found = write_table(line_links(lines, distinct, edits_from).groupBy("place").agg(F.sum("n").alias("links"), near.alias("near")), "line-links")
+    found = write_table(line_links(docs, distinct, edits_from).groupBy("place").agg(F.sum("n").alias("links"), near.alias("near")), "line-links")
     # A line is linked with the first of its leads, and that one with the others: the lines of a large group share these links.
     link = F.transform("near", lambda x, k: F.struct(F.when(k == 0, F.col("place")).otherwise(F.get("near", F.lit(0))).alias("a"), x.alias("b")))
     links = found.select(F.explode(link).alias("link")).select("link.a", "link.b")
@@ -154,13 +195,15 @@ def classed_lines(docs: DataFrame, edits_from: tuple[int, ...] = EDITS_FROM) ->
     """Every line with a visible character in its class: the rows of ``lines_of`` with copies, links and class.
 
     ``leads`` says whether the line equals the first line of its class.  Lines that hold a share of all documents each are few, so they are
-    broadcast and their occurrences stay where they are.
+    broadcast, and their occurrences are spread over the join of the others.
     """
     lines, classes = lines_of(docs), line_classes(docs, edits_from).withColumn("leads", F.col("class") == F.col("place")).drop("place")
     frequent = F.col("copies") * MOST_FREQUENT >= docs.count()
-    hot = F.broadcast(classes.where(frequent))
-    rest = lines.join(hot, ["h1", "h2"], "left_anti").join(classes.where(~frequent), ["h1", "h2"])
-    return lines.join(hot, ["h1", "h2"]).unionByName(rest)
+    found = F.struct("copies", "links", "class", "leads")
+    hot = F.broadcast(classes.where(frequent).select("h1", "h2", found.alias("hot")))
+    rest = classes.where(~frequent).select(F.col("h1").alias("key"), "h2", found.alias("rest"))
+    keyed = lines.join(hot, ["h1", "h2"], "left").withColumn("key", F.when(F.col("hot").isNull(), F.col("h1")).otherwise(F.xxhash64("place")))
+    return keyed.join(rest, ["key", "h2"], "left").select(*lines.columns, F.coalesce("hot", "rest").alias("found")).select(*lines.columns, "found.*")
 
 
 def _shared_runs(order: Column, others: Column) -> Column:

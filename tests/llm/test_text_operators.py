@@ -128,6 +128,17 @@ def test_links_of_a_large_group_of_lines_grow_with_its_size(spark, monkeypatch):
     assert links[0] <= 2 * len(texts)
 
 
+def test_near_lines_that_repeat_a_word_are_counted_once(spark):
+    texts = [" ".join([f"{name}{k}", *[f"word{k}"] * 99]) for k in range(20) for name in ("one", "two")]
+    assert [r.links for r in repeated_lines.line_classes(table(spark, texts)).collect()] == [1] * 40
+
+
+def test_texts_of_lines_that_meet_no_other_stay(spark):
+    lines = table(spark, ["a line"] * 2000).select(F.struct("doc_id", F.lit(0).alias("line_no")).alias("place"), "text")
+    found = {r.place.doc_id for r in repeated_lines._likely_places(lines, lines.where("place.doc_id % 20 = 0")).collect()}
+    assert {k for k in range(0, 2000, 20)} <= found and len(found) < 600
+
+
 def test_labels_of_components_are_not_broadcast(spark, monkeypatch):
     plans = []
     write = components.write_table
